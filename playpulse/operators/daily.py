@@ -11,7 +11,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from playpulse.config import DEFAULT, GameConfig
-from playpulse.functions.params import param
 from playpulse.functions.time import weekday_name
 
 DAILY_COLUMNS = (
@@ -56,8 +55,10 @@ def daily_activity(ev: DataFrame, config: GameConfig = DEFAULT) -> DataFrame:
 
 def daily_ad_breakdown(ev: DataFrame) -> DataFrame:
     """Events per (date, breakdown, value) for ad network, unit and instance, as text."""
+    from playpulse.operators.enrich import text_column
+
     pairs = F.array(
-        *[F.struct(F.lit(b).alias("breakdown"), param(k).alias("value")) for b, k in BREAKDOWNS]
+        *[F.struct(F.lit(b).alias("breakdown"), text_column(ev, k).alias("value")) for b, k in BREAKDOWNS]
     )
     long = ev.select(F.col("utc_date").alias("event_date"), F.inline(pairs)).where(F.col("value").isNotNull())
     return long.groupBy("event_date", "breakdown", "value").agg(F.count("*").alias("events"))

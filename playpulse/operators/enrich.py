@@ -164,14 +164,13 @@ def event_dwell(raw: DataFrame, registry: ParamRegistry) -> DataFrame:
     return ev.select(*EVENT_KEY_COLUMNS, "ga_session_id", dwell.alias("dwell_seconds"))
 
 
-def inferred_sessions(
-    raw: DataFrame,
-    registry: ParamRegistry,
-    gap_minutes: float = 30.0,
-    bucket_minutes: int = 60,
-) -> DataFrame:
-    """The exported session id when present; otherwise a gap-based session of the user's
-    rows that lack one, identified by the epoch second of its first row.
+def with_inferred_sessions(df: DataFrame, gap_minutes: float = 30.0, bucket_minutes: int = 60) -> DataFrame:
+    """Add ``inferred_session_id`` and ``is_inferred`` to a frame with ``user_pseudo_id``,
+    ``ga_session_id`` and the order columns.
+
+    The exported id is kept when present. A user's rows that lack one are split into
+    sessions wherever the gap to the previous such row exceeds ``gap_minutes``; the id is
+    the epoch second of the session's first row. Rows without a user get NULL.
 
     A per-user window would put a heavy user (a test device can hold a large share of all
     rows) into one task. Rows are instead ordered within (user, time bucket); the only
@@ -180,42 +179,54 @@ def inferred_sessions(
     """
     gap_us = int(round(gap_minutes * 60_000_000))
     bucket_us = int(bucket_minutes) * 60_000_000
-    ev = (
-        daily_events(raw)
-        .where(F.col("user_pseudo_id").isNotNull())
-        .select(*KEYS, registry.column("ga_session_id").alias("sid"))
-    )
-    lacking = ev.where(F.col("sid").isNull()).withColumn(
-        "bucket", F.floor(F.col("event_timestamp") / F.lit(bucket_us))
+    ub = ("user_pseudo_id", "__lacks", "__bucket")
+    marked = df.select(
+        "*",
+        (F.col("ga_session_id").isNull() & F.col("user_pseudo_id").isNotNull()).alias("__lacks"),
+        F.floor(F.col("event_timestamp") / F.lit(bucket_us)).alias("__bucket"),
     )
-    ub = ("user_pseudo_id", "bucket")
     w_row = Window.partitionBy(*ub).orderBy(*order_by())
-    w_prev_buckets = Window.partitionBy("user_pseudo_id").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
-
-    step1 = lacking.withColumn("prev_ts", F.lag("event_timestamp").over(w_row))
-    last_per_bucket = step1.groupBy(*ub).agg(F.max("event_timestamp").alias("bucket_last"))
-    carried = last_per_bucket.select(*ub, F.max("bucket_last").over(w_prev_buckets).alias("before_bucket"))
+    w_prev_buckets = Window.partitionBy("user_pseudo_id", "__lacks").orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
+    step1 = marked.withColumn("__prev_ts", F.lag("event_timestamp").over(w_row))
+    last_per_bucket = marked.groupBy(*ub).agg(F.max("event_timestamp").alias("__bucket_last"))
+    carried = last_per_bucket.select(*ub, F.max("__bucket_last").over(w_prev_buckets).alias("__before_bucket"))
     step2 = step1.join(carried, list(ub), "left")
-    prev = F.coalesce(F.col("prev_ts"), F.col("before_bucket"))
+    prev = F.coalesce(F.col("__prev_ts"), F.col("__before_bucket"))
     starts = step2.withColumn(
-        "start_ts",
+        "__start_ts",
         F.when(prev.isNull() | (F.col("event_timestamp") - prev > F.lit(gap_us)), F.col("event_timestamp")),
     )
     w_upto = w_row.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    step3 = starts.withColumn("start_in_bucket", F.last("start_ts", ignorenulls=True).over(w_upto))
-    start_per_bucket = starts.groupBy(*ub).agg(F.max("start_ts").alias("bucket_start"))
-    carried_start = start_per_bucket.select(*ub, F.max("bucket_start").over(w_prev_buckets).alias("start_before"))
+    step3 = starts.withColumn("__start_in_bucket", F.last("__start_ts", ignorenulls=True).over(w_upto))
+    start_per_bucket = starts.groupBy(*ub).agg(F.max("__start_ts").alias("__bucket_start"))
+    carried_start = start_per_bucket.select(*ub, F.max("__bucket_start").over(w_prev_buckets).alias("__start_before"))
     step4 = step3.join(carried_start, list(ub), "left")
-    first_ts = F.coalesce(F.col("start_in_bucket"), F.col("start_before"))
-    inferred = step4.select(
-        *EVENT_KEY_COLUMNS,
-        F.floor(first_ts / F.lit(1_000_000)).cast("bigint").alias("inferred_session_id"),
-        F.lit(True).alias("is_inferred"),
+    first_ts = F.coalesce(F.col("__start_in_bucket"), F.col("__start_before"))
+    inferred = F.floor(first_ts / F.lit(1_000_000)).cast("bigint")
+    out = step4.select(
+        *[c for c in df.columns],
+        F.when(F.col("ga_session_id").isNotNull() & F.col("user_pseudo_id").isNotNull(), F.col("ga_session_id"))
+        .when(F.col("__lacks"), inferred)
+        .alias("inferred_session_id"),
+        F.when(F.col("user_pseudo_id").isNotNull(), F.col("__lacks")).alias("is_inferred"),
     )
-    exported = ev.where(F.col("sid").isNotNull()).select(
-        *EVENT_KEY_COLUMNS, F.col("sid").alias("inferred_session_id"), F.lit(False).alias("is_inferred")
+    return out
+
+
+def inferred_sessions(
+    raw: DataFrame,
+    registry: ParamRegistry,
+    gap_minutes: float = 30.0,
+    bucket_minutes: int = 60,
+) -> DataFrame:
+    """Every event of a known user with its session: the exported id, else a gap-based one."""
+    ev = (
+        daily_events(raw)
+        .where(F.col("user_pseudo_id").isNotNull())
+        .select(*KEYS, registry.column("ga_session_id").alias("ga_session_id"))
     )
-    return exported.unionByName(inferred)
+    out = with_inferred_sessions(ev, gap_minutes, bucket_minutes)
+    return out.select(*EVENT_KEY_COLUMNS, "inferred_session_id", "is_inferred")
 
 
 def invalid_progress(raw: DataFrame, registry: ParamRegistry) -> DataFrame:
@@ -254,38 +265,41 @@ def recode_values(raw: DataFrame, vocab: Vocabulary) -> DataFrame:
     return vocab.recode(ev, dict(RECODED))
 
 
-def technical_events(raw: DataFrame, registry: ParamRegistry, vocab: Vocabulary, keep_order: bool = False) -> DataFrame:
+def text_column(ev: DataFrame, key: str) -> Column:
+    """A parameter as text: the frame's typed column when it is text, else read from the bag."""
+    if key in ev.columns and dict(ev.dtypes)[key] == "string":
+        return F.col(key)
+    return param(key)
+
+
+def technical_events(ev: DataFrame, keep_order: bool = False, config: GameConfig = DEFAULT) -> DataFrame:
     """App exceptions and ad load failures, with the event just before each in its session.
 
-    The previous-row lookup runs over all rows and the event filter comes after it, so the
-    neighbour can be of any kind.
+    ``ev`` is the typed event frame. The previous-row lookup runs over all rows and the
+    event filter comes after it, so the neighbour can be of any kind.
     """
-    ev = daily_events(raw).select(
+    base = ev.select(
         *KEYS,
         "event_previous_timestamp",
         "event_server_timestamp_offset",
+        "event_label",
         F.col("app_info.version").alias("app_info__version"),
         F.col("device.mobile_marketing_name").alias("device__mobile_marketing_name"),
         F.col("device.operating_system_version").alias("device__operating_system_version"),
-        registry.column("ga_session_id").alias("ga_session_id"),
-        param("menu_name").alias("menu_name"),
-        param("ad_network").alias("ad_network"),
-        param("ad_instance").alias("ad_instance"),
-        param("ad_id").alias("ad_id"),
-        param("ad_error_code").alias("ad_error_code"),
+        "ga_session_id",
+        *[text_column(ev, k).alias("__" + k) for k in ("menu_name", "ad_network", "ad_instance", "ad_id", "ad_error_code")],
     )
-    s = _salted(ev)
+    s = _salted(base)
     w = Window.partitionBy(*SESSION_PARTITION).orderBy(*order_by())
-    label = vocab.label(F.col("event_name"), "event_name")
     with_prev = s.select(
         "*",
-        F.when(in_session(), F.lag(label).over(w)).alias("prev_event_name"),
-        F.when(in_session(), F.lag("menu_name").over(w)).alias("prev_event_menu"),
+        F.when(in_session(), F.lag("event_label").over(w)).alias("prev_event_name"),
+        F.when(in_session(), F.lag("__menu_name").over(w)).alias("prev_event_menu"),
     )
-    tech = with_prev.where(F.col("event_name").isin(*DEFAULT.technical_events))
+    tech = with_prev.where(F.col("event_name").isin(*config.technical_events))
     cols = [
         utc_timestamp("event_timestamp").alias("event_datetime"),
-        label.alias("event_name"),
+        F.col("event_label").alias("event_name"),
         "user_pseudo_id",
         "ga_session_id",
         "app_info__version",
@@ -293,10 +307,7 @@ def technical_events(raw: DataFrame, registry: ParamRegistry, vocab: Vocabulary,
         "device__operating_system_version",
         "prev_event_name",
         "prev_event_menu",
-        "ad_network",
-        "ad_instance",
-        "ad_id",
-        "ad_error_code",
+        *[F.col("__" + k).alias(k) for k in ("ad_network", "ad_instance", "ad_id", "ad_error_code")],
         (F.col("event_server_timestamp_offset") / F.lit(1e6)).alias("event_server_delay_seconds"),
     ]
     if keep_order:
@@ -304,22 +315,19 @@ def technical_events(raw: DataFrame, registry: ParamRegistry, vocab: Vocabulary,
     return tech.select(*cols)
 
 
-def ad_events(raw: DataFrame, registry: ParamRegistry, vocab: Vocabulary, config: GameConfig = DEFAULT) -> DataFrame:
+def ad_events(ev: DataFrame, config: GameConfig = DEFAULT) -> DataFrame:
     """Ad loads, displays, rewards, closes, clicks and load failures with their attributes."""
-    ev = daily_events(raw).where(F.col("event_name").isin(*config.ad_events))
+    ads = ev.where(F.col("event_name").isin(*config.ad_events))
     missing = F.lit(config.missing_ad_attribute)
-    return ev.select(
+    return ads.select(
         utc_timestamp("event_timestamp").alias("event_datetime"),
-        vocab.label(F.col("event_name"), "event_name").alias("event_name"),
+        F.col("event_label").alias("event_name"),
         "user_pseudo_id",
-        registry.column("ga_session_id").alias("ga_session_id"),
-        param("ad_id").alias("ad_id"),
-        param("ad_unit_id").alias("ad_unit_id"),
-        param("ad_error_code").alias("ad_error_code"),
-        F.coalesce(param("ad_network"), missing).alias("ad_network"),
-        F.coalesce(param("ad_placement"), missing).alias("ad_placement"),
-        F.coalesce(param("ad_reward_type"), missing).alias("ad_reward_type"),
-        F.coalesce(param("ad_instance"), missing).alias("ad_instance"),
+        "ga_session_id",
+        text_column(ev, "ad_id").alias("ad_id"),
+        text_column(ev, "ad_unit_id").alias("ad_unit_id"),
+        text_column(ev, "ad_error_code").alias("ad_error_code"),
+        *[F.coalesce(text_column(ev, k), missing).alias(k) for k in ("ad_network", "ad_placement", "ad_reward_type", "ad_instance")],
         F.col("app_info.version").alias("app_info__version"),
         F.col("geo.country").alias("geo__country"),
         F.col("device.operating_system").alias("device__operating_system"),
@@ -343,6 +351,13 @@ def enrich_events(raw: DataFrame, registry: ParamRegistry, vocab: Vocabulary, co
         *struct_field_columns(ev),
         utc_timestamp("event_timestamp").alias("event_datetime"),
         time_of_day("event_timestamp").alias("event_time"),
+        utc_date("event_previous_timestamp").alias("event_previous_date"),
+        time_of_day("event_previous_timestamp").alias("event_previous_time"),
+        utc_date("user_first_touch_timestamp").alias("event_first_touch_date"),
+        time_of_day("user_first_touch_timestamp").alias("event_first_touch_time"),
+        (F.col("device.time_zone_offset_seconds") / F.lit(3600.0)).alias("time_zone_hours"),
+        registry.column("ga_session_number", "user").alias("user_ga_session_number"),
+        F.timestamp_millis(registry.column("first_open_time", "user")).alias("user_first_open_datetime"),
         *local_time_columns(config),
         F.col("device.time_zone_offset_seconds").alias("__offset"),
         ((F.col("event_timestamp") - F.col("event_previous_timestamp")) / F.lit(1e6)).alias("time_delta_seconds"),
@@ -393,4 +408,4 @@ def enrich_events(raw: DataFrame, registry: ParamRegistry, vocab: Vocabulary, co
             F.col("event_name") == F.lit("question_completed"), F.coalesce(F.col("answered_wrong"), F.lit(0))
         ).otherwise(F.col("answered_wrong")).alias("answered_wrong_filled"),
     )
-    return labelled.drop("session_salt", "__offset")
+    return with_inferred_sessions(labelled.drop("session_salt", "__offset"), config.inferred_session_gap_minutes)

@@ -154,9 +154,9 @@ def conversion_aggregates(config: GameConfig = DEFAULT) -> list[Column]:
 
 def with_flag_texts(ev: DataFrame, config: GameConfig = DEFAULT) -> DataFrame:
     """Onboarding flags as raw text (the registry may type them otherwise)."""
-    from playpulse.functions.params import param
+    from playpulse.operators.enrich import text_column
 
-    return ev.select("*", *[param(f).alias("flag_" + f) for f in config.onboarding_flags])
+    return ev.select("*", *[text_column(ev, f).alias("flag_" + f) for f in config.onboarding_flags])
 
 
 def user_conversion_flags(ev: DataFrame, config: GameConfig = DEFAULT) -> DataFrame:

@@ -87,13 +87,12 @@ def invalid_progress(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def technical_events(spark: SparkSession, base_dir: str) -> DataFrame:
-    i = Inputs(spark, base_dir)
-    return enrich.technical_events(i.raw, i.registry, i.vocab)
+    return enrich.technical_events(Inputs(spark, base_dir).events)
 
 
 def ad_events(spark: SparkSession, base_dir: str) -> DataFrame:
     i = Inputs(spark, base_dir)
-    return enrich.ad_events(i.raw, i.registry, i.vocab, i.config)
+    return enrich.ad_events(i.events, i.config)
 
 
 def enrich_events(spark: SparkSession, base_dir: str) -> DataFrame:

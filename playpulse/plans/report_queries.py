@@ -89,5 +89,5 @@ def newest_users(spark: SparkSession, base_dir: str, top_n: int = 100) -> DataFr
 
 def latest_technical_events(spark: SparkSession, base_dir: str, top_n: int = 100) -> DataFrame:
     i = Inputs(spark, base_dir)
-    tech = enrich.technical_events(i.raw, i.registry, i.vocab, keep_order=True)
+    tech = enrich.technical_events(i.events, keep_order=True, config=i.config)
     return reports.latest_technical_events(tech, top_n)

@@ -36,7 +36,7 @@ def shard_date(source_table: str | Column = "source_table") -> Column:
     """The date a daily shard's name carries; NULL unless it is a valid ``yyyyMMdd`` date."""
     c = F.col(source_table) if isinstance(source_table, str) else source_table
     token = F.substring(c, 8, 8)
-    parsed = F.to_date(F.try_to_timestamp(token, F.lit("yyyyMMdd")))
+    parsed = F.try_to_date(token, "yyyyMMdd")
     valid = is_daily_shard(c) & (F.date_format(parsed, "yyyyMMdd") == token)
     return F.when(valid, parsed)
 
