@@ -64,7 +64,7 @@ def rnd(x: str, d: int) -> str:
 
 
 def ratio(a: str, b: str, d: int) -> str:
-    return f"(CASE WHEN coalesce({b}, 0) = 0 THEN 0.0 ELSE {rnd(f'CAST({a} AS DOUBLE) / {b}', d)} END)"
+    return f"(CASE WHEN coalesce(({b}), 0) = 0 THEN 0.0 ELSE {rnd(f'CAST(({a}) AS DOUBLE) / ({b})', d)} END)"
 
 
 def utc_date(us: str = "event_timestamp") -> str:
