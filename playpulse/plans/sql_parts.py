@@ -10,8 +10,15 @@ session durations and ``R_d``.
 from __future__ import annotations
 
 DAILY = "regexp_full_match(source_table, 'events_[0-9]{8}')"
-ORDER = "event_timestamp, event_bundle_sequence_id, batch_event_index, event_name"
-ORDER_DESC = "event_timestamp DESC, event_bundle_sequence_id DESC, batch_event_index DESC, event_name DESC"
+# The event order; a NULL sorts before any value.
+ORDER = (
+    "event_timestamp NULLS FIRST, event_bundle_sequence_id NULLS FIRST, "
+    "batch_event_index NULLS FIRST, event_name NULLS FIRST"
+)
+ORDER_DESC = (
+    "event_timestamp DESC NULLS LAST, event_bundle_sequence_id DESC NULLS LAST, "
+    "batch_event_index DESC NULLS LAST, event_name DESC NULLS LAST"
+)
 
 
 def entry(key: str, bag: str = "event_params") -> str:
