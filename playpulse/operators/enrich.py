@@ -28,10 +28,13 @@ from playpulse.operators.base import SESSION_PARTITION, event_frame, in_session,
 from playpulse.schema import EVENT_KEY_COLUMNS
 from playpulse.sources.tables import daily_events
 
-KEYS = [F.col(c) for c in EVENT_KEY_COLUMNS]
 US_PER_DAY = 86_400_000_000
 
 
+def _keys() -> list[Column]:
+    return [F.col(c) for c in EVENT_KEY_COLUMNS]
+
+
 def event_time_columns(raw: DataFrame, registry: ParamRegistry) -> DataFrame:
     """UTC timestamps, date, time of day and unit conversions of each event's epoch fields."""
     ev = daily_events(raw)
@@ -44,7 +47,7 @@ def event_time_columns(raw: DataFrame, registry: ParamRegistry) -> DataFrame:
     engagement = param("engagement_time_msec", registry.type_of("engagement_time_msec"))
     ts = F.col("event_timestamp")
     return ev.select(
-        *KEYS,
+        *_keys(),
         utc_timestamp(ts).alias("event_datetime"),
         utc_date(ts).alias("event_date"),
         time_of_day(ts).alias("event_time"),
@@ -75,7 +78,7 @@ def local_time_columns(config: GameConfig = DEFAULT) -> list[Column]:
 
 def local_time_features(raw: DataFrame, config: GameConfig = DEFAULT) -> DataFrame:
     ev = daily_events(raw)
-    return ev.select(*KEYS, *local_time_columns(config))
+    return ev.select(*_keys(), *local_time_columns(config))
 
 
 def _progress_typed(registry: ParamRegistry) -> list[Column]:
@@ -110,7 +113,7 @@ def with_filled_progress(df: DataFrame) -> DataFrame:
 
 
 def forward_fill_progress(raw: DataFrame, registry: ParamRegistry) -> DataFrame:
-    ev = daily_events(raw).select(*KEYS, "event_previous_timestamp", *_progress_typed(registry))
+    ev = daily_events(raw).select(*_keys(), "event_previous_timestamp", *_progress_typed(registry))
     out = with_filled_progress(ev)
     return out.select(*EVENT_KEY_COLUMNS, "ga_session_id", "character_name", "current_tier", "current_qi")
 
@@ -128,14 +131,14 @@ def question_columns(vocab: Vocabulary, config: GameConfig = DEFAULT) -> list[Co
 
 
 def question_position(raw: DataFrame, registry: ParamRegistry, vocab: Vocabulary, config: GameConfig = DEFAULT) -> DataFrame:
-    ev = daily_events(raw).select(*KEYS, "event_previous_timestamp", *_progress_typed(registry))
+    ev = daily_events(raw).select(*_keys(), "event_previous_timestamp", *_progress_typed(registry))
     filled = with_filled_progress(ev)
     return filled.select(*EVENT_KEY_COLUMNS, *question_columns(vocab, config))
 
 
 def mini_game_code_fields(raw: DataFrame) -> DataFrame:
     """Maze, buff and earned-buff fields of rows carrying a mini-game code."""
-    ev = daily_events(raw).select(*KEYS, param("mini_game_ri").alias("mini_game_ri")).where(F.col("mini_game_ri").isNotNull())
+    ev = daily_events(raw).select(*_keys(), param("mini_game_ri").alias("mini_game_ri")).where(F.col("mini_game_ri").isNotNull())
     fields = mini_game_fields(F.col("mini_game_ri"))
     return ev.select(*EVENT_KEY_COLUMNS, "mini_game_ri", *[v.alias(k) for k, v in fields.items()])
 
@@ -145,7 +148,7 @@ def spend_category(raw: DataFrame, config: GameConfig = DEFAULT) -> DataFrame:
     ev = (
         daily_events(raw)
         .where(F.col("event_name") == F.lit("spend_virtual_currency"))
-        .select(*KEYS, param("spent_to").alias("spent_to"), param("where_its_spent").alias("where_its_spent"))
+        .select(*_keys(), param("spent_to").alias("spent_to"), param("where_its_spent").alias("where_its_spent"))
     )
     fields = spend_fields(F.col("spent_to"), F.col("where_its_spent"), config)
     return ev.select(*EVENT_KEY_COLUMNS, "spent_to", *[v.alias(k) for k, v in fields.items()])
@@ -155,7 +158,7 @@ def event_dwell(raw: DataFrame, registry: ParamRegistry) -> DataFrame:
     """Seconds from each session event to the session's next event; 0 for the last one."""
     ev = (
         daily_events(raw)
-        .select(*KEYS, registry.column("ga_session_id").alias("ga_session_id"))
+        .select(*_keys(), registry.column("ga_session_id").alias("ga_session_id"))
         .where(in_session())
     )
     w = Window.partitionBy("user_pseudo_id", "ga_session_id").orderBy(*order_by())
@@ -223,7 +226,7 @@ def inferred_sessions(
     ev = (
         daily_events(raw)
         .where(F.col("user_pseudo_id").isNotNull())
-        .select(*KEYS, registry.column("ga_session_id").alias("ga_session_id"))
+        .select(*_keys(), registry.column("ga_session_id").alias("ga_session_id"))
     )
     out = with_inferred_sessions(ev, gap_minutes, bucket_minutes)
     return out.select(*EVENT_KEY_COLUMNS, "inferred_session_id", "is_inferred")
@@ -232,7 +235,7 @@ def inferred_sessions(
 def invalid_progress(raw: DataFrame, registry: ParamRegistry) -> DataFrame:
     """Rows whose own character, tier and counter are present but whose tier is not 1-4."""
     ev = daily_events(raw).select(
-        *KEYS,
+        *_keys(),
         registry.column("character_name").alias("character_name"),
         registry.column("current_tier").alias("current_tier"),
         registry.column("current_qi").alias("current_qi"),
@@ -279,7 +282,7 @@ def technical_events(ev: DataFrame, keep_order: bool = False, config: GameConfig
     event filter comes after it, so the neighbour can be of any kind.
     """
     base = ev.select(
-        *KEYS,
+        *_keys(),
         "event_previous_timestamp",
         "event_server_timestamp_offset",
         "event_label",
