@@ -28,6 +28,39 @@ def last_entry(bag: str | Column, key: str) -> Column:
     return F.try_element_at(matches, F.lit(-1))
 
 
+def last_value_map(bag: str | Column) -> Column:
+    """The bag as a map from key to the value of its *last* entry (NULL keys dropped).
+
+    Building the map costs about as much as three single-key lookups, so it pays off
+    when a projection reads many keys of the same bag.
+    """
+    b = F.col(bag) if isinstance(bag, str) else bag
+
+    def is_last(e, i):
+        later = F.slice(b, i + 2, F.greatest(F.size(b), F.lit(1)))
+        return e["key"].isNotNull() & ~F.exists(later, lambda x: x["key"] == e["key"])
+
+    return F.map_from_entries(F.filter(b, is_last))
+
+
+def typed_columns_from_bag(df: DataFrame, bag: str, key_types: list[tuple[str, str, str]]) -> DataFrame:
+    """Add one typed column per ``(key, type, name)`` read from ``bag`` through a single map.
+
+    The map and the looked-up entries are separate projections, so Catalyst keeps each
+    computed once per row instead of inlining them into every reference.
+    """
+    tmp_map = f"__{bag}_map"
+    with_map = df.select("*", last_value_map(bag).alias(tmp_map))
+    looked = with_map.select(
+        *[F.col(f"`{c}`") for c in df.columns],
+        *[F.struct(F.try_element_at(F.col(tmp_map), F.lit(k)).alias("value")).alias(f"__v{i}") for i, (k, _, _) in enumerate(key_types)],
+    )
+    return looked.select(
+        *[F.col(f"`{c}`") for c in df.columns],
+        *[slot_value(F.col(f"__v{i}"), t).alias(name) for i, (_, t, name) in enumerate(key_types)],
+    )
+
+
 def _whole_double_to_long(x: Column) -> Column:
     """A double with no fraction as bigint; NULL for fractions, NaN, infinities and overflow."""
     fits = (~F.isnan(x)) & (F.abs(x) < F.lit(9.2e18)) & (x == F.floor(x))

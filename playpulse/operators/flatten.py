@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from playpulse.functions.params import ParamRegistry, param
+from playpulse.functions.params import ParamRegistry, param, typed_columns_from_bag
 from playpulse.schema import EVENT_KEY_COLUMNS, STRUCT_COLUMNS
 from playpulse.sources.tables import daily_events
 
@@ -75,8 +75,9 @@ def extract_params(raw: DataFrame, registry: ParamRegistry, scope: str = "event"
     ev = daily_events(raw)
     bag = "event_params" if scope == "event" else "user_properties"
     prefix = "event_params__" if scope == "event" else "user_properties__"
-    cols = [param(k, registry.type_of(k, scope), bag).alias(prefix + k) for k in ordered_keys(registry.keys(scope))]
-    return ev.select(*key_columns(), *cols)
+    keys = [(k, registry.type_of(k, scope), prefix + k) for k in ordered_keys(registry.keys(scope))]
+    narrow = ev.select(*key_columns(), bag)
+    return typed_columns_from_bag(narrow, bag, keys).drop(bag)
 
 
 def struct_field_columns(df: DataFrame, structs=STRUCT_COLUMNS) -> list[Column]:
@@ -238,12 +239,15 @@ def flatten_events(raw: DataFrame, registry_table: DataFrame, registry: ParamReg
     ev = daily_events(raw)
     cols = [F.col(c) for c in LISTED_SCALARS if c in ev.columns]
     cols += struct_field_columns(ev)
+    out = ev.select(*cols, *[F.col(bag) for _, bag in BAG_SCOPES])
     for scope in ("event", "user", "item"):
         keys = [r for r in found if r.scope == scope]
         if scope == "event":
             keys = sorted(keys, key=lambda r: (PARAM_ORDER.index(r.param_key) if r.param_key in PARAM_ORDER else len(PARAM_ORDER), r.param_key))
-        for r in keys:
-            reg_scope = "event" if scope == "event" else scope
-            vtype = registry.types.get((reg_scope, r.param_key)) or _inferred_type(r)
-            cols.append(param(r.param_key, vtype, BAG_OF[scope]).alias(BAG_PREFIX[scope] + r.param_key))
-    return ev.select(*cols)
+        specs = [
+            (r.param_key, registry.types.get((scope, r.param_key)) or _inferred_type(r), BAG_PREFIX[scope] + r.param_key)
+            for r in keys
+        ]
+        if specs:
+            out = typed_columns_from_bag(out, BAG_OF[scope], specs)
+    return out.drop(*[bag for _, bag in BAG_SCOPES])

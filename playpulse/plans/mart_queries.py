@@ -135,6 +135,12 @@ def question_ratios(spark: SparkSession, base_dir: str) -> DataFrame:
     return questions.question_ratios(i.events, i.vocab, i.config)
 
 
+def questions_mart(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The question table: counts and per-start ratios with the readable question address."""
+    i = Inputs(spark, base_dir)
+    return questions.questions_mart(i.events, i.vocab, i.config)
+
+
 def daily_activity(spark: SparkSession, base_dir: str) -> DataFrame:
     i = Inputs(spark, base_dir)
     return daily.daily_activity(i.events, i.config)

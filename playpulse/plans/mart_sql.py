@@ -319,3 +319,15 @@ SELECT d AS event_date, unique_users,
   CAST(sum(coalesce(new_first_dates, 0)) OVER (ORDER BY d) AS BIGINT) AS cumulative_users
 FROM daily LEFT JOIN firsts USING (d)
 """
+
+QUESTIONS_MART_SQL = (
+    QUESTION_GROUPS
+    + "SELECT character_name || ' - T: ' || CAST(current_tier AS VARCHAR) || ' - Q: ' "
+    + "|| CAST(current_question_index AS VARCHAR) AS question_address, "
+    + "user_pseudo_id, ga_session_id, character_name, current_tier, current_question_index, question_started, "
+    + "potions_bought, incense_bought, amulet_bought, alicin_used, coffee_used, cauldron_used, scroll_opened, "
+    + "answered_correct, answered_wrong, ads_watched, "
+    + f"{_per_start('answered_wrong')} AS wrong_answer_ratio, {_per_start('ads_watched')} AS ads_watch_ratio, "
+    + f"{_per_start('alicin_used')} AS alicin_use_ratio, {_per_start('coffee_used')} AS coffee_use_ratio, "
+    + f"{_per_start('cauldron_used')} AS cauldron_use_ratio, {_per_start('scroll_opened')} AS scroll_use_ratio FROM g"
+)

@@ -49,6 +49,13 @@ def wrong_answer_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.ratio_matrix(_ratios(Inputs(spark, base_dir)), "wrong_answer_ratio")
 
 
+def wrong_answer_heatmap(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The wrong-answer matrix in display form: characters as rows (case-insensitive order),
+    one zero-filled column ``T<tier>-Q<index>`` per question present."""
+    long = reports.ratio_matrix(_ratios(Inputs(spark, base_dir)), "wrong_answer_ratio")
+    return reports.wide_matrix(long, "wrong_answer_ratio", reports.heatmap_columns(long))
+
+
 def ads_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.ratio_matrix(_ratios(Inputs(spark, base_dir)), "ads_watch_ratio")
 
