@@ -21,19 +21,21 @@ MAX_INLINE_ENTRIES = 5_000
 class Vocabulary:
     def __init__(self, table: DataFrame, max_inline: int = MAX_INLINE_ENTRIES):
         self.table = table.select("map_name", "code", "label").where(F.col("code").isNotNull())
-        counts = {
-            r.map_name: r.n
-            for r in self.table.groupBy("map_name").agg(F.count("*").alias("n")).collect()
-        }
         self.max_inline = max_inline
-        self._inline = {}
-        small = [name for name, n in counts.items() if n <= max_inline]
-        self._large = {name for name, n in counts.items() if n > max_inline}
-        if small:
-            rows = self.table.where(F.col("map_name").isin(small)).collect()
+        self._inline: dict = {}
+        self._large: set = set()
+        # One bounded read: a vocabulary of display labels is configuration-sized.
+        rows = self.table.limit(max_inline + 1).collect()
+        if len(rows) <= max_inline:
             for r in rows:
                 # One label per code and map; copies of a row are identical.
                 self._inline.setdefault(r.map_name, {})[r.code] = r.label
+            return
+        counts = {r.map_name: r.n for r in self.table.groupBy("map_name").agg(F.count("*").alias("n")).collect()}
+        small = [name for name, n in counts.items() if n <= max_inline]
+        self._large = {name for name, n in counts.items() if n > max_inline}
+        for r in self.table.where(F.col("map_name").isin(small)).collect() if small else []:
+            self._inline.setdefault(r.map_name, {})[r.code] = r.label
 
     @classmethod
     def from_dict(cls, spark, maps: dict) -> "Vocabulary":

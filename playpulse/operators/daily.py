@@ -64,7 +64,7 @@ def daily_ad_breakdown(ev: DataFrame) -> DataFrame:
     return long.groupBy("event_date", "breakdown", "value").agg(F.count("*").alias("events"))
 
 
-def _pivot_names(values: list[tuple[str, str]]) -> list[tuple[str, str, str]]:
+def pivot_column_names(values: list[tuple[str, str]]) -> list[tuple[str, str, str]]:
     """Column names ``<breakdown>_<value>``; names equal except for case get a numeric suffix
     so the table stays writable by case-insensitive engines."""
     seen: dict[str, int] = {}
@@ -90,7 +90,7 @@ def daily_mart(ev: DataFrame, config: GameConfig = DEFAULT, max_values: int = MA
     ]
     if len(values) > max_values:
         raise ValueError(f"more than {max_values} ad breakdown values; use daily_ad_breakdown (long form)")
-    names = _pivot_names(values)
+    names = pivot_column_names(values)
     wide = breakdown.groupBy("event_date").agg(
         *[
             F.coalesce(F.sum(F.when((F.col("breakdown") == b) & (F.col("value") == v), F.col("events"))), F.lit(0)).alias(name)

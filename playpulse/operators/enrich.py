@@ -191,7 +191,9 @@ def with_inferred_sessions(df: DataFrame, gap_minutes: float = 30.0, bucket_minu
     w_row = Window.partitionBy(*ub).orderBy(*order_by())
     w_prev_buckets = Window.partitionBy("user_pseudo_id", "__lacks").orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
     step1 = marked.withColumn("__prev_ts", F.lag("event_timestamp").over(w_row))
-    last_per_bucket = marked.groupBy(*ub).agg(F.max("event_timestamp").alias("__bucket_last"))
+    # Summaries come from the windowed frame, which is already partitioned by (user, flag,
+    # bucket): the aggregate needs no exchange and the big shuffle is shared.
+    last_per_bucket = step1.groupBy(*ub).agg(F.max("event_timestamp").alias("__bucket_last"))
     carried = last_per_bucket.select(*ub, F.max("__bucket_last").over(w_prev_buckets).alias("__before_bucket"))
     step2 = step1.join(carried, list(ub), "left")
     prev = F.coalesce(F.col("__prev_ts"), F.col("__before_bucket"))

@@ -21,7 +21,7 @@ from playpulse.sources.tables import work_dir
 def materialise_events(i: Inputs, path: str) -> DataFrame:
     """Write the typed event frame without the bags and read it back (a lineage cut)."""
     ev = i.events
-    ev.select(*[c for c in ev.columns if c not in ARRAY_COLUMNS]).write.mode("errorifexists").parquet(path)
+    ev.select(*[c for c in ev.columns if c not in ARRAY_COLUMNS]).write.mode("overwrite").parquet(path)
     return i.spark.read.parquet(path)
 
 
@@ -43,7 +43,7 @@ def _write_all(frames: dict[str, DataFrame], root: str, spark: SparkSession) ->
     parts = []
     for name, df in frames.items():
         path = f"{root}/{name}"
-        df.write.mode("errorifexists").parquet(path)
+        df.write.mode("overwrite").parquet(path)
         parts.append(spark.read.parquet(path).agg(F.count("*").alias("rows")).select(F.lit(name).alias("table"), "rows", F.lit(path).alias("path")))
     out = parts[0]
     for p in parts[1:]:
@@ -128,7 +128,7 @@ def subject_views(spark: SparkSession, base_dir: str, out_dir: str | None = None
     i = Inputs(spark, base_dir)
     root = out_dir or work_dir(spark, "views")
     enriched_path = f"{root}/_bi"
-    bi.bi_projection(enrich.enrich_events(i.raw, i.registry, i.vocab, i.config)).write.parquet(enriched_path)
+    bi.bi_projection(enrich.enrich_events(i.raw, i.registry, i.vocab, i.config)).write.mode("overwrite").parquet(enriched_path)
     table = spark.read.parquet(enriched_path)
     lifecycle = users.user_lifecycle(i.events, "2026-04-13", i.config)
     views = bi.subject_views(table, lifecycle)

@@ -40,13 +40,13 @@ def decode_json_export(json_events: DataFrame) -> DataFrame:
 
 
 def write_decoded(json_events: DataFrame, path: str) -> DataFrame:
-    decode_json_export(json_events).write.mode("errorifexists").parquet(path)
+    decode_json_export(json_events).write.mode("overwrite").parquet(path)
     return json_events.sparkSession.read.schema(RAW_EVENT).parquet(path)
 
 
 def jsonl_roundtrip(events: DataFrame, path: str) -> DataFrame:
     """Write events as JSON lines and read them back with the declared schema."""
-    events.select(*[f.name for f in RAW_EVENT.fields]).write.mode("errorifexists").json(path)
+    events.select(*[f.name for f in RAW_EVENT.fields]).write.mode("overwrite").json(path)
     return events.sparkSession.read.schema(RAW_EVENT).json(path)
 
 
@@ -66,7 +66,7 @@ def null_empty_structs(df: DataFrame, structs=STRUCT_COLUMNS) -> DataFrame:
 
 
 def parquet_roundtrip(events: DataFrame, path: str) -> DataFrame:
-    null_empty_structs(events.select(*[f.name for f in RAW_EVENT.fields])).write.mode("errorifexists").parquet(path)
+    null_empty_structs(events.select(*[f.name for f in RAW_EVENT.fields])).write.mode("overwrite").parquet(path)
     return events.sparkSession.read.schema(RAW_EVENT).parquet(path)
 
 
@@ -101,7 +101,7 @@ def arrays_as_json(df: DataFrame) -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    arrays_as_json(df).write.mode("errorifexists").option("header", True).csv(path)
+    arrays_as_json(df).write.mode("overwrite").option("header", True).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
