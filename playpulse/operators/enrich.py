@@ -25,6 +25,7 @@ from playpulse.functions.rounding import rnd
 from playpulse.functions.time import daypart, time_of_day, utc_date, utc_timestamp, weekday_name, weekend_label
 from playpulse.functions.vocab import Vocabulary
 from playpulse.operators.base import SESSION_PARTITION, event_frame, in_session, session_salt
+from playpulse.operators.ordered import ordered_scan
 from playpulse.schema import EVENT_KEY_COLUMNS
 from playpulse.sources.tables import daily_events
 
@@ -94,22 +95,16 @@ def _salted(df: DataFrame) -> DataFrame:
     return df.withColumn("session_salt", session_salt())
 
 
-def _ordered_window(unbounded: bool = True):
-    w = Window.partitionBy(*SESSION_PARTITION).orderBy(*order_by())
-    return w.rowsBetween(Window.unboundedPreceding, Window.currentRow) if unbounded else w
-
-
 def with_filled_progress(df: DataFrame) -> DataFrame:
     """Carry character, tier and counter forward within each session (rows outside
     sessions keep their own values); needs ``ga_session_id`` and the progress columns."""
-    s = _salted(df)
-    w = _ordered_window()
-    filled = [
-        F.when(in_session(), F.last(c, ignorenulls=True).over(w)).otherwise(F.col(c)).alias(c)
-        for c in ("character_name", "current_tier", "current_qi")
-    ]
-    keep = [c for c in s.columns if c not in ("character_name", "current_tier", "current_qi", "session_salt")]
-    return s.select(*keep, *filled)
+    progress = ("character_name", "current_tier", "current_qi")
+    s = _salted(df).select("*", *[F.col(c).alias("__own_" + c) for c in progress])
+    filled = ordered_scan(s, SESSION_PARTITION, fill=progress)
+    keep = [c for c in df.columns if c not in progress]
+    return filled.select(
+        *keep, *[F.when(in_session(), F.col(c)).otherwise(F.col("__own_" + c)).alias(c) for c in progress]
+    )
 
 
 def forward_fill_progress(raw: DataFrame, registry: ParamRegistry) -> DataFrame:
@@ -161,10 +156,9 @@ def event_dwell(raw: DataFrame, registry: ParamRegistry) -> DataFrame:
         .select(*_keys(), registry.column("ga_session_id").alias("ga_session_id"))
         .where(in_session())
     )
-    w = Window.partitionBy("user_pseudo_id", "ga_session_id").orderBy(*order_by())
-    nxt = F.lead("event_timestamp").over(w)
-    dwell = F.coalesce(rnd((nxt - F.col("event_timestamp")) / F.lit(1e6), 3), F.lit(0.0))
-    return ev.select(*EVENT_KEY_COLUMNS, "ga_session_id", dwell.alias("dwell_seconds"))
+    nxt = ordered_scan(ev, ("user_pseudo_id", "ga_session_id"), next_timestamp="__next_ts")
+    dwell = F.coalesce(rnd((F.col("__next_ts") - F.col("event_timestamp")) / F.lit(1e6), 3), F.lit(0.0))
+    return nxt.select(*EVENT_KEY_COLUMNS, "ga_session_id", dwell.alias("dwell_seconds"))
 
 
 def with_inferred_sessions(df: DataFrame, gap_minutes: float = 30.0, bucket_minutes: int = 60) -> DataFrame:
@@ -295,11 +289,13 @@ def technical_events(ev: DataFrame, keep_order: bool = False, config: GameConfig
         *[text_column(ev, k).alias("__" + k) for k in ("menu_name", "ad_network", "ad_instance", "ad_id", "ad_error_code")],
     )
     s = _salted(base)
-    w = Window.partitionBy(*SESSION_PARTITION).orderBy(*order_by())
-    with_prev = s.select(
+    prev = ordered_scan(
+        s, SESSION_PARTITION, prev={"__prev_name": F.col("event_label"), "__prev_menu": F.col("__menu_name")}
+    )
+    with_prev = prev.select(
         "*",
-        F.when(in_session(), F.lag("event_label").over(w)).alias("prev_event_name"),
-        F.when(in_session(), F.lag("__menu_name").over(w)).alias("prev_event_menu"),
+        F.when(in_session(), F.col("__prev_name")).alias("prev_event_name"),
+        F.when(in_session(), F.col("__prev_menu")).alias("prev_event_menu"),
     )
     tech = with_prev.where(F.col("event_name").isin(*config.technical_events))
     cols = [
@@ -369,31 +365,36 @@ def enrich_events(raw: DataFrame, registry: ParamRegistry, vocab: Vocabulary, co
         (F.col("event_server_timestamp_offset") / F.lit(1e6)).alias("event_server_delay_seconds"),
         (F.col("engagement_time_msec") / F.lit(1000.0)).alias("engagement_seconds"),
     ).withColumn("session_salt", session_salt())
-    w = Window.partitionBy(*SESSION_PARTITION)
-    wo = w.orderBy(*order_by())
-    wr = wo.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    progress = ("character_name", "current_tier", "current_qi")
     ts = F.col("event_timestamp")
-    end = F.max(F.when(~F.col("event_name").isin(*config.duration_excluded_events), ts)).over(w)
-    start = F.min(F.when(F.col("event_name") == F.lit(config.session_start_event), ts)).over(w)
-    dur = end - start
+    name = F.col("event_name")
+    own = base.select("*", *[F.col(c).alias("own_" + c) for c in progress])
+    scanned = ordered_scan(
+        own,
+        SESSION_PARTITION,
+        fill=progress,
+        prev={"__prev_name": F.col("event_label"), "__prev_menu": F.col("menu_name")},
+        next_timestamp="__next_ts",
+        key_totals={
+            "__end": ("max", F.when(~name.isin(*config.duration_excluded_events), ts)),
+            "__start": ("min", F.when(name == F.lit(config.session_start_event), ts)),
+            "__first": ("min", ts),
+            "__last": ("max", ts),
+        },
+    )
+    dur = F.col("__end") - F.col("__start")
     inside = in_session()
-    windowed = base.select(
-        *[c for c in base.columns if c not in ("character_name", "current_tier", "current_qi")],
-        F.col("character_name").alias("own_character_name"),
-        F.col("current_tier").alias("own_current_tier"),
-        F.col("current_qi").alias("own_current_qi"),
-        *[
-            F.when(inside, F.last(c, ignorenulls=True).over(wr)).otherwise(F.col(c)).alias(c)
-            for c in ("character_name", "current_tier", "current_qi")
-        ],
+    windowed = scanned.select(
+        *[c for c in scanned.columns if not c.startswith("__") and c not in progress],
+        *[F.when(inside, F.col(c)).otherwise(F.col("own_" + c)).alias(c) for c in progress],
         F.when(inside, rnd(dur / F.lit(1e6), 3)).alias("session_duration_seconds"),
         F.when(inside, rnd(dur / F.lit(6e7), 2)).alias("session_duration_minutes"),
         F.when(inside, rnd(dur / F.lit(3.6e9), 3)).alias("session_duration_hours"),
-        F.when(inside, utc_timestamp(F.min(ts).over(w))).alias("session_start_time"),
-        F.when(inside, utc_timestamp(F.max(ts).over(w))).alias("session_end_time"),
-        F.when(inside, F.coalesce(rnd((F.lead(ts).over(wo) - ts) / F.lit(1e6), 3), F.lit(0.0))).alias("event_dwell_seconds"),
-        F.when(inside, F.lag("event_label").over(wo)).alias("prev_event_name"),
-        F.when(inside, F.lag("menu_name").over(wo)).alias("prev_event_menu"),
+        F.when(inside, utc_timestamp(F.col("__first"))).alias("session_start_time"),
+        F.when(inside, utc_timestamp(F.col("__last"))).alias("session_end_time"),
+        F.when(inside, F.coalesce(rnd((F.col("__next_ts") - ts) / F.lit(1e6), 3), F.lit(0.0))).alias("event_dwell_seconds"),
+        F.when(inside, F.col("__prev_name")).alias("prev_event_name"),
+        F.when(inside, F.col("__prev_menu")).alias("prev_event_menu"),
     )
     mg = mini_game_fields(F.col("mini_game_ri"))
     sp = spend_fields(F.col("spent_to"), F.col("where_its_spent"), config)

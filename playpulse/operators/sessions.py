@@ -7,24 +7,29 @@ a window over the same key, so window and aggregate share one exchange.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from playpulse.config import DEFAULT, GameConfig
-from playpulse.functions.order import ORDER_COLUMNS, order_by
+from playpulse.functions.order import ORDER_COLUMNS
 from playpulse.functions.rounding import rnd
 from playpulse.functions.codes import spend_fields
 from playpulse.functions.vocab import Vocabulary
 from playpulse.operators.base import duration_aggregates, session_rows
+from playpulse.operators.ordered import ordered_scan
 
 SK = ("user_pseudo_id", "ga_session_id")
 PROGRESS = ("character_name", "current_tier", "current_qi")
 
 
 def fill_progress(df: DataFrame, partition=SK) -> DataFrame:
-    """Add ``ff_<c>``: each progress column carried forward within the partition, in event order."""
-    w = Window.partitionBy(*partition).orderBy(*order_by()).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    return df.select("*", *[F.last(c, ignorenulls=True).over(w).alias("ff_" + c) for c in PROGRESS])
+    """Add ``ff_<c>``: each progress column carried forward within the partition, in event order.
+
+    The scan is bucketed by time (see :mod:`playpulse.operators.ordered`), so a session with
+    a huge number of rows is still spread over many tasks.
+    """
+    copies = df.select("*", *[F.col(c).alias("ff_" + c) for c in PROGRESS])
+    return ordered_scan(copies, partition, fill=["ff_" + c for c in PROGRESS])
 
 
 def n(cond: Column) -> Column:

@@ -30,9 +30,14 @@ def test_scan_reads_only_needed_columns(spark):
     assert "device" not in schema and "geo" not in schema and "user_properties" not in schema
 
 
-def test_session_window_and_aggregate_share_one_exchange(spark):
+def test_session_marts_shuffle_rows_once(spark):
+    """Rows are shuffled once, to (user, session, bucket); the other exchanges carry
+    per-bucket or per-session partial aggregates, and no window runs per user."""
     text = plan(mq.sessions_mart(spark, data_dir("sf0.001")))
-    assert text.count("Exchange hashpartitioning") == 1
+    exchanges = [line for line in text.split("\n") if "Exchange hashpartitioning" in line]
+    assert len(exchanges) <= 5
+    assert sum("__bucket" in e for e in exchanges) == 2
+    assert not any(e.split("hashpartitioning(")[1].startswith("user_pseudo_id#") and "," not in e.split("hashpartitioning(")[1].split(")")[0].rsplit(",", 1)[0] for e in exchanges)
 
 
 def test_results_do_not_depend_on_partitioning(spark):
