@@ -67,3 +67,53 @@ SELECT user_pseudo_id, pp_accepted, video_start, video_finished, entered, shown,
   start_version
 FROM f JOIN m USING (user_pseudo_id) JOIN v USING (user_pseudo_id) JOIN p USING (user_pseudo_id)
 """
+
+
+def _json_struct(col: str, fields: dict) -> str:
+    """A JSON-text struct column decoded: NULL text is NULL, bad text a struct of NULLs."""
+    structure = "{" + ", ".join(f'"{k}": "{t}"' for k, t in fields.items()) + "}"
+    nulls = "{" + ", ".join(f"'{k}': CAST(NULL AS {t})" for k, t in fields.items()) + "}"
+    parsed = f"json_transform({col}, '{structure}')"
+    return (
+        f"CASE WHEN {col} IS NULL THEN NULL "
+        f"WHEN json_valid({col}) AND {parsed} IS NOT NULL THEN {parsed} ELSE {nulls} END"
+    )
+
+
+_TEXT = "VARCHAR"
+JSON_STRUCTS = {
+    "privacy_info": {"ads_storage": _TEXT, "analytics_storage": _TEXT, "uses_transient_token": _TEXT},
+    "device": {
+        "category": _TEXT, "operating_system": _TEXT, "operating_system_version": _TEXT, "language": _TEXT,
+        "is_limited_ad_tracking": _TEXT, "mobile_brand_name": _TEXT, "mobile_model_name": _TEXT,
+        "mobile_marketing_name": _TEXT, "time_zone_offset_seconds": "BIGINT",
+    },
+    "geo": {"country": _TEXT, "continent": _TEXT, "city": _TEXT, "region": _TEXT},
+    "app_info": {"version": _TEXT, "install_source": _TEXT, "id": _TEXT},
+    "traffic_source": {"name": _TEXT, "medium": _TEXT, "source": _TEXT},
+}
+
+
+def _decoded_fields(struct: str) -> list[str]:
+    return [f'd_{struct}."{f}" AS "{struct}__{f}"' for f in JSON_STRUCTS[struct]]
+
+
+DECODE_JSON_EXPORT_SQL = (
+    "WITH d AS (SELECT *, "
+    + ", ".join(f"{_json_struct(s, JSON_STRUCTS[s])} AS d_{s}" for s in JSON_STRUCTS)
+    + " FROM json_events) SELECT "
+    + ", ".join(
+        [
+            "event_date", "event_timestamp", "event_name", "event_previous_timestamp", "event_value_in_usd",
+            "event_bundle_sequence_id", "event_server_timestamp_offset", "user_id", "user_pseudo_id",
+        ]
+        + _decoded_fields("privacy_info")
+        + ["user_first_touch_timestamp"]
+        + _decoded_fields("device")
+        + _decoded_fields("geo")
+        + _decoded_fields("app_info")
+        + _decoded_fields("traffic_source")
+        + ["stream_id", "platform", "is_active_user", "batch_event_index", "batch_page_id", "batch_ordering_id", "source_table"]
+    )
+    + " FROM d"
+)
