@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from playpulse.config import DEFAULT, GameConfig
 from playpulse.functions.order import ORDER_COLUMNS, order_by
-from playpulse.functions.params import ParamRegistry, param
+from playpulse.functions.params import ParamRegistry, param, typed_columns_from_bag
 from playpulse.functions.time import utc_date
 from playpulse.functions.vocab import Vocabulary
 from playpulse.sources.tables import daily_events
@@ -22,15 +22,23 @@ from playpulse.sources.tables import daily_events
 OUTSIDE_SESSION_SPREAD = 1 << 20
 
 
-def event_frame(raw: DataFrame, registry: ParamRegistry, vocab: Vocabulary | None = None) -> DataFrame:
-    """Daily-shard rows with typed parameters, ``utc_date`` and (given a vocabulary) ``event_label``."""
+def event_frame(raw: DataFrame, registry: ParamRegistry, vocab: Vocabulary | None = None, wide: bool = False) -> DataFrame:
+    """Daily-shard rows with typed parameters, ``utc_date`` and (given a vocabulary) ``event_label``.
+
+    With ``wide`` the parameters are read through one key->value map per row, which is
+    cheaper when a job keeps every parameter (materialising the event table); otherwise
+    each parameter is its own lookup, which Catalyst drops when a query does not use it.
+    """
     ev = daily_events(raw)
-    raw_cols = [F.col(c) for c in ev.columns]
-    params = [registry.column(k).alias(k) for k in registry.keys("event") if k not in ev.columns]
+    keys = [k for k in registry.keys("event") if k not in ev.columns]
     extra = [utc_date("event_timestamp").alias("utc_date")]
     if vocab is not None:
         extra.append(vocab.label(F.col("event_name"), "event_name").alias("event_label"))
-    return ev.select(*raw_cols, *params, *extra)
+    if wide:
+        typed = typed_columns_from_bag(ev, "event_params", [(k, registry.type_of(k), k) for k in keys])
+        return typed.select("*", *extra)
+    params = [registry.column(k).alias(k) for k in keys]
+    return ev.select(*[F.col(c) for c in ev.columns], *params, *extra)
 
 
 def session_salt() -> Column:

@@ -346,7 +346,7 @@ def enrich_events(raw: DataFrame, registry: ParamRegistry, vocab: Vocabulary, co
     """
     from playpulse.operators.flatten import struct_field_columns
 
-    ev = event_frame(raw, registry, vocab)
+    ev = event_frame(raw, registry, vocab, wide=True)
     base = ev.select(
         *[F.col(c) for c in ev.columns if c not in ("event_params", "user_properties", "item_params", "items", *("privacy_info", "device", "geo", "app_info", "traffic_source"))],
         *struct_field_columns(ev),

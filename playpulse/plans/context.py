@@ -38,3 +38,8 @@ class Inputs:
     def events(self) -> DataFrame:
         """Daily-shard rows with typed parameters, UTC date and event label."""
         return event_frame(self.raw, self.registry, self.vocab)
+
+    @cached_property
+    def wide_events(self) -> DataFrame:
+        """The same rows, for jobs that keep every parameter."""
+        return event_frame(self.raw, self.registry, self.vocab, wide=True)

@@ -20,7 +20,7 @@ from playpulse.sources.tables import work_dir
 
 def materialise_events(i: Inputs, path: str) -> DataFrame:
     """Write the typed event frame without the bags and read it back (a lineage cut)."""
-    ev = i.events
+    ev = i.wide_events
     ev.select(*[c for c in ev.columns if c not in ARRAY_COLUMNS]).write.mode("overwrite").parquet(path)
     return i.spark.read.parquet(path)
 
