@@ -26,6 +26,7 @@ def materialise_events(i: Inputs, path: str) -> DataFrame:
 
 
 def mart_frames(ev: DataFrame, i: Inputs) -> dict[str, DataFrame]:
+    """The marts as lazy frames over a materialised event table."""
     cfg, vocab = i.config, i.vocab
     return {
         "sessions": sessions.sessions_mart(ev, vocab, cfg),
@@ -61,6 +62,7 @@ def build_marts(spark: SparkSession, base_dir: str, out_dir: str | None = None)
 
 
 def report_frames(ev: DataFrame, i: Inputs) -> dict[str, DataFrame]:
+    """The report datasets as lazy frames over a materialised event table."""
     cfg, vocab = i.config, i.vocab
     ratios = questions.question_ratios(ev, vocab, cfg)
     activity = daily.daily_activity(ev, cfg)
