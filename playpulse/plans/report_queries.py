@@ -64,6 +64,13 @@ def wrong_answer_heatmap(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.wide_matrix(long, "wrong_answer_ratio", reports.heatmap_columns(long))
 
 
+def ads_heatmap(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The rewarded-ads matrix in display form: characters as rows (case-insensitive order),
+    one zero-filled column ``T<tier>-Q<index>`` per question present."""
+    long = reports.ratio_matrix(_ratios(Inputs(spark, base_dir)), "ads_watch_ratio")
+    return reports.wide_matrix(long, "ads_watch_ratio", reports.heatmap_columns(long))
+
+
 def ads_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean per-session rewarded ads per start by character, tier and question (long form)."""
     return reports.ratio_matrix(_ratios(Inputs(spark, base_dir)), "ads_watch_ratio")
