@@ -118,3 +118,20 @@ def test_csv_exports_follow_their_headers(spark):
         expected = [x.column_name for x in headers.where(F.col("export_name") == name).orderBy("position").collect()]
         assert spark.read.option("header", True).csv(r["path"]).columns == expected
         assert r["rows"] > 0
+
+
+def test_heatmap_is_the_zero_filled_pivot_of_the_matrix(spark):
+    base = data_dir("sf0.001")
+    long = {
+        (r.character_name, f"T{r.current_tier}-Q{r.current_question_index}"): r.wrong_answer_ratio
+        for r in rq.wrong_answer_matrix(spark, base).collect()
+    }
+    wide = rq.wrong_answer_heatmap(spark, base)
+    rows = wide.collect()
+    names = [r.character_name for r in rows]
+    assert names == sorted(names, key=lambda n: (n.lower(), n))
+    cells = [c for c in wide.columns if c != "character_name"]
+    assert {k[1] for k in long} == set(cells)
+    for r in rows:
+        for c in cells:
+            assert r[c] == long.get((r.character_name, c), 0.0)
