@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from playpulse.functions.params import ParamRegistry, param, typed_columns_from_bag
+from playpulse.functions.params import ParamRegistry, typed_columns_from_bag
 from playpulse.schema import EVENT_KEY_COLUMNS, STRUCT_COLUMNS
 from playpulse.sources.tables import daily_events
 
