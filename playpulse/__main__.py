@@ -1,6 +1,6 @@
 """Run one query or job and write its result as Parquet.
 
-    spark-submit --py-files playpulse.zip -m playpulse sessions_mart /data/export /data/out/sessions
+    spark-submit --py-files playpulse.zip playpulse/__main__.py sessions_mart /data/export /data/out/sessions
     python -m playpulse --list
 
 The session is configured by the submitting environment (master, checkpoint folder, AQE);
