@@ -90,3 +90,33 @@ def test_streaming_restart_adds_nothing_and_late_files_are_picked_up(spark, scra
     final = ingest.streaming_shard_ingest(spark, src, f"{scratch}/landed", f"{scratch}/ck", file_glob="a-*.parquet")
     expected = shards.landable_rows(events).count()
     assert final.count() == expected
+
+
+def test_live_daily_table_survives_restarts_and_late_files(spark, scratch):
+    from playpulse.functions.params import ParamRegistry
+    from playpulse.operators.base import event_frame
+    from playpulse.operators.daily import daily_activity
+    from playpulse.streaming import daily as live
+
+    base = data_dir("sf0.001")
+    events = raw(spark)
+    registry = ParamRegistry.from_table(spark.read.parquet(os.path.join(base, "param_registry.parquet")))
+    src = f"{scratch}/src"
+    early = events.where(F.col("source_table") < "events_20260320")
+    late = events.where(F.col("source_table") >= "events_20260320")
+    early.write.parquet(f"{src}/p1")
+    for f in os.listdir(f"{src}/p1"):
+        if f.endswith(".parquet"):
+            shutil.copy(f"{src}/p1/{f}", f"{src}/a-{f}")
+    work = f"{scratch}/live"
+    first = sorted(live.streaming_daily_activity(spark, src, registry, work, file_glob="a-*.parquet").collect())
+    again = sorted(live.streaming_daily_activity(spark, src, registry, work, file_glob="a-*.parquet").collect())
+    assert first == again
+    late.write.parquet(f"{src}/p2")
+    for f in os.listdir(f"{src}/p2"):
+        if f.endswith(".parquet"):
+            shutil.copy(f"{src}/p2/{f}", f"{src}/a-late-{f}")
+    final = live.streaming_daily_activity(spark, src, registry, work, file_glob="a-*.parquet")
+    expected = daily_activity(event_frame(events, registry))
+    assert final.exceptAll(expected.select(*final.columns)).count() == 0
+    assert expected.select(*final.columns).exceptAll(final).count() == 0
