@@ -1,8 +1,9 @@
 """Headline KPIs: volume, sessions, ads, retention, stability and tutorial completion.
 
 Each KPI group is one global aggregate over events, sessions or users (map-side partial
-aggregation, one final row). The summary puts the one-row results side by side with a
-key join of single rows.
+aggregation, one final row); a KPI that needs two grains puts the one-row results side by
+side with a key join of single rows. The full summary computes every grain in one
+grouping-sets aggregate, so it reads its input once.
 """
 
 from __future__ import annotations
@@ -143,11 +144,6 @@ def retention(ev: DataFrame, days=DEFAULT.retention_days) -> DataFrame:
     )
 
 
-def retention_totals(ev: DataFrame, days=DEFAULT.retention_days) -> DataFrame:
-    flags = retention_flags(ev, days)
-    return flags.agg(F.count("*").alias("retention_users"), *[F.count_if(F.col(f"day_{d}")).alias(f"r_{d}") for d in days])
-
-
 KPI_SUMMARY_COLUMNS = (
     "from_date",
     "to_date",
@@ -173,9 +169,57 @@ KPI_SUMMARY_COLUMNS = (
 
 
 def kpi_summary(ev: DataFrame, config: GameConfig = DEFAULT) -> DataFrame:
-    """All twenty headline KPIs as one row."""
+    """All twenty headline KPIs as one row, from a single scan.
+
+    One grouping-sets aggregate produces three grains at once — the global row, one row
+    per (user, session) and one row per user — and a final global aggregate over those rows
+    derives every KPI. Distinct users are counted as per-user rows, so the plan has no
+    distinct aggregates; the only sets it keeps are sets of calendar dates.
+    """
+    name = F.col("event_name")
+    ts = F.col("event_timestamp")
+    user, sid = F.col("user_pseudo_id"), F.col("ga_session_id")
+    tutorial = F.coalesce(F.col("tutorial_video") == F.lit(config.tutorial_video_value), F.lit(False))
+    grains = ev.groupingSets([[], [user, sid], [user]], user, sid).agg(
+        F.grouping_id().alias("gid"),
+        F.min("utc_date").alias("first_date"),
+        F.max("utc_date").alias("last_date"),
+        F.collect_set("utc_date").alias("dates"),
+        F.count_if(name == F.lit("ad_rewarded")).alias("ads"),
+        F.count_if(name == F.lit("app_exception")).alias("exceptions"),
+        F.count_if(name == F.lit("ad_load_failed")).alias("load_failures"),
+        F.max(tutorial).alias("tutorial"),
+        (
+            F.max(F.when(~name.isin(*config.duration_excluded_events), ts))
+            - F.min(F.when(name == F.lit(config.session_start_event), ts))
+        ).alias("duration_us"),
+        F.min(ts).alias("first_us"),
+    )
+    # grouping_id bits: user_pseudo_id is the high bit, ga_session_id the low bit.
+    is_global = F.col("gid") == F.lit(3)
+    is_session = (F.col("gid") == F.lit(0)) & user.isNotNull() & sid.isNotNull()
+    is_user = (F.col("gid") == F.lit(1)) & user.isNotNull()
+    long = is_session & (F.col("duration_us") > F.lit(int(config.long_session_seconds * 1_000_000)))
     days = config.retention_days
-    t = _side_by_side(event_totals(ev, config), session_totals(ev, config), retention_totals(ev, days))
+    totals = grains.agg(
+        F.max(F.when(is_global, F.col("first_date"))).alias("first_date"),
+        F.max(F.when(is_global, F.col("last_date"))).alias("last_date"),
+        F.count_if(is_user).alias("users"),
+        F.coalesce(F.max(F.when(is_global, F.size("dates"))), F.lit(0)).alias("dates"),
+        F.coalesce(F.max(F.when(is_global, F.col("ads"))), F.lit(0)).alias("ads"),
+        F.coalesce(F.max(F.when(is_global, F.col("exceptions"))), F.lit(0)).alias("exceptions"),
+        F.coalesce(F.max(F.when(is_global, F.col("load_failures"))), F.lit(0)).alias("load_failures"),
+        F.count_if(is_user & F.col("tutorial")).alias("tutorial_users"),
+        F.count_if(long).alias("long_sessions"),
+        F.size(F.collect_set(F.when(is_session, utc_date("first_us")))).alias("session_dates"),
+        F.avg(F.when(long, F.col("duration_us") / F.lit(6e7))).alias("mean_minutes"),
+        F.count_if(is_user).alias("retention_users"),
+        *[
+            F.count_if(is_user & F.array_contains("dates", F.date_add("first_date", d))).alias(f"r_{d}")
+            for d in days
+        ],
+    )
+    t = totals
     return t.select(
         F.date_format("first_date", "dd.MM.yyyy").alias("from_date"),
         F.date_format("last_date", "dd.MM.yyyy").alias("to_date"),

@@ -51,3 +51,9 @@ def test_results_do_not_depend_on_partitioning(spark):
     cols = [c for c in one.columns if c != "character_list"]
     assert one.select(*cols).exceptAll(many.select(*cols)).count() == 0
     assert os.path.isdir(base)
+
+
+def test_kpi_summary_reads_its_input_once(spark):
+    text = plan(rq.kpi_summary(spark, data_dir("sf0.001")))
+    assert text.count("FileScan parquet") == 1
+    assert "Expand" in text
