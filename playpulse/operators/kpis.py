@@ -1,9 +1,9 @@
 """Headline KPIs: volume, sessions, ads, retention, stability and tutorial completion.
 
-Each KPI group is one global aggregate over events, sessions or users (map-side partial
-aggregation, one final row); a KPI that needs two grains puts the one-row results side by
-side with a key join of single rows. The full summary computes every grain in one
-grouping-sets aggregate, so it reads its input once.
+Event-grain KPIs are one global aggregate (map-side partial aggregation, one final row).
+KPIs that need sessions or users as well come from the summary, which computes the
+global, per-session and per-user grains in one grouping-sets aggregate, so every KPI
+query reads its input once.
 """
 
 from __future__ import annotations
@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from playpulse.config import DEFAULT, GameConfig
 from playpulse.functions.rounding import rnd, safe_ratio
 from playpulse.functions.time import utc_date
-from playpulse.operators.base import duration_aggregates, session_rows
 
 
 def event_totals(ev: DataFrame, config: GameConfig = DEFAULT) -> DataFrame:
@@ -33,23 +32,6 @@ def event_totals(ev: DataFrame, config: GameConfig = DEFAULT) -> DataFrame:
     )
 
 
-def session_totals(ev: DataFrame, config: GameConfig = DEFAULT) -> DataFrame:
-    per_session = session_rows(ev).groupBy("user_pseudo_id", "ga_session_id").agg(*duration_aggregates(config))
-    long = F.col("duration_us") > F.lit(int(config.long_session_seconds * 1_000_000))
-    return per_session.agg(
-        F.count_if(long).alias("long_sessions"),
-        F.count_distinct(utc_date("first_us")).alias("session_dates"),
-        F.avg(F.when(long, F.col("duration_us") / F.lit(6e7))).alias("mean_minutes"),
-    )
-
-
-def _side_by_side(*frames: DataFrame) -> DataFrame:
-    out = frames[0].withColumn("__one", F.lit(1))
-    for f in frames[1:]:
-        out = out.join(F.broadcast(f.withColumn("__one", F.lit(1))), "__one")
-    return out.drop("__one")
-
-
 def kpi_volume(ev: DataFrame) -> DataFrame:
     t = event_totals(ev)
     return t.select(
@@ -72,8 +54,10 @@ def _session_columns(t: DataFrame):
 
 
 def kpi_sessions(ev: DataFrame, config: GameConfig = DEFAULT) -> DataFrame:
-    t = _side_by_side(session_totals(ev, config), event_totals(ev, config))
-    return t.select(*_session_columns(t))
+    """Long sessions, per day, per user and mean minutes (one scan, through the summary)."""
+    return kpi_summary(ev, config).select(
+        "total_sessions", "sessions_per_day", "sessions_per_user", "average_session_duration_minutes"
+    )
 
 
 def _ad_columns():
@@ -87,8 +71,8 @@ def _ad_columns():
 
 
 def kpi_ads(ev: DataFrame, config: GameConfig = DEFAULT) -> DataFrame:
-    t = _side_by_side(event_totals(ev, config), session_totals(ev, config))
-    return t.select(*_ad_columns())
+    """Rewarded ads and their ratios per user, user-day and long session (one scan)."""
+    return kpi_summary(ev, config).select("total_ads_viewed", "ads_per_user", "ads_per_user_per_day", "ads_per_session")
 
 
 def _stability_columns():
@@ -100,8 +84,8 @@ def _stability_columns():
 
 
 def kpi_stability(ev: DataFrame, config: GameConfig = DEFAULT) -> DataFrame:
-    t = _side_by_side(event_totals(ev, config), session_totals(ev, config))
-    return t.select(*_stability_columns())
+    """App exceptions and failures per long session (one scan)."""
+    return kpi_summary(ev, config).select("app_exceptions", "app_exceptions_per_session", "ad_load_failures_per_session")
 
 
 def _tutorial_column():
