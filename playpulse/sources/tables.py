@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -63,25 +62,25 @@ class Tables:
 
 
 def work_dir(spark: SparkSession, purpose: str) -> str:
-    """A fresh folder for a job's written tables, under the session's checkpoint folder.
+    """A fresh folder name for a job's written tables, in storage that driver and executors share.
 
-    On a cluster the checkpoint folder must be shared storage, so it has to be set by
-    whoever configures the cluster. Only a local-mode session without one gets a
-    temporary folder of its own.
+    It lies under the session's checkpoint folder (``spark.checkpoint.dir``), or under the
+    warehouse folder where no checkpoint folder is set.
     """
-    base = spark.sparkContext.getCheckpointDir()
-    if base is None:
-        base = spark.conf.get("spark.checkpoint.dir", None)
-    if base is None:
-        master = spark.sparkContext.master
-        if not master.startswith("local"):
-            raise RuntimeError("set spark.checkpoint.dir to a shared folder before running jobs that write tables")
-        base = tempfile.mkdtemp(prefix="playpulse-")
-        spark.sparkContext.setCheckpointDir(base)
-        base = spark.sparkContext.getCheckpointDir()
+    base = (
+        spark.sparkContext.getCheckpointDir()
+        or spark.conf.get("spark.checkpoint.dir", None)
+        or spark.conf.get("spark.sql.warehouse.dir")
+    )
     return f"{base.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+def remove_path(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the calling job wrote itself."""
+    hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
+    hpath.getFileSystem(spark._jsc.hadoopConfiguration()).delete(hpath, True)
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
@@ -96,6 +95,7 @@ __all__ = [
     "path_exists",
     "read_raw_events",
     "read_table",
+    "remove_path",
     "shard_date",
     "table_path",
     "work_dir",
