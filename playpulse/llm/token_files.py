@@ -14,6 +14,7 @@ Documents stand in the order of their ids, across blocks and shards.
 from __future__ import annotations
 
 import json
+import os
 from array import array
 from collections.abc import Iterator
 from hashlib import sha256
@@ -37,66 +38,84 @@ BLOCKS = (
 LEVEL = 3
 
 
-class WordCache:
-    """Encodes texts with a tokenizer, each distinct word once.
+class _Whole(Exception):
+    """A word can't be encoded without its neighbours."""
+
+
+class WordIds(dict):
+    """The ids of words that follow a space, as little-endian numbers, worked out when first asked for.
+
+    A byte-level tokenizer encodes letters, with the space before them, apart from a full stop
+    or comma behind them and from a line break between words. What has other characters goes
+    through the whole tokenizer.
+    """
+
+    def __init__(self, tokenizer: Tokenizer, code: str, most: int):
+        super().__init__()
+        self.tokenizer, self.code, self.most, self.older = tokenizer, code, most, {}
+        self.marks = {c: self.encode(c) for c in ".,\n"}
+        # How byte-level vocabularies write each byte: printable ones as they are, others from 256 on.
+        shown = [*range(33, 127), *range(161, 173), *range(174, 256)]
+        self.bytes = {b: b for b in shown} | {b: 256 + n for n, b in enumerate(b for b in range(256) if b not in shown)}
+        self.space = chr(self.bytes[32])
+
+    def encode(self, text: str) -> bytes:
+        return array(self.code, self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+
+    def letters(self, word: str, lead: str) -> bytes:
+        if not word.isascii():
+            word = word.encode().decode("latin-1").translate(self.bytes)
+        return array(self.code, [t.id for t in self.tokenizer.model.tokenize(lead and self.space + word or word)]).tobytes()
+
+    def work_out(self, word: str, lead: str = " ") -> bytes:
+        if word.isalpha():
+            return self.letters(word, lead)
+        if word[-1] in ".," and word[:-1].isalpha():
+            stem = self[word[:-1]] if lead else self.letters(word[:-1], lead)
+            return stem + self.marks[word[-1]]
+        before, _, after = word.partition("\n")
+        if before and after and not before[-1].isspace() and not after[0].isspace():
+            return self.work_out(before, lead) + self.marks["\n"] + self.work_out(after, "")
+        return self.encode(lead + word)
+
+    def __missing__(self, word: str) -> bytes:
+        if not word or word[0].isspace():
+            raise _Whole
+        found = self.older.get(word) or self.work_out(word)
+        if len(self) >= self.most:  # words of the last round that are used again come back
+            self.older = dict(self)
+            self.clear()
+        self[word] = found
+        return found
+
+
+class Encoder:
+    """Encodes whole texts with a tokenizer, without added special tokens, each frequent word once.
 
     Byte-level tokenizers split a text before every space that a word follows, and encode
-    what lies between on its own. Texts with other white space around a space, or with a
+    what lies between on its own. Texts with other white space behind a space, or with a
     special token, and all texts for other tokenizers, are encoded whole.
     """
 
-    def __init__(self, model: str, code: str, most: int = 500_000):
-        self.tokenizer = Tokenizer.from_str(model)
-        self.code, self.most = code, most
+    def __init__(self, model: str, code: str, most: int = 300_000):
+        # Spark's tasks fill the cores; threads of the tokenizer's own would compete with them.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         parts = json.loads(model)
         split = parts.get("pre_tokenizer") or {}
-        self.by_word = (
-            split.get("type") == "ByteLevel" and split.get("use_regex", True) and not split.get("add_prefix_space")
-        ) and not parts.get("normalizer")
+        plain = split.get("use_regex", True) and not split.get("add_prefix_space") and not parts.get("normalizer")
+        self.by_word = split.get("type") == "ByteLevel" and parts["model"]["type"] == "BPE" and plain
         self.special = [t["content"] for t in parts.get("added_tokens", [])]
-        self.pieces: dict[str, bytes] = {}
-        self.words: dict[str, bytes | None] = {}  # what follows a space; None: not to be encoded alone
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian numbers, without added special tokens."""
-        split = [None if not self.by_word or any(s in t for s in self.special) else t.split(" ") for t in texts]
-        if len(self.words) > self.most:
-            self.words.clear()
-            self.pieces.clear()
-        new = {w for words in split if words for w in words[1:]}.difference(self.words)
-        plans = {w: _pieces(w) for w in new}
-        firsts = {words[0] for words in split if words}
-        unknown = list(firsts.union(*plans.values()).difference(self.pieces) if plans else firsts.difference(self.pieces))
-        self.pieces.update(zip(unknown, self._encode(unknown), strict=True))
-        self.words.update((w, b"".join(map(self.pieces.get, p)) if p else None) for w, p in plans.items())
-        out = []
-        for text, words in zip(texts, split, strict=True):
-            found = [self.words[w] for w in words[1:]] if words else [None]
-            out.append(self._encode([text])[0] if None in found else self.pieces[words[0]] + b"".join(found))
-        return out
-
-    def _encode(self, texts: list[str]) -> list[bytes]:
-        return [array(self.code, e.ids).tobytes() for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-
-def _pieces(word: str) -> list[str]:
-    """What a word after a space can be cut into without changing its ids; nothing if white space follows the space."""
-    if not word or word[0].isspace():
-        return []
-    lines = word.split("\n")
-    if any(not line or line != line.strip() for line in lines):
-        return [" " + word]
-    pieces = []
-    for n, line in enumerate(lines):
-        start = "\n" if n else ""
-        if n:
-            pieces.append(start)
-        lead = "" if n else " "
-        if line[-1] in ".," and line[:-1].isalpha():
-            pieces += [lead + line[:-1], line[-1]]
-        else:
-            pieces.append(lead + line)
-    return pieces
+        self.words = WordIds(Tokenizer.from_str(model), code, most)
+
+    def encode(self, text: str) -> bytes:
+        """The ids of a text as little-endian numbers."""
+        if self.by_word and not any(s in text for s in self.special):
+            first, *words = text.split(" ")
+            try:
+                return self.words.encode(first) + b"".join(map(self.words.__getitem__, words))
+            except _Whole:
+                pass
+        return self.words.encode(text)
 
 
 def train_dictionary(
@@ -110,7 +129,7 @@ def train_dictionary(
     place = 1 + F.floor(unit_hash(F.col("doc_id"), seed=1) * F.greatest(F.length("text") - sample_chars, F.lit(1)))
     picked = docs.where(unit_hash(F.col("doc_id")) * F.lit(total) < samples)
     picked = picked.select(F.substring(F.col("text"), place, F.lit(sample_chars)).alias("piece")).where("piece <> ''")
-    pieces = WordCache(model, code).encode(sorted(r.piece for r in picked.collect()))
+    pieces = list(map(Encoder(model, code).encode, sorted(r.piece for r in picked.collect())))
     try:
         return zstandard.train_dictionary(size, pieces, k=256, d=8).as_bytes()
     except zstandard.ZstdError:
@@ -138,7 +157,7 @@ def write_token_files(
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model, dictionary = shared.value
-        words = WordCache(model, code)
+        encoder = Encoder(model, code)
         coder = zstandard.ZstdCompressor(level=LEVEL, dict_data=_dictionary(dictionary), write_checksum=True)
         end, width = array(code, [end_id]).tobytes(), array(code).itemsize
         shard, done = TaskContext.get().partitionId(), 0
@@ -149,17 +168,16 @@ def write_token_files(
             return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(row, _ARROW.types, strict=True)], schema=_ARROW)
 
         for batch in batches:
-            for start in range(0, len(batch), 500):
-                part = batch.slice(start, 500)
-                for doc_id, data in zip(part["doc_id"].to_pylist(), words.encode(part["text"].to_pylist()), strict=True):
-                    frames += coder.compress(data + end)
-                    ids.append(doc_id)
-                    counts.append(len(data) // width + 1)
-                    ends.append(len(frames))
-                    done += counts[-1]
-                    if len(frames) >= BLOCK_BYTES:
-                        yield block()
-                        ids, counts, ends, frames = [], [], [], bytearray()
+            for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
+                data = encoder.encode(text.as_py())
+                frames += coder.compress(data + end)
+                ids.append(doc_id.as_py())
+                counts.append(len(data) // width + 1)
+                ends.append(len(frames))
+                done += counts[-1]
+                if len(frames) >= BLOCK_BYTES:
+                    yield block()
+                    ids, counts, ends, frames = [], [], [], bytearray()
         if ids:
             yield block()
 
