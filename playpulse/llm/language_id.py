@@ -41,13 +41,13 @@ def fit_dictionaries(
     hash, so the model is the same on every run. Rows without a text or language teach nothing.
     """
     rows = labelled.where(F.col(text).isNotNull() & F.col(lang).isNotNull())
-    counts = rows.groupBy(lang).agg(F.count("*").alias("_n"))
+    counts = {r[0]: r[1] for r in rows.groupBy(lang).count().collect()}  # the model holds every language anyway
+    if not counts:
+        return {}
+    share = F.create_map(*[F.lit(x) for name, n in counts.items() for x in (name, samples / n)])[F.col(lang)]
     place = 1 + F.floor(unit_hash(F.col(id_col), seed=1) * F.greatest(F.length(text) - sample_chars, F.lit(1)))
-    picked = (
-        rows.join(counts, lang)
-        .where(unit_hash(F.col(id_col)) * F.col("_n") < samples)
-        .select(lang, F.col(id_col).alias("_id"), F.lower(F.substring(F.col(text), place, F.lit(sample_chars))).alias("_piece"))
-    )
+    piece = F.lower(F.substring(F.col(text), place, F.lit(sample_chars)))
+    picked = rows.where(unit_hash(F.col(id_col)) < share).select(lang, F.col(id_col).alias("_id"), piece.alias("_piece"))
     pieces: dict[str, set[str]] = {}
     for row in sorted(picked.collect(), key=lambda r: (r[0], r[1] is None, r[1])):
         pieces.setdefault(row[0], set()).add(row[2])

@@ -47,7 +47,7 @@ def source_targets(sizes: DataFrame, weights: list[float], share: float = 1.0, m
 
 def clean_share(text: Column) -> Column:
     """The default quality: the share of characters that aren't markup or decoration, at least 0.05."""
-    return F.greatest(1 - F.regexp_count(text, F.lit(r"[#*$%&|<>!]")) / F.length(text), F.lit(0.05))
+    return F.greatest(1 - F.try_divide(F.regexp_count(text, F.lit(r"[#*$%&|<>!]")), F.length(text)), F.lit(0.05))
 
 
 class SourceMix:
