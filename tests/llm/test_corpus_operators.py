@@ -134,7 +134,7 @@ def encoder():
 
 
 @settings(max_examples=1500, deadline=None)
-@given(text=st.text(alphabet=[*"ab c,.\n\t'sé1  !ß中", "<|endoftext|>", " ", " "], max_size=20))
+@given(text=pieces(*"ab c,.\n\t'sé1  !ß中", "<|endoftext|>", " ", " "))
 def test_cached_words_give_the_same_ids(encoder, text):
     plain = encoder.words.tokenizer.encode(text, add_special_tokens=False).ids
     assert encoder.encode(text) == array("H", plain).tobytes()
