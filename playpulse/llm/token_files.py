@@ -97,7 +97,7 @@ class Encoder:
     special token, and all texts for other tokenizers, are encoded whole.
     """
 
-    def __init__(self, model: str, code: str, most: int = 300_000):
+    def __init__(self, model: str, code: str, most: int = 100_000):
         # Spark's tasks fill the cores; threads of the tokenizer's own would compete with them.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         parts = json.loads(model)
