@@ -16,9 +16,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 VALUE_TYPES = ("bigint", "double", "string")
-# The registry is configuration, one row per key; it shapes the output schema, so it is
-# read on the driver. A larger table is a malformed registry, not data.
-MAX_REGISTRY_ROWS = 10_000
+#: Text that counts as a number; casts alone would also take ``5d``.
+NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
 
 def last_entry(bag: str | Column, key: str) -> Column:
@@ -38,7 +37,7 @@ def last_value_map(bag: str | Column) -> Column:
 
     def is_last(e, i):
         later = F.slice(b, i + 2, F.greatest(F.size(b), F.lit(1)))
-        return e["key"].isNotNull() & ~F.exists(later, lambda x: x["key"] == e["key"])
+        return e["key"].isNotNull() & ~F.exists(later, lambda x: x["key"].eqNullSafe(e["key"]))
 
     return F.map_from_entries(F.filter(b, is_last))
 
@@ -63,12 +62,16 @@ def typed_columns_from_bag(df: DataFrame, bag: str, key_types: list[tuple[str, s
 
 def _whole_double_to_long(x: Column) -> Column:
     """A double with no fraction as bigint; NULL for fractions, NaN, infinities and overflow."""
-    fits = (~F.isnan(x)) & (F.abs(x) < F.lit(9.2e18)) & (x == F.floor(x))
+    fits = (~F.isnan(x)) & (x >= F.lit(-(2.0**63))) & (x < F.lit(2.0**63)) & (x == F.floor(x))
     return F.when(fits, x.cast("bigint"))
 
 
 def _text_to_long(s: Column) -> Column:
-    return F.coalesce(s.try_cast("bigint"), _whole_double_to_long(s.try_cast("double")))
+    return F.coalesce(_number(s).try_cast("bigint"), _whole_double_to_long(_number(s).try_cast("double")))
+
+
+def _number(s: Column) -> Column:
+    return F.when(s.rlike(NUMBER), s)
 
 
 def _no_nan(x: Column) -> Column:
@@ -88,7 +91,7 @@ def slot_value(entry: Column, value_type: str = "string") -> Column:
         )
     if value_type == "double":
         return (
-            F.when(s.isNotNull(), _no_nan(s.try_cast("double")))
+            F.when(s.isNotNull(), _no_nan(_number(s).try_cast("double")))
             .when(i.isNotNull(), i.cast("double"))
             .when(f.isNotNull(), _no_nan(f))
             .otherwise(_no_nan(d))
@@ -111,9 +114,8 @@ class ParamRegistry:
 
     @classmethod
     def from_table(cls, registry: DataFrame) -> "ParamRegistry":
-        rows = registry.select("param_scope", "param_key", "value_type").limit(MAX_REGISTRY_ROWS + 1).collect()
-        if len(rows) > MAX_REGISTRY_ROWS:
-            raise ValueError(f"parameter registry has more than {MAX_REGISTRY_ROWS} rows")
+        # One row for each column that it shapes, so it is read on the driver.
+        rows = registry.select("param_scope", "param_key", "value_type").collect()
         types = {}
         for r in rows:
             if r.value_type not in VALUE_TYPES:

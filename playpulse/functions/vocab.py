@@ -1,41 +1,24 @@
 """Display vocabulary: code -> label maps.
 
 Labels are looked up exactly (case, spaces and Unicode as stored); a code without a
-label keeps its value and NULL stays NULL. A small vocabulary becomes a literal map
-expression evaluated inside the scan's stage; a vocabulary too large to inline is
-joined instead, and Spark's planner decides between a broadcast and a shuffle join
-from its own size estimate.
+label keeps its value and NULL stays NULL. The vocabulary is what people see on screen,
+so it is read once and every map becomes one constant inside the scan's stage.
 """
 
 from __future__ import annotations
 
-from itertools import chain
+import json
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Up to this many entries per map are inlined as a literal map.
-MAX_INLINE_ENTRIES = 5_000
-
 
 class Vocabulary:
-    def __init__(self, table: DataFrame, max_inline: int = MAX_INLINE_ENTRIES):
-        self.table = table.select("map_name", "code", "label").where(F.col("code").isNotNull())
-        self.max_inline = max_inline
-        self._inline: dict = {}
-        self._large: set = set()
-        # One bounded read: a vocabulary of display labels is configuration-sized.
-        rows = self.table.limit(max_inline + 1).collect()
-        if len(rows) <= max_inline:
-            for r in rows:
-                # One label per code and map; copies of a row are identical.
-                self._inline.setdefault(r.map_name, {})[r.code] = r.label
-            return
-        counts = {r.map_name: r.n for r in self.table.groupBy("map_name").agg(F.count("*").alias("n")).collect()}
-        small = [name for name, n in counts.items() if n <= max_inline]
-        self._large = {name for name, n in counts.items() if n > max_inline}
-        for r in self.table.where(F.col("map_name").isin(small)).collect() if small else []:
-            self._inline.setdefault(r.map_name, {})[r.code] = r.label
+    def __init__(self, table: DataFrame):
+        self._maps: dict = {}
+        for r in table.select("map_name", "code", "label").where(F.col("code").isNotNull()).collect():
+            # One label per code and map; copies of a row are identical.
+            self._maps.setdefault(r.map_name, {})[r.code] = r.label
 
     @classmethod
     def from_dict(cls, spark, maps: dict) -> "Vocabulary":
@@ -43,37 +26,15 @@ class Vocabulary:
         df = spark.createDataFrame(rows, "map_name string, code string, label string")
         return cls(df)
 
-    def is_inline(self, map_name: str) -> bool:
-        return map_name not in self._large
+    def known_label(self, value: Column, map_name: str) -> Column:
+        """Label of ``value`` in ``map_name``; NULL if it has none."""
+        entries = json.dumps(self._maps.get(map_name, {}), sort_keys=True)
+        return F.try_element_at(F.from_json(F.lit(entries), "map<string,string>"), value)
 
     def label(self, value: Column, map_name: str) -> Column:
-        """Label of ``value`` in ``map_name``, else ``value`` (inline maps only)."""
-        if not self.is_inline(map_name):
-            raise ValueError(f"map {map_name!r} is too large to inline; use recode()")
-        entries = self._inline.get(map_name, {})
-        if not entries:
-            return value
-        literal = F.create_map(*[F.lit(x) for x in chain.from_iterable(sorted(entries.items()))])
-        return F.coalesce(F.try_element_at(literal, value), value)
+        """Label of ``value`` in ``map_name``, else ``value``."""
+        return F.coalesce(self.known_label(value, map_name), value) if self._maps.get(map_name) else value
 
     def recode(self, df: DataFrame, columns: dict) -> DataFrame:
         """Replace each ``column`` of ``df`` by its label in ``columns[column]`` (a map name)."""
-        inline = {c: m for c, m in columns.items() if self.is_inline(m)}
-        out = df.select(
-            *[self.label(F.col(c), inline[c]).alias(c) if c in inline else F.col(c) for c in df.columns]
-        )
-        for c, m in columns.items():
-            if c in inline:
-                continue
-            lookup = (
-                self.table.where(F.col("map_name") == m)
-                .groupBy("code")
-                .agg(F.first("label").alias("__label"))
-                .withColumnRenamed("code", "__code")
-            )
-            out = (
-                out.join(lookup, out[c] == lookup["__code"], "left")
-                .withColumn(c, F.coalesce(F.col("__label"), F.col(c)))
-                .drop("__code", "__label")
-            )
-        return out
+        return df.withColumns({c: self.label(F.col(c), m) for c, m in columns.items()})

@@ -1,238 +1,82 @@
-"""BI projection of the enriched table and its subject views.
+"""The enriched table as analysts see it, and one view for each subject they ask about.
 
-The projection orders and renames enriched columns for BI tools and leaves out raw
-epoch, identifier and consent columns; coded values appear as their display labels.
-Columns the enriched table does not have (keys that never occur) are skipped.
+Analysts read labels, local times and readable positions, so columns that only feed those
+are left out, and a label takes the name of the code that it explains.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# BI column names in display order, each with the enriched column it shows.
-BI_COLUMNS = (
-    ("event_name", "event_label"),
-    ("event_batch_id", "event_bundle_sequence_id"),
-    ("user_pseudo_id", "user_pseudo_id"),
-    ("stream_identifier", "stream_id"),
-    ("platform", "platform"),
-    ("is_active_user", "is_active_user"),
-    ("event_index_in_batch", "batch_event_index"),
-    ("event_datetime", "event_datetime"),
-    ("event_date", "utc_date"),
-    ("event_time", "event_time"),
-    ("previous_event_date", "event_previous_date"),
-    ("previous_event_time", "event_previous_time"),
-    ("first_touch_date", "event_first_touch_date"),
-    ("first_touch_time", "event_first_touch_time"),
-    ("time_since_previous_event", "time_delta_seconds"),
-    ("weekday", "ts_weekday"),
-    ("local_time", "local_datetime"),
-    ("hour_of_day", "local_hour"),
-    ("time_of_day", "ts_daytime_named"),
-    ("is_weekend", "ts_weekend"),
-    ("time_zone_offset_hours", "time_zone_hours"),
-    ("server_delay_seconds", "event_server_delay_seconds"),
-    ("session_id", "ga_session_id"),
-    ("session_number", "ga_session_number"),
-    ("firebase_event_origin", "firebase_event_origin"),
-    ("engaged_session_event", "engaged_session_event"),
-    ("session_was_engaged", "session_engaged"),
-    ("user_session_count", "user_ga_session_number"),
-    ("inferred_session_id", "inferred_session_id"),
-    ("session_duration_seconds", "session_duration_seconds"),
-    ("session_duration_minutes", "session_duration_minutes"),
-    ("session_duration_hours", "session_duration_hours"),
-    ("session_start_time", "session_start_time"),
-    ("session_end_time", "session_end_time"),
-    ("screen_id", "firebase_screen_id"),
-    ("screen_class", "firebase_screen_class"),
-    ("menu_name", "menu_name_label"),
-    ("entrances_count", "entrances"),
-    ("device_type", "device__category"),
-    ("mobile_brand", "device__mobile_brand_name"),
-    ("mobile_model", "device__mobile_model_name"),
-    ("device_hardware_model", "device__mobile_os_hardware_model"),
-    ("operating_system", "device__operating_system"),
-    ("os_version", "device__operating_system_version"),
-    ("advertising_id", "device__advertising_id"),
-    ("device_language", "device__language"),
-    ("ad_tracking_limited", "device__is_limited_ad_tracking"),
-    ("city", "geo__city"),
-    ("country", "geo__country"),
-    ("continent", "geo__continent"),
-    ("region", "geo__region"),
-    ("subcontinent", "geo__sub_continent"),
-    ("metro_area", "geo__metro"),
-    ("app_id", "app_info__id"),
-    ("app_version", "app_info__version"),
-    ("install_store", "app_info__install_store"),
-    ("firebase_app_id", "app_info__firebase_app_id"),
-    ("app_install_source", "app_info__install_source"),
-    ("consent_analytics_storage", "privacy_info__analytics_storage"),
-    ("consent_ads_storage", "privacy_info__ads_storage"),
-    ("ad_shown_in", "ad_shown_where"),
-    ("ad_unit_id", "ad_unit_id"),
-    ("ad_network", "ad_network"),
-    ("conversion_event", "firebase_conversion"),
-    ("firebase_error", "firebase_error"),
-    ("fatal_error", "fatal"),
-    ("raw_timestamp", "timestamp"),
-    ("engagement_time_seconds", "engagement_seconds"),
-    ("time_spent_on_activity_seconds", "time_spent"),
-    ("maze_gender", "maze_gender"),
-    ("maze_hand", "maze_hand"),
-    ("maze_level", "maze_level"),
-    ("buff_type", "buff_type"),
-    ("buff_gift", "buff_gift"),
-    ("buff_gold", "buff_gold"),
-    ("earned_buff_type", "earned_buff_type"),
-    ("original_qi", "current_qi"),
-    ("question_address", "question_address"),
-    ("character_name", "character_label"),
-    ("current_tier", "current_tier"),
-    ("current_question_index", "question_index"),
-    ("cumulative_question_index", "cumulative_question_index"),
-    ("event_params__mini_game_ri", "mini_game_ri_label"),
-    ("mini_game_name", "mini_game_name"),
-    ("answered_incorrectly", "answered_wrong_filled"),
-    ("where_currency_was_earned", "where_its_earned"),
-    ("currency_name", "currency_name_label"),
-    ("currency_earned", "earned_amount"),
-    ("how_currency_was_earned", "how_its_earned"),
-    ("currency_spent", "spent_amount"),
-    ("where_currency_was_spent", "where_its_spent_label"),
-    ("spent_on", "spent_to_label"),
-    ("doll_name", "doll_name"),
-    ("spent_in_crystal", "spent_in_crystal"),
-    ("permanent_item", "shop_permanent_item"),
-    ("consumable_item", "shop_consumable_item_label"),
-    ("board_item", "board_item"),
-    ("user_first_open_time", "user_first_open_time"),
-    ("user_first_open_date", "user_first_open_date"),
-    ("previous_first_open_count", "previous_first_open_count"),
-)
-
-
-def _derived(enriched: DataFrame) -> dict[str, Column]:
-    """BI sources that are computed from other enriched columns."""
-    out: dict[str, Column] = {}
-    cols = set(enriched.columns)
-    if {"spent_to", "where_its_spent_label"} <= cols:
-        # Spending whose place is the crystal shop: the amount spent there.
-        out["spent_in_crystal"] = F.when(F.col("where_its_spent_label") == F.lit("Crystal"), F.col("spent_to"))
-    if "user_first_open_datetime" in cols:
-        out["user_first_open_time"] = F.date_format("user_first_open_datetime", "HH:mm:ss.SSSSSS")
-        out["user_first_open_date"] = F.to_date("user_first_open_datetime")
-    return out
-
-
-def bi_projection(enriched: DataFrame) -> DataFrame:
-    cols = set(enriched.columns)
-    derived = _derived(enriched)
-    out = []
-    seen = set()
-    for bi_name, source in BI_COLUMNS:
-        if bi_name in seen:
-            continue
-        if source in derived:
-            out.append(derived[source].alias(bi_name))
-        elif source in cols:
-            out.append(F.col(source).alias(bi_name))
-        else:
+#: Login ids, and paging and epoch columns of the export; times and delays stand in columns of their own.
+EXPORT_ONLY = {
+    "batch_ordering_id",
+    "batch_page_id",
+    "event_previous_timestamp",
+    "event_server_timestamp_offset",
+    "event_timestamp",
+    "source_table",
+    "stream_id",
+    "user_id",
+    "user_first_touch_timestamp",
+}
+#: Consent flags are for the privacy team alone.
+PRIVATE_PREFIX = "privacy_info__"
+LABEL = "_label"
+
+
+def display_names(columns: list[str]) -> dict[str, str]:
+    """Display name -> enriched column, in the order of the enriched table."""
+    labels = {}
+    for c in columns:
+        if c.endswith(LABEL):
+            code = c.removesuffix(LABEL)
+            labels[code if code in columns else f"{code}_name"] = c
+    shown = {}
+    for c in columns:
+        if c in EXPORT_ONLY or c.startswith(PRIVATE_PREFIX) or c in labels.values() and c not in labels:
             continue
-        seen.add(bi_name)
-    return enriched.select(*out)
+        shown[c.replace("__", "_")] = labels.get(c, c)
+    return shown | {name: c for name, c in labels.items() if name not in columns}
 
 
-SUBJECT_VIEWS = {
-    "sessions": (
-        "user_pseudo_id", "event_date", "event_datetime", "inferred_session_id", "session_duration_seconds",
-        "session_duration_minutes", "session_duration_hours", "session_start_time", "time_of_day", "weekday",
-        "session_end_time", "event_name", "question_address", "mini_game_name", "ad_unit_id", "menu_name",
-        "country", "app_version",
-    ),
-    "players": (
-        "event_name", "user_pseudo_id", "event_date", "inferred_session_id", "country", "app_version",
-        "first_seen", "last_seen", "total_sessions", "total_events", "lifetime_days", "days_since_last_seen",
-        "is_churned", "is_retained_1d", "is_retained_7d", "is_retained_30d", "active_days", "is_active_1d",
-        "is_active_7d", "is_active_30d", "is_active_yesterday", "user_status",
-    ),
-    "character": (
-        "user_pseudo_id", "event_date", "event_name", "current_tier", "character_name",
-        "cumulative_question_index", "app_version",
-    ),
-    "questions": (
-        "user_pseudo_id", "event_date", "event_name", "answered_incorrectly", "question_address",
-        "character_name", "current_tier", "current_question_index", "cumulative_question_index", "app_version",
-    ),
-    "mini_games": (
-        "user_pseudo_id", "event_date", "event_datetime", "mini_game_name", "event_name",
-        "time_spent_on_activity_seconds", "app_version",
-    ),
-    "crystal_and_energy": (
-        "user_pseudo_id", "event_name", "event_date", "spent_in_crystal", "question_address",
-        "inferred_session_id", "where_currency_was_earned", "how_currency_was_earned", "currency_earned",
-        "currency_name", "currency_spent", "cumulative_question_index", "where_currency_was_spent",
-        "current_tier", "current_question_index", "app_version",
-    ),
+def bi_projection(enriched: DataFrame) -> DataFrame:
+    """Every enriched column an analyst can use, with labels in place of codes."""
+    return enriched.select(*[F.col(c).alias(name) for name, c in display_names(enriched.columns).items()])
+
+
+EVENT = ("user_pseudo_id", "inferred_session_id", "event_datetime", "event_name", "app_info_version")
+QUESTION = ("character_name", "current_tier", "question_index", "cumulative_question_index", "question_address")
+MONEY = ("currency_name", "earned_amount", "where_its_earned", "how_its_earned", "spent_amount", "where_its_spent", "spent_to")
+
+#: For each subject: which rows it is about, and what to show besides the event itself.
+SUBJECTS = {
+    "sessions": ("inferred_session_id is not null", ("session_start_time", "session_end_time", "session_duration_seconds", "geo_country")),
+    "players": ("user_pseudo_id is not null", ("geo_country",)),
+    "character": ("character_name is not null", QUESTION[:2]),
+    "questions": ("question_index is not null", (*QUESTION, "answered_wrong")),
+    "mini_games": ("mini_game_name is not null", ("mini_game_name", "mini_game_ri", "time_spent")),
+    "crystal_and_energy": ("currency_name = 'Energy' or where_its_spent = 'Crystal'", (*MONEY, *QUESTION)),
     "shop_and_gold": (
-        "user_pseudo_id", "event_name", "event_date", "inferred_session_id", "currency_name",
-        "currency_earned", "currency_spent", "where_currency_was_spent", "how_currency_was_earned",
-        "where_currency_was_earned", "permanent_item", "consumable_item", "board_item", "doll_name",
-        "question_address", "character_name", "current_tier", "current_question_index", "spent_on", "app_version",
-    ),
-    "ads": (
-        "user_pseudo_id", "event_name", "event_date", "event_datetime", "inferred_session_id", "ad_unit_id",
-        "ad_network", "conversion_event", "question_address", "cumulative_question_index", "app_version",
-    ),
-    "technical": (
-        "user_pseudo_id", "event_name", "event_date", "event_datetime", "inferred_session_id",
-        "server_delay_seconds", "platform", "device_type", "operating_system", "os_version",
-        "device_language", "app_version", "fatal_error",
+        "currency_name = 'Gold'",
+        (*MONEY, "doll_name", "shop_permanent_item", "shop_consumable_item", "board_item", *QUESTION),
     ),
+    "ads": ("ad_unit_id is not null", ("ad_network", "ad_unit_id", "ad_shown_where", *QUESTION)),
+    "technical": ("true", ("platform", "device_category", "device_operating_system", "device_operating_system_version", "fatal")),
 }
 
 
-def _view_filter(name: str, df: DataFrame) -> Column | None:
-    c = set(df.columns)
-
-    def has(col):
-        return F.col(col).isNotNull() if col in c else F.lit(False)
-
-    if name == "sessions":
-        return has("inferred_session_id")
-    if name == "players":
-        return has("user_pseudo_id")
-    if name == "character":
-        return has("character_name")
-    if name == "questions":
-        return has("current_question_index")
-    if name == "mini_games":
-        return has("mini_game_name")
-    if name == "crystal_and_energy":
-        energy = (F.col("currency_name") == F.lit("Energy")) if "currency_name" in c else F.lit(False)
-        return F.coalesce(energy, F.lit(False)) | has("spent_in_crystal")
-    if name == "shop_and_gold":
-        return F.coalesce(F.col("currency_name") == F.lit("Gold"), F.lit(False)) if "currency_name" in c else F.lit(False)
-    if name == "ads":
-        return has("ad_unit_id")
-    return None
-
-
 def subject_views(bi: DataFrame, lifecycle: DataFrame) -> dict[str, DataFrame]:
-    """The nine views; the players view adds each user's lifecycle columns to their rows.
+    """The view of each subject; that of the players adds each user's lifecycle to their events.
 
     The lifecycle table has one row per user and is joined on the user key; a heavy user's
-    rows are split by adaptive skew-join handling rather than sent to one task.
+    rows are split by adaptive skew-join handling rather than sent to one task. Parameters
+    that the export never held are null.
     """
-    players = bi.where(F.col("user_pseudo_id").isNotNull()).join(lifecycle, "user_pseudo_id", "left")
-    views = {}
-    for name, columns in SUBJECT_VIEWS.items():
-        source = players if name == "players" else bi
-        present = [x for x in columns if x in source.columns]
-        cond = _view_filter(name, source)
-        view = source.where(cond) if cond is not None else source
-        views[name] = view.select(*present)
+    needed = {c for _, more in SUBJECTS.values() for c in (*EVENT, *more)}
+    bi = bi.withColumns({c: F.lit(None).cast("string") for c in sorted(needed.difference(bi.columns))})
+    views = {name: bi.where(rows).select(*EVENT, *more) for name, (rows, more) in SUBJECTS.items()}
+    added = lifecycle.drop(*[c for c in views["players"].columns if c != "user_pseudo_id"])
+    views["players"] = views["players"].join(added, "user_pseudo_id", "left")
     return views

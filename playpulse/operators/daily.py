@@ -27,8 +27,6 @@ DAILY_COLUMNS = (
     "questions_completed",
 )
 BREAKDOWNS = (("nwk", "ad_network"), ("unt", "ad_unit_id"), ("ins", "ad_instance"))
-# Pivot columns of the daily table are capped; beyond this the long form is the output.
-MAX_PIVOT_VALUES = 2_000
 
 
 def daily_aggregates() -> list[Column]:
@@ -77,19 +75,17 @@ def pivot_column_names(values: list[tuple[str, str]]) -> list[tuple[str, str, st
     return out
 
 
-def daily_mart(ev: DataFrame, config: GameConfig = DEFAULT, max_values: int = MAX_PIVOT_VALUES) -> DataFrame:
+def daily_mart(ev: DataFrame, config: GameConfig = DEFAULT) -> DataFrame:
     """daily_activity plus one zero-filled column per ad network, unit and instance value.
 
     The breakdown is aggregated first (one row per date and value), so listing its values
-    reads a table of at most dates x values rows; the list is capped before pivoting.
+    reads a table of at most dates x values rows. They are the names of the table's columns.
     """
     breakdown = daily_ad_breakdown(ev)
     values = [
         (r.breakdown, r.value)
-        for r in breakdown.select("breakdown", "value").distinct().orderBy("breakdown", "value").limit(max_values + 1).collect()
+        for r in breakdown.select("breakdown", "value").distinct().orderBy("breakdown", "value").collect()
     ]
-    if len(values) > max_values:
-        raise ValueError(f"more than {max_values} ad breakdown values; use daily_ad_breakdown (long form)")
     names = pivot_column_names(values)
     wide = breakdown.groupBy("event_date").agg(
         *[

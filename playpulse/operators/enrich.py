@@ -45,7 +45,7 @@ def event_time_columns(raw: DataFrame, registry: ParamRegistry) -> DataFrame:
         first_open["double_value"].try_cast("bigint"),
         first_open["string_value"].try_cast("bigint"),
     )
-    engagement = param("engagement_time_msec", registry.type_of("engagement_time_msec"))
+    engagement = param("engagement_time_msec", "double")
     ts = F.col("event_timestamp")
     return ev.select(
         *_keys(),

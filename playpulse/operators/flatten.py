@@ -205,9 +205,6 @@ LISTED_SCALARS = (
 )
 BAG_PREFIX = {"event": "event_params__", "user": "user_properties__", "item": "item_params__"}
 BAG_OF = {scope: bag for scope, bag in BAG_SCOPES}
-# The key list shapes the output schema, so it is collected; beyond this many keys the
-# bags are malformed for a wide table and discover_params is the way to look at them.
-MAX_DISCOVERED_KEYS = 5_000
 
 
 def _inferred_type(r) -> str:
@@ -231,11 +228,8 @@ def flatten_events(raw: DataFrame, registry_table: DataFrame, registry: ParamReg
         discover_params(raw, registry_table)
         .where(F.col("param_key").isNotNull())
         .orderBy("scope", "param_key")
-        .limit(MAX_DISCOVERED_KEYS + 1)
         .collect()
     )
-    if len(found) > MAX_DISCOVERED_KEYS:
-        raise ValueError(f"more than {MAX_DISCOVERED_KEYS} parameter keys; use discover_params")
     ev = daily_events(raw)
     cols = [F.col(c) for c in LISTED_SCALARS if c in ev.columns]
     cols += struct_field_columns(ev)

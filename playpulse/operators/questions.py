@@ -60,7 +60,7 @@ def question_counts(ev: DataFrame, vocab: Vocabulary, config: GameConfig = DEFAU
     ).where(F.col("q_character").isNotNull() & F.col("q_tier").isNotNull() & F.col("q_index").isNotNull())
     name = F.col("event_name")
     qc = name == F.lit("question_completed")
-    menu = vocab.label(F.col("menu_name"), "menu_name")
+    menu = vocab.known_label(F.col("menu_name"), "menu_name")
     agg = keyed.groupBy("user_pseudo_id", "ga_session_id", "q_character", "q_tier", "q_index").agg(
         F.count_if(name == F.lit("question_started")).alias("question_started"),
         *item_counts(vocab, config, ITEM_NAMES),

@@ -43,21 +43,14 @@ def item_matrix(question_ratios: DataFrame) -> DataFrame:
     return agg.select("item", *MATRIX_KEYS, "mean_ratio")
 
 
-# A heatmap has one column per (tier, question) of the game; beyond this the long form is the output.
-MAX_HEATMAP_COLUMNS = 1_000
-
-
-def heatmap_columns(long: DataFrame, max_columns: int = MAX_HEATMAP_COLUMNS) -> list[tuple[int, int]]:
-    """The (tier, question) pairs present, read from the aggregated long form (capped)."""
+def heatmap_columns(long: DataFrame) -> list[tuple[int, int]]:
+    """The (tier, question) pairs present, read from the aggregated long form ."""
     rows = (
         long.select("current_tier", "current_question_index")
         .distinct()
         .orderBy("current_tier", "current_question_index")
-        .limit(max_columns + 1)
         .collect()
     )
-    if len(rows) > max_columns:
-        raise ValueError(f"more than {max_columns} heatmap columns; use the long form")
     return [(r.current_tier, r.current_question_index) for r in rows]
 
 

@@ -48,7 +48,7 @@ def consumable_item(config: GameConfig = DEFAULT) -> Column:
 
 
 def energy_item_label(vocab: Vocabulary) -> Column:
-    return vocab.label(F.col("spent_to"), "spent_to")
+    return vocab.known_label(F.col("spent_to"), "spent_to")
 
 
 def outside_board(config: GameConfig = DEFAULT) -> Column:
@@ -213,7 +213,7 @@ SESSIONS_MART_COLUMNS = (
 def sessions_mart(ev: DataFrame, vocab: Vocabulary, config: GameConfig = DEFAULT) -> DataFrame:
     """The session table: all measures of sessions over the long-session threshold."""
     m = with_session_times(long_sessions(session_measures(ev, vocab, config), config))
-    return m.select(*SESSIONS_MART_COLUMNS)
+    return m.fillna(0, "bought_new_customer").select(*SESSIONS_MART_COLUMNS)
 
 
 def long_session_view(ev: DataFrame, vocab: Vocabulary, columns, config: GameConfig = DEFAULT) -> DataFrame:

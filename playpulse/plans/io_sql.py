@@ -45,7 +45,7 @@ SELECT sid AS ga_session_id, user_pseudo_id, {rnd('dur / 1e6', 2)} AS session_du
   CASE WHEN gold_spent > gold_starting + gold_gained AND gold_spent >= 2000 THEN 1 ELSE 0 END AS is_depted_for_doll,
   potions AS Potions_Bought, incenses AS Incenses_Bought, amulets AS Amulets_Bought,
   alicin AS AliCin_Used, cauldron AS Cauldron_Used, coffee AS Coffee_Used,
-  last_event_name, last_event_time, CASE WHEN nqs > 0 THEN nchar // 3 END AS bought_new_customer
+  last_event_name, last_event_time, CASE WHEN nqs > 0 THEN nchar // 3 ELSE 0 END AS bought_new_customer
 FROM ls
 """
 

@@ -10,6 +10,7 @@ from playpulse.plans.sql_parts import (
     SESSION_NOISE,
     SESSIONS,
     USER_NOISE,
+    known_label,
     label,
     p_bigint,
     p_double,
@@ -29,7 +30,7 @@ sp AS (
     {label('ff_character_name', 'character_name')} AS ff_label,
     {label(f"({p_text('mini_game_ri')})", 'mini_game_ri')} AS wheel,
     {label(f"({p_text('currency_name')})", 'currency_name')} AS currency,
-    {label(f"({p_text('spent_to')})", 'spent_to')} AS spent_label,
+    {known_label(f"({p_text('spent_to')})", 'spent_to')} AS spent_label,
     {p_text('spent_to')} AS s, {p_text('where_its_spent')} AS w,
     {p_bigint('answered_wrong')} AS aw,
     {p_double('gold')} AS gold, {p_double('earned_amount')} AS earned, {p_double('spent_amount')} AS spent,
@@ -243,7 +244,7 @@ FROM a
 QUESTION_GROUPS = f"""
 WITH {SESSION_ROWS},
 qk AS (
-  SELECT *, {QINDEX} AS qidx, {label(f"({p_text('menu_name')})", 'menu_name')} AS menu FROM rc
+  SELECT *, {QINDEX} AS qidx, {known_label(f"({p_text('menu_name')})", 'menu_name')} AS menu FROM rc
 ),
 g AS (
   SELECT user_pseudo_id, sid AS ga_session_id, ff_label AS character_name, ff_current_tier AS current_tier,

@@ -58,11 +58,12 @@ def p_double(key: str, bag: str = "event_params") -> str:
     )
 
 
+def known_label(expr: str, map_name: str) -> str:
+    return f"(SELECT any_value(lm.label) FROM label_maps lm WHERE lm.map_name = '{map_name}' AND lm.code = {expr})"
+
+
 def label(expr: str, map_name: str) -> str:
-    return (
-        f"coalesce((SELECT any_value(lm.label) FROM label_maps lm "
-        f"WHERE lm.map_name = '{map_name}' AND lm.code = {expr}), {expr})"
-    )
+    return f"coalesce({known_label(expr, map_name)}, {expr})"
 
 
 def rnd(x: str, d: int) -> str:

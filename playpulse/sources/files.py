@@ -8,9 +8,6 @@ from pyspark.sql.types import ArrayType, DataType, StructType
 
 from playpulse.schema import ARRAY_COLUMNS, RAW_EVENT, STRUCT_COLUMNS
 
-# Header lists are configuration (one row per exported column).
-MAX_HEADER_COLUMNS = 10_000
-
 
 def _null_struct(dtype: StructType) -> Column:
     return F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in dtype.fields])
@@ -19,7 +16,7 @@ def _null_struct(dtype: StructType) -> Column:
 def decode_json_column(text: Column, dtype: DataType) -> Column:
     """Parse JSON text into ``dtype``. NULL text gives NULL. Empty, ``null`` or malformed text
     gives NULL for arrays and a struct of NULL fields for structs."""
-    parsed = F.from_json(text, dtype, {"mode": "PERMISSIVE"})
+    parsed = F.from_json(text, dtype, {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
     if isinstance(dtype, StructType):
         return F.when(text.isNull(), F.lit(None).cast(dtype)).otherwise(F.coalesce(parsed, _null_struct(dtype)))
     return parsed
@@ -76,11 +73,8 @@ def header_columns(headers: DataFrame, export_name: str) -> list[str]:
         .select("position", "column_name")
         .distinct()
         .orderBy("position")
-        .limit(MAX_HEADER_COLUMNS + 1)
         .collect()
     )
-    if len(rows) > MAX_HEADER_COLUMNS:
-        raise ValueError(f"header {export_name!r} has more than {MAX_HEADER_COLUMNS} columns")
     return [r.column_name for r in rows]
 
 
@@ -101,8 +95,8 @@ def arrays_as_json(df: DataFrame) -> DataFrame:
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    arrays_as_json(df).write.mode("overwrite").option("header", True).csv(path)
+    arrays_as_json(df).write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
 
 
 def read_csv(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.option("header", True).csv(path)
+    return spark.read.option("header", True).option("escape", '"').option("multiLine", True).csv(path)

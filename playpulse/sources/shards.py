@@ -1,7 +1,6 @@
 """Landing daily shards into a table partitioned by shard date.
 
-Landing is idempotent per shard: each write replaces exactly the ``shard_date``
-partitions it carries (dynamic partition overwrite), so landing shards in any order or
+Landing is idempotent per shard: each write replaces exactly the shards it carries (dynamic partition overwrite), so landing shards in any order or
 batches, or twice, gives the same table, and a job stopped midway can simply be rerun.
 The incremental ingest records landed shards in a ledger *after* their rows are
 committed; a crash between the two steps re-lands those shards, which replaces them.
@@ -20,9 +19,6 @@ from playpulse.sources.tables import is_daily_shard, path_exists, shard_date
 
 LANDED = StructType(RAW_EVENT.fields + [StructField("shard_date", DateType())])
 LEDGER = StructType([StructField("source_table", StringType()), StructField("landed_at", TimestampType())])
-# The ledger holds one row per landed shard (one per day of export); the shards a run
-# lands are listed on the driver, so a run is capped at this many new shards.
-MAX_SHARDS_PER_RUN = 100_000
 
 
 def landable_rows(raw: DataFrame, start_date: dt.date | str | None = None) -> DataFrame:
@@ -36,19 +32,19 @@ def landable_rows(raw: DataFrame, start_date: dt.date | str | None = None) -> Da
 
 
 def write_shards(rows: DataFrame, path: str) -> None:
-    """Write rows into ``path`` partitioned by ``shard_date``, replacing only the partitions written."""
+    """Write rows into ``path`` partitioned by date and shard, replacing only the shards written."""
     (
         rows.select(*[f.name for f in LANDED.fields])
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("shard_date")
+        .partitionBy("shard_date", "source_table")
         .parquet(path)
     )
 
 
 def read_landed(spark: SparkSession, path: str) -> DataFrame:
     """The landed table; ``shard_date`` reads back as a date."""
-    return spark.read.schema(LANDED).parquet(path)
+    return spark.read.schema(LANDED).parquet(path).select(*LANDED.names)
 
 
 def land_daily_shards(raw: DataFrame, path: str, start_date: dt.date | str | None = None) -> DataFrame:
@@ -82,22 +78,13 @@ def incremental_shard_ingest(
             initial_ledger = spark.createDataFrame([], LEDGER)
         seed_ledger(initial_ledger, ledger_path)
     done = read_ledger(spark, ledger_path).select("source_table").where(F.col("source_table").isNotNull()).distinct()
-    pending = (
-        raw.where(is_daily_shard())
-        .select("source_table")
-        .distinct()
-        .join(done, "source_table", "left_anti")
-        .limit(MAX_SHARDS_PER_RUN + 1)
-        .collect()
-    )
-    names = sorted(r.source_table for r in pending)
-    if len(names) > MAX_SHARDS_PER_RUN:
-        raise ValueError(f"more than {MAX_SHARDS_PER_RUN} shards pending; land them in several runs")
-    if not names:
-        return read_landed(spark, landed_path).limit(0) if path_exists(spark, landed_path) else spark.createDataFrame([], LANDED)
-    rows = raw.where(F.col("source_table").isin(names)).withColumn("shard_date", shard_date())
-    write_shards(rows, landed_path)
-    stamp = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-    entries = spark.createDataFrame([(n, stamp) for n in names], LEDGER)
-    entries.write.mode("append").parquet(ledger_path)
-    return read_landed(spark, landed_path).where(F.col("source_table").isin(names))
+    pending = raw.where(is_daily_shard()).join(done, "source_table", "left_anti").withColumn("shard_date", shard_date())
+    if pending.isEmpty():
+        return spark.createDataFrame([], LANDED)
+    write_shards(pending, landed_path)
+    # Names that the ledger lacks are this run's, and those of a run that ended before its entries.
+    stamp = F.lit(dt.datetime.now(dt.timezone.utc))
+    new = read_landed(spark, landed_path).select("source_table").distinct().join(done, "source_table", "left_anti")
+    new.select("source_table", stamp.alias("landed_at")).write.mode("append").parquet(ledger_path)
+    own = read_ledger(spark, ledger_path).where(F.col("landed_at") == stamp).select("source_table")
+    return read_landed(spark, landed_path).join(own, "source_table", "left_semi").select(*LANDED.names)

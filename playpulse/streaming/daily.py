@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from playpulse.config import DEFAULT, GameConfig
 from playpulse.functions.params import ParamRegistry
@@ -74,8 +75,9 @@ class DailyActivityUpdater:
         spark = batch.sparkSession
         contrib = contributions(batch, self.registry)
         contrib.write.mode("overwrite").partitionBy("event_date").parquet(f"{self.state_path}/batch_id={batch_id}")
-        all_contrib = spark.read.parquet(self.state_path)
-        touched = spark.read.parquet(f"{self.state_path}/batch_id={batch_id}").select("event_date").distinct()
+        schema = StructType([*contrib.schema.fields, StructField("batch_id", LongType())])
+        all_contrib = spark.read.schema(schema).parquet(self.state_path)
+        touched = all_contrib.where(F.col("batch_id") == batch_id).select("event_date").distinct()
         affected = all_contrib.join(touched, "event_date", "left_semi").drop("batch_id")
         (
             daily_from_contributions(affected, self.config)
@@ -87,10 +89,10 @@ class DailyActivityUpdater:
 
 
 def read_daily_table(spark: SparkSession, table_path: str) -> DataFrame:
+    schema = "event_date date, weekday string, " + ", ".join(f"{c} bigint" for c in DAILY_COLUMNS[2:])
     if not path_exists(spark, table_path):
-        return spark.createDataFrame([], "event_date date, weekday string, " + ", ".join(f"{c} bigint" for c in DAILY_COLUMNS[2:]))
-    df = spark.read.parquet(table_path)
-    return df.select(*DAILY_COLUMNS)
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(table_path).select(*DAILY_COLUMNS)
 
 
 def streaming_daily_activity(

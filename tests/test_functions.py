@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from playpulse.functions.codes import mini_game_fields, question_index, spend_fields
-from playpulse.functions.params import param
+from playpulse.functions.params import last_entry, param, slot_value, typed_columns_from_bag
 from playpulse.functions.rounding import rnd, safe_ratio
 from playpulse.functions.time import daypart, weekday_name, weekend_label
 from playpulse.functions.vocab import Vocabulary
@@ -114,13 +114,27 @@ def test_spend_rules_first_match_wins(spark):
     assert (got[8].spend_category, got[8].board_item) == ("Board Item", "tile_7") and got[9].spend_category is None
 
 
-def test_large_vocabulary_is_joined_not_inlined(spark):
+def test_vocabulary_of_any_size_and_unlisted_codes(spark):
     labels = spark.createDataFrame(
-        [("event_name", f"code_{i}", f"Label {i}") for i in range(50)] + [("menu_name", "scroll_menu", "Scroll Menu")],
+        [("event_name", f"code_{i}", f"Label {i}") for i in range(6000)] + [("menu_name", "scroll_menu", "Scroll Menu")],
         "map_name string, code string, label string",
     )
-    vocab = Vocabulary(labels, max_inline=10)
-    assert not vocab.is_inline("event_name") and vocab.is_inline("menu_name")
-    df = spark.createDataFrame([("code_3", "scroll_menu"), ("other", None)], "event_name string, menu_name string")
-    got = vocab.recode(df, {"event_name": "event_name", "menu_name": "menu_name"}).orderBy("event_name").collect()
-    assert [tuple(r) for r in got] == [("Label 3", "Scroll Menu"), ("other", None)]
+    vocab = Vocabulary(labels)
+    df = spark.createDataFrame([("code_5999", "scroll_menu"), ("other", None), ("z", "Scroll Menu")], "event_name string, menu_name string")
+    got = vocab.recode(df, {"event_name": "event_name", "menu_name": "menu_name"}).collect()
+    assert [tuple(r) for r in got] == [("Label 5999", "Scroll Menu"), ("other", None), ("z", "Scroll Menu")]
+    known = df.select(vocab.known_label(F.col("menu_name"), "menu_name").alias("label")).collect()
+    assert [r.label for r in known] == ["Scroll Menu", None, None]
+
+
+def test_both_bag_lookups_agree_on_null_and_repeated_keys(spark):
+    value = "struct<string_value:string,int_value:bigint,float_value:double,double_value:double>"
+
+    def text(s):
+        return (s, None, None, None)
+
+    rows = [([("a", text("x")), (None, text("lost")), ("b", text("1")), ("b", text("5d")), ("c", text(" 7.0 ")), ("d", (None, None, None, 9.3e18))],)]
+    df = spark.createDataFrame(rows, f"bag array<struct<key:string,value:{value}>>")
+    wanted = [("a", "string", "a"), ("b", "bigint", "b"), ("c", "bigint", "c"), ("d", "bigint", "d")]
+    one = df.select(*[slot_value(last_entry("bag", k), t).alias(n) for k, t, n in wanted]).first()
+    assert tuple(one) == tuple(typed_columns_from_bag(df, "bag", wanted).select("a", "b", "c", "d").first()) == ("x", None, 7, None)

@@ -5,8 +5,11 @@ import shutil
 
 from pyspark.sql import functions as F
 
+from playpulse.functions.params import ParamRegistry
+from playpulse.plans import io_queries
 from playpulse.sources import shards
-from playpulse.sources.tables import read_raw_events
+from playpulse.sources.tables import daily_events, read_raw_events
+from playpulse.streaming import daily as live
 from playpulse.streaming import ingest
 from reference import data_dir
 
@@ -71,6 +74,24 @@ def test_incremental_ingest_in_two_halves_equals_one_run(spark, scratch):
     assert table_rows(one) == table_rows(two)
 
 
+def test_shards_with_impossible_dates_keep_their_rows(spark, scratch):
+    some = raw(spark).limit(20)
+    first, second = (some.withColumn("source_table", F.lit(f"events_2026139{n}")) for n in (1, 2))
+    shards.incremental_shard_ingest(first, f"{scratch}/ev", f"{scratch}/ledger")
+    shards.incremental_shard_ingest(first.unionByName(second), f"{scratch}/ev", f"{scratch}/ledger")
+    counts = {r.source_table: r["count"] for r in shards.read_landed(spark, f"{scratch}/ev").groupBy("source_table").count().collect()}
+    assert counts == {"events_20261391": 20, "events_20261392": 20}
+
+
+def test_streams_read_folder_tables_and_intraday_only_batches(spark, scratch):
+    events = raw(spark)
+    events.repartition(3).write.parquet(f"{scratch}/in/raw_events.parquet")
+    assert io_queries.streaming_shard_ingest(spark, f"{scratch}/in").count() == daily_events(events).count()
+    registry = ParamRegistry.from_table(spark.read.parquet(os.path.join(data_dir("sf0.001"), "param_registry.parquet")))
+    events.withColumn("source_table", F.lit("events_intraday_20260310")).limit(9).write.parquet(f"{scratch}/intraday")
+    assert live.streaming_daily_activity(spark, f"{scratch}/intraday", registry, f"{scratch}/daily").count() == 0
+
+
 def test_streaming_restart_adds_nothing_and_late_files_are_picked_up(spark, scratch):
     events = raw(spark)
     src = f"{scratch}/src"

@@ -52,10 +52,10 @@ def test_report_datasets_write_the_reports(spark, scratch):
 def test_bi_projection_renames_and_labels(spark):
     base = data_dir("sf0.001")
     bi = jobs.bi_projection(spark, base)
-    for name in ("event_name", "session_id", "inferred_session_id", "app_version", "current_question_index", "spent_on"):
+    for name in ("event_name", "ga_session_id", "inferred_session_id", "app_info_version", "question_index", "spent_to"):
         assert name in bi.columns
-    for raw in ("event_timestamp", "user_id", "batch_page_id", "traffic_source__name", "event_server_timestamp_offset"):
+    for raw in ("event_timestamp", "user_id", "batch_page_id", "privacy_info_ads_storage", "event_label", "event_server_timestamp_offset"):
         assert raw not in bi.columns
     names = {r[0] for r in bi.select("event_name").distinct().collect()}
     assert "Session Started" in names and "session_start" not in names
-    assert bi.where(F.col("session_id").isNotNull() & (F.col("inferred_session_id") != F.col("session_id"))).count() == 0
+    assert bi.where(F.col("ga_session_id").isNotNull() & (F.col("inferred_session_id") != F.col("ga_session_id"))).count() == 0
