@@ -84,7 +84,7 @@ def formatted_conversations(conversations: DataFrame) -> DataFrame:
 def token_ids(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write every document as token ids and read the files back."""
     path = work_dir(spark, "token-files")
-    write_token_files(spark, read_table(spark, base_dir, "documents"), path, tokenizer_path())
+    write_token_files(spark, read_table(spark, base_dir, "documents"), path, tokenizer_path(), cached_words=400_000)
     return read_token_files(spark, path)
 
 
