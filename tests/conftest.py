@@ -9,6 +9,8 @@ os.environ["TZ"] = "UTC"
 time.tzset()
 sys.path.insert(0, os.path.dirname(__file__))
 sys.path.insert(0, os.path.dirname(os.path.dirname(__file__)))
+# Spark's Python workers import the library too.
+os.environ["PYTHONPATH"] = os.pathsep.join([os.path.dirname(os.path.dirname(os.path.abspath(__file__))), os.environ.get("PYTHONPATH", "")])
 
 
 @pytest.fixture(scope="session")
