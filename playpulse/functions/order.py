@@ -18,8 +18,8 @@ def order_struct(prefix: str = "") -> Column:
     return F.struct(*[F.col(prefix + c).alias(c) for c in ORDER_COLUMNS])
 
 
-def order_by() -> list[Column]:
-    return [F.col(c).asc_nulls_first() for c in ORDER_COLUMNS]
+def order_by(columns=ORDER_COLUMNS) -> list[Column]:
+    return [F.col(c).asc_nulls_first() for c in columns]
 
 
 def in_session() -> Column:

@@ -60,20 +60,27 @@ def typed_columns_from_bag(df: DataFrame, bag: str, key_types: list[tuple[str, s
     )
 
 
-def _whole_double_to_long(x: Column) -> Column:
+def whole_number(x: Column) -> Column:
     """A double with no fraction as bigint; NULL for fractions, NaN, infinities and overflow."""
     fits = (~F.isnan(x)) & (x >= F.lit(-(2.0**63))) & (x < F.lit(2.0**63)) & (x == F.floor(x))
     return F.when(fits, x.cast("bigint"))
 
 
 def _text_to_long(s: Column) -> Column:
-    return F.coalesce(_number(s).try_cast("bigint"), _whole_double_to_long(_number(s).try_cast("double")))
+    return F.coalesce(_number(s).try_cast("bigint"), whole_number(_number(s).try_cast("double")))
 
 
 def _number(s: Column) -> Column:
     return F.when(s.rlike(NUMBER), s)
 
 
+def _plain_text(x: Column) -> Column:
+    """A double as text without an exponent, as far as 38 digits hold it."""
+    text = x.cast("string")
+    digits = F.regexp_replace(x.try_cast("decimal(38,18)").cast("string"), r"(\.[0-9]+?)0+$", "$1")
+    return F.when(text.contains("E"), F.coalesce(digits, text)).otherwise(text)
+
+
 def _no_nan(x: Column) -> Column:
     return F.when(~F.isnan(x), x)
 
@@ -86,8 +93,8 @@ def slot_value(entry: Column, value_type: str = "string") -> Column:
         return (
             F.when(s.isNotNull(), _text_to_long(s))
             .when(i.isNotNull(), i)
-            .when(f.isNotNull(), _whole_double_to_long(f))
-            .otherwise(_whole_double_to_long(d))
+            .when(f.isNotNull(), whole_number(f))
+            .otherwise(whole_number(d))
         )
     if value_type == "double":
         return (
@@ -97,7 +104,7 @@ def slot_value(entry: Column, value_type: str = "string") -> Column:
             .otherwise(_no_nan(d))
         )
     if value_type == "string":
-        return F.coalesce(s, i.cast("string"), f.cast("string"), d.cast("string"))
+        return F.coalesce(s, i.cast("string"), _plain_text(f), _plain_text(d))
     raise ValueError(f"unknown parameter type {value_type!r}; expected one of {VALUE_TYPES}")
 
 

@@ -16,6 +16,7 @@ from playpulse.functions.order import ORDER_COLUMNS, order_by
 from playpulse.functions.params import ParamRegistry, param, typed_columns_from_bag
 from playpulse.functions.time import utc_date
 from playpulse.functions.vocab import Vocabulary
+from playpulse.operators.flatten import PARAM_ORDER
 from playpulse.sources.tables import daily_events
 
 # Rows without a session key are spread over this many window partitions per user.
@@ -30,7 +31,8 @@ def event_frame(raw: DataFrame, registry: ParamRegistry, vocab: Vocabulary | Non
     each parameter is its own lookup, which Catalyst drops when a query does not use it.
     """
     ev = daily_events(raw)
-    keys = [k for k in registry.keys("event") if k not in ev.columns]
+    # Known parameters are there even if the registry lacks them, as text.
+    keys = [k for k in dict.fromkeys([*registry.keys("event"), *PARAM_ORDER]) if k not in ev.columns]
     extra = [utc_date("event_timestamp").alias("utc_date")]
     if vocab is not None:
         extra.append(vocab.label(F.col("event_name"), "event_name").alias("event_label"))

@@ -19,8 +19,8 @@ from playpulse.functions.codes import (
     question_index,
     spend_fields,
 )
-from playpulse.functions.order import ORDER_COLUMNS, order_by
-from playpulse.functions.params import ParamRegistry, last_entry, param
+from playpulse.functions.order import ORDER_COLUMNS, SESSION_KEYS, order_by
+from playpulse.functions.params import ParamRegistry, param
 from playpulse.functions.rounding import rnd
 from playpulse.functions.time import daypart, time_of_day, utc_date, utc_timestamp, weekday_name, weekend_label
 from playpulse.functions.vocab import Vocabulary
@@ -39,12 +39,7 @@ def _keys() -> list[Column]:
 def event_time_columns(raw: DataFrame, registry: ParamRegistry) -> DataFrame:
     """UTC timestamps, date, time of day and unit conversions of each event's epoch fields."""
     ev = daily_events(raw)
-    first_open = last_entry("user_properties", "first_open_time")["value"]
-    first_open_ms = F.coalesce(
-        first_open["int_value"],
-        first_open["double_value"].try_cast("bigint"),
-        first_open["string_value"].try_cast("bigint"),
-    )
+    first_open_ms = param("first_open_time", "double", "user_properties")
     engagement = param("engagement_time_msec", "double")
     ts = F.col("event_timestamp")
     return ev.select(
@@ -55,7 +50,7 @@ def event_time_columns(raw: DataFrame, registry: ParamRegistry) -> DataFrame:
         utc_timestamp("event_previous_timestamp").alias("previous_datetime"),
         utc_timestamp("user_first_touch_timestamp").alias("first_touch_datetime"),
         ((ts - F.col("event_previous_timestamp")) / F.lit(1e6)).alias("time_delta_seconds"),
-        F.timestamp_millis(first_open_ms).alias("first_open_datetime"),
+        F.timestamp_micros((first_open_ms * F.lit(1000.0)).try_cast("bigint")).alias("first_open_datetime"),
         (F.col("device.time_zone_offset_seconds") / F.lit(3600.0)).alias("time_zone_hours"),
         (engagement / F.lit(1000.0)).alias("engagement_seconds"),
         (F.col("event_server_timestamp_offset") / F.lit(1e6)).alias("server_delay_seconds"),
@@ -271,34 +266,47 @@ def text_column(ev: DataFrame, key: str) -> Column:
     return param(key)
 
 
-def technical_events(ev: DataFrame, keep_order: bool = False, config: GameConfig = DEFAULT) -> DataFrame:
+#: Orders a session's rows; the build, device and ad columns tell apart rows of the same event place.
+TECHNICAL_ORDER = (
+    *ORDER_COLUMNS,
+    "app_info__version",
+    "device__mobile_marketing_name",
+    "device__operating_system_version",
+    "menu_name",
+    "ad_network",
+    "ad_instance",
+    "ad_id",
+    "ad_error_code",
+    "event_server_timestamp_offset",
+)
+
+
+def technical_events(ev: DataFrame, vocab: Vocabulary, keep_order: bool = False, config: GameConfig = DEFAULT) -> DataFrame:
     """App exceptions and ad load failures, with the event just before each in its session.
 
-    ``ev`` is the typed event frame. The previous-row lookup runs over all rows and the
-    event filter comes after it, so the neighbour can be of any kind.
+    ``ev`` is the typed event frame. The event just before can be of any kind, so it is looked
+    up among all rows of the sessions that hold a technical event; other sessions are left out
+    before the rows are ordered. ``keep_order`` adds the event order as ``__<column>``.
     """
     base = ev.select(
-        *_keys(),
-        "event_previous_timestamp",
+        *ORDER_COLUMNS,
+        "user_pseudo_id",
         "event_server_timestamp_offset",
         "event_label",
         F.col("app_info.version").alias("app_info__version"),
         F.col("device.mobile_marketing_name").alias("device__mobile_marketing_name"),
         F.col("device.operating_system_version").alias("device__operating_system_version"),
         "ga_session_id",
-        *[text_column(ev, k).alias("__" + k) for k in ("menu_name", "ad_network", "ad_instance", "ad_id", "ad_error_code")],
-    )
-    s = _salted(base)
-    prev = ordered_scan(
-        s, SESSION_PARTITION, prev={"__prev_name": F.col("event_label"), "__prev_menu": F.col("__menu_name")}
-    )
-    with_prev = prev.select(
-        "*",
-        F.when(in_session(), F.col("__prev_name")).alias("prev_event_name"),
-        F.when(in_session(), F.col("__prev_menu")).alias("prev_event_menu"),
+        *[text_column(ev, k).alias(k) for k in ("menu_name", "ad_network", "ad_instance", "ad_id", "ad_error_code")],
     )
-    tech = with_prev.where(F.col("event_name").isin(*config.technical_events))
-    cols = [
+    technical = F.col("event_name").isin(*config.technical_events)
+    inside = base.where(in_session())
+    concerned = inside.where(technical).select(*SESSION_KEYS).distinct()
+    before = {"prev_event_name": F.col("event_label"), "prev_event_menu": vocab.label(F.col("menu_name"), "menu_name")}
+    ordered = ordered_scan(inside.join(concerned, list(SESSION_KEYS), "left_semi"), SESSION_KEYS, prev=before, order=TECHNICAL_ORDER)
+    alone = base.where(technical & ~in_session())
+    found = ordered.where(technical).unionByName(alone, allowMissingColumns=True)
+    return found.select(
         utc_timestamp("event_timestamp").alias("event_datetime"),
         F.col("event_label").alias("event_name"),
         "user_pseudo_id",
@@ -308,16 +316,18 @@ def technical_events(ev: DataFrame, keep_order: bool = False, config: GameConfig
         "device__operating_system_version",
         "prev_event_name",
         "prev_event_menu",
-        *[F.col("__" + k).alias(k) for k in ("ad_network", "ad_instance", "ad_id", "ad_error_code")],
+        "ad_network",
+        "ad_instance",
+        "ad_id",
+        "ad_error_code",
         (F.col("event_server_timestamp_offset") / F.lit(1e6)).alias("event_server_delay_seconds"),
-    ]
-    if keep_order:
-        cols += [F.col(c).alias("__" + c) for c in ORDER_COLUMNS]
-    return tech.select(*cols)
+        *[F.col(c).alias("__" + c) for c in ORDER_COLUMNS if keep_order],
+    )
 
 
-def ad_events(ev: DataFrame, config: GameConfig = DEFAULT) -> DataFrame:
-    """Ad loads, displays, rewards, closes, clicks and load failures with their attributes."""
+def ad_events(ev: DataFrame, config: GameConfig = DEFAULT, context=()) -> DataFrame:
+    """Ad loads, displays, rewards, closes, clicks and load failures with their attributes,
+    followed by the ``context`` columns."""
     ads = ev.where(F.col("event_name").isin(*config.ad_events))
     missing = F.lit(config.missing_ad_attribute)
     return ads.select(
@@ -333,13 +343,28 @@ def ad_events(ev: DataFrame, config: GameConfig = DEFAULT) -> DataFrame:
         F.col("geo.country").alias("geo__country"),
         F.col("device.operating_system").alias("device__operating_system"),
         (F.col("event_server_timestamp_offset") / F.lit(1e6)).alias("event_server_delay_seconds"),
+        *context,
     )
 
 
+def ads_mart(ev: DataFrame, vocab: Vocabulary, config: GameConfig = DEFAULT) -> DataFrame:
+    """The ad events with the question each happened at, its weekday (UTC) and daypart (local)."""
+    index, _, address = question_columns(vocab, config)
+    weekday, _, _, _, part = local_time_columns(config)
+    character = vocab.label(F.col("character_name"), "character_name").alias("character_name")
+    context = (character, F.col("current_tier"), index.alias("current_question_index"), address, weekday, part)
+    return ad_events(with_filled_progress(ev), config, context)
+
+
 def enrich_events(raw: DataFrame, registry: ParamRegistry, vocab: Vocabulary, config: GameConfig = DEFAULT) -> DataFrame:
-    """The wide enriched table every mart can read: one row per daily-shard event with typed
-    parameters, struct fields, time columns, session measures per row, filled progress,
-    question position, decoded mini-game and spend fields and display labels.
+    """The wide enriched table: :func:`enriched_rows` with an inferred session for every known user's event."""
+    return with_inferred_sessions(enriched_rows(raw, registry, vocab, config), config.inferred_session_gap_minutes)
+
+
+def enriched_rows(raw: DataFrame, registry: ParamRegistry, vocab: Vocabulary, config: GameConfig = DEFAULT) -> DataFrame:
+    """One row per daily-shard event with typed parameters, struct fields, time columns, session
+    measures per row, filled progress, question position, decoded mini-game and spend fields
+    and display labels.
 
     Codes are decoded before labels are applied (the rules match raw codes); labelled
     columns carry the ``_label`` suffix so the raw codes stay available.
@@ -404,7 +429,7 @@ def enrich_events(raw: DataFrame, registry: ParamRegistry, vocab: Vocabulary, co
         *[v.alias(k) for k, v in mg.items()],
         *[v.alias(k) for k, v in sp.items()],
     )
-    labelled = decoded.select(
+    return decoded.select(
         "*",
         vocab.label(F.col("character_name"), "character_name").alias("character_label"),
         question_columns(vocab, config)[2],
@@ -413,5 +438,69 @@ def enrich_events(raw: DataFrame, registry: ParamRegistry, vocab: Vocabulary, co
         F.when(
             F.col("event_name") == F.lit("question_completed"), F.coalesce(F.col("answered_wrong"), F.lit(0))
         ).otherwise(F.col("answered_wrong")).alias("answered_wrong_filled"),
+    ).drop("session_salt")
+
+
+#: Column of the exported event table -> column of the enriched rows.
+EVENT_TABLE = {
+    "event_timestamp": "event_timestamp",
+    "event_name": "event_label",
+    "user_pseudo_id": "user_pseudo_id",
+    "event_params__ga_session_id": "ga_session_id",
+    "event_datetime": "event_datetime",
+    "event_date": "utc_date",
+    "event_time": "event_time",
+    "ts_weekday": "ts_weekday",
+    "ts_daytime_named": "ts_daytime_named",
+    "ts_is_weekend": "ts_weekend",
+    "app_info__version": "app_info__version",
+    "geo__country": "geo__country",
+    "device__operating_system": "device__operating_system",
+    "session_duration_seconds": "session_duration_seconds",
+    "session_duration_minutes": "session_duration_minutes",
+    "session_start_time": "session_start_time",
+    "session_end_time": "session_end_time",
+    "event_params__character_name": "character_label",
+    "event_params__current_tier": "current_tier",
+    "event_params__current_question_index": "question_index",
+    "cumulative_question_index": "cumulative_question_index",
+    "event_params__answered_wrong": "answered_wrong_filled",
+    "question_address": "question_address",
+    "event_params__menu_name": "menu_name_label",
+    "event_params__spent_to": "spent_on",
+    "shop_consumable_item": "bought_item",
+    "event_params__currency_name": "currency_name_label",
+    "event_params__earned_amount": "earned_amount",
+    "event_params__spent_amount": "spent_amount",
+    "event_params__gold": "gold",
+    "event_params__mini_game_ri": "mini_game_ri_label",
+    "event_params__ad_network": "ad_network",
+    "event_params__ad_unit_id": "ad_unit_id",
+    "event_params__ad_instance": "ad_instance",
+    "event_params__ad_id": "ad_id",
+    "event_params__ad_error_code": "ad_error_code",
+    "event_server_delay_seconds": "event_server_delay_seconds",
+    "device__mobile_marketing_name": "device__mobile_marketing_name",
+    "device__operating_system_version": "device__operating_system_version",
+    "event_params__pp_accepted": "pp_accepted",
+    "event_params__video_start": "video_start",
+    "event_params__video_finished": "video_finished",
+    "event_params__entered": "entered",
+    "event_params__shown": "shown",
+    "event_params__opened": "opened",
+    "event_params__return": "return",
+    "event_params__closed": "closed",
+    "event_params__drag": "drag",
+    "event_params__tutorial_video": "tutorial_video",
+}
+
+
+def event_table(enriched: DataFrame) -> DataFrame:
+    """The enriched rows as the table that other tools read; a spend shows its category."""
+    spend = F.col("event_name") == F.lit("spend_virtual_currency")
+    shown = enriched.select(
+        "*",
+        F.coalesce(F.when(spend, F.col("spend_category")), F.col("spent_to_label")).alias("spent_on"),
+        F.when(spend, F.col("shop_consumable_item_label")).alias("bought_item"),
     )
-    return with_inferred_sessions(labelled.drop("session_salt", "__offset"), config.inferred_session_gap_minutes)
+    return shown.select(*[F.col(c).alias(name) for name, c in EVENT_TABLE.items()])

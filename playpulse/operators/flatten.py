@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from playpulse.functions.params import ParamRegistry, typed_columns_from_bag
+from playpulse.functions.params import ParamRegistry, typed_columns_from_bag, whole_number
 from playpulse.schema import EVENT_KEY_COLUMNS, STRUCT_COLUMNS
 from playpulse.sources.tables import daily_events
 
@@ -184,6 +184,33 @@ def discover_params(raw: DataFrame, registry_table: DataFrame) -> DataFrame:
     )
 
 
+def _number_kind(value: Column) -> Column:
+    """2 for a bag value that is a whole number of the bigint range, 1 for another number, 0 for text."""
+    text, whole = value["string_value"], value["int_value"]
+    text_whole = text.rlike(r"\A[+-]?[0-9]+(\.0+)?\z") & F.substring_index(text, ".", 1).try_cast("bigint").isNotNull()
+    kind = F.when(text.isNotNull(), F.when(text_whole, 2).when(text.rlike(r"\A[+-]?[0-9]+(\.[0-9]+)?\z"), 1).otherwise(0))
+    kind = kind.when(whole.isNotNull(), 2)
+    for slot in ("float_value", "double_value"):
+        kind = kind.when(value[slot].isNotNull(), F.when(whole_number(value[slot]).isNotNull(), 2).otherwise(1))
+    return kind
+
+
+def complete_param_registry(raw: DataFrame, registry_table: DataFrame) -> DataFrame:
+    """The registry and a row for each unregistered key of the three bags (``is_new``).
+
+    A new key is ``bigint`` if all its values are whole numbers, ``double`` if all are numbers,
+    else ``string``. Every entry counts, also one that a later entry of its row replaces.
+    """
+    ev = daily_events(raw)
+    entries = [ev.select(F.lit(scope).alias("param_scope"), F.explode(bag).alias("e")) for scope, bag in BAG_SCOPES]
+    found = entries[0].unionByName(entries[1]).unionByName(entries[2])
+    kinds = found.groupBy("param_scope", F.col("e.key").alias("param_key")).agg(F.min(_number_kind(F.col("e.value"))).alias("kind"))
+    known = registry_table.select("param_scope", "param_key", "value_type", F.lit(False).alias("is_new"))
+    new = kinds.where(F.col("param_key").isNotNull()).join(known, ["param_scope", "param_key"], "left_anti")
+    value_type = F.when(F.col("kind") == 2, "bigint").when(F.col("kind") == 1, "double").otherwise("string")
+    return known.unionByName(new.select("param_scope", "param_key", value_type.alias("value_type"), F.lit(True).alias("is_new")))
+
+
 # Scalars kept by the wide flattening; every other top-level scalar (the export table name) is dropped.
 LISTED_SCALARS = (
     "event_date",

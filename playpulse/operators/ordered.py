@@ -20,10 +20,6 @@ from playpulse.functions.order import ORDER_COLUMNS, order_by
 BUCKET_MICROS = 3_600_000_000
 
 
-def _order_struct() -> Column:
-    return F.struct(*[F.col(c) for c in ORDER_COLUMNS])
-
-
 def ordered_scan(
     df: DataFrame,
     keys,
@@ -32,6 +28,7 @@ def ordered_scan(
     next_timestamp: str | None = None,
     key_totals: dict | None = None,
     bucket_micros: int = BUCKET_MICROS,
+    order=ORDER_COLUMNS,
 ) -> DataFrame:
     """Add ordered-scan columns to ``df`` (which must hold the order columns).
 
@@ -39,12 +36,14 @@ def ordered_scan(
     * ``prev``: ``{output: expression}`` — the expression's value on the previous row of the key.
     * ``next_timestamp``: output name for the next row's ``event_timestamp`` in the key.
     * ``key_totals``: ``{output: (kind, expression)}`` with kind ``min`` or ``max`` over the key.
+    * ``order``: the columns that order a key's rows, the event time first.
     """
+    place = F.struct(*[F.col(c) for c in order])
     keys = list(keys)
     prev = dict(prev) if prev else {}
     key_totals = dict(key_totals or {})
     wk = keys + ["__bucket"]
-    rows_w = Window.partitionBy(*wk).orderBy(*order_by())
+    rows_w = Window.partitionBy(*wk).orderBy(*order_by(order))
     upto_w = rows_w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     bucket_w = Window.partitionBy(*wk)
     ts = F.col("event_timestamp")
@@ -55,11 +54,11 @@ def ordered_scan(
     summary_aggs = []
     for c in fill:
         cols.append(F.last(F.col(c), ignorenulls=True).over(upto_w).alias(f"__in_{c}"))
-        summary_aggs.append(F.max_by(F.col(c), F.when(F.col(c).isNotNull(), _order_struct())).alias(f"__bl_{c}"))
+        summary_aggs.append(F.max_by(F.col(c), F.when(F.col(c).isNotNull(), place)).alias(f"__bl_{c}"))
     if prev:
         cols.append(F.lag(prev_struct).over(rows_w).alias("__prev_in"))
         cols.append((F.row_number().over(rows_w) == 1).alias("__first_in_bucket"))
-        summary_aggs.append(F.max_by(prev_struct, _order_struct()).alias("__bucket_last_row"))
+        summary_aggs.append(F.max_by(prev_struct, place).alias("__bucket_last_row"))
     if next_timestamp:
         cols.append(F.lead(ts).over(rows_w).alias("__next_in"))
         summary_aggs.append(F.min(ts).alias("__bucket_first_ts"))

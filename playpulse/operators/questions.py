@@ -7,7 +7,7 @@ aggregate share one exchange.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playpulse.config import DEFAULT, GameConfig
@@ -15,6 +15,7 @@ from playpulse.functions.codes import question_index
 from playpulse.functions.rounding import rnd, safe_ratio
 from playpulse.functions.vocab import Vocabulary
 from playpulse.operators.base import session_rows
+from playpulse.operators.enrich import question_columns, with_filled_progress
 from playpulse.operators.sessions import fill_progress, item_counts, n
 
 QUESTION_KEYS = ("user_pseudo_id", "ga_session_id", "character_name", "current_tier", "current_question_index")
@@ -111,3 +112,31 @@ def questions_mart(ev: DataFrame, vocab: Vocabulary, config: GameConfig = DEFAUL
         F.col("current_question_index").cast("string"),
     )
     return q.select(address.alias("question_address"), *QUESTION_KEYS, *COUNT_COLUMNS, *RATIO_COLUMNS)
+
+
+def question_dropoff(ev: DataFrame, vocab: Vocabulary, config: GameConfig = DEFAULT) -> DataFrame:
+    """Per character and question: players who started it, completed it, and stopped there.
+
+    A player stopped at a question that they started and never completed if no later question
+    of that character has a start or completion of theirs, in any session.
+    """
+    rows = with_filled_progress(ev.where(F.col("user_pseudo_id").isNotNull()))
+    started, completed = (F.col("event_name") == F.lit("question_" + k) for k in ("started", "completed"))
+    attempts = rows.where(started | completed).select(
+        vocab.label(F.col("character_name"), "character_name").alias("character_name"),
+        "user_pseudo_id",
+        question_columns(vocab, config)[1],
+        started.alias("started"),
+        completed.alias("completed"),
+    )
+    keys = ["character_name", "cumulative_question_index"]
+    per_user = attempts.dropna(subset=keys).groupBy(*keys, "user_pseudo_id").agg(
+        F.max("started").alias("started"), F.max("completed").alias("completed")
+    )
+    furthest = F.max(keys[1]).over(Window.partitionBy("character_name", "user_pseudo_id"))  # one row per question
+    stopped = F.col("started") & ~F.col("completed") & (F.col(keys[1]) == F.col("furthest"))
+    return per_user.withColumn("furthest", furthest).groupBy(*keys).agg(
+        F.count_if("started").alias("players_started"),
+        F.count_if("completed").alias("players_completed"),
+        F.count_if(stopped).alias("players_stopped"),
+    )

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from playpulse.config import DEFAULT, GameConfig
 from playpulse.functions.order import ORDER_COLUMNS
 from playpulse.functions.rounding import rnd
+from playpulse.functions.time import time_of_day, utc_date
 from playpulse.operators.base import duration_aggregates, session_rows
 
 MATRIX_KEYS = ("character_name", "current_tier", "current_question_index")
@@ -66,6 +67,32 @@ def wide_matrix(long: DataFrame, measure: str, columns: list[tuple[int, int]]) -
     return long.groupBy("character_name").agg(*exprs).orderBy(F.lower("character_name"), "character_name")
 
 
+def heatmap_cells(wide: DataFrame) -> DataFrame:
+    """The cells of a heatmap with the places of their row and column, from 1."""
+    fields = [F.struct(F.lit(c).alias("column_name"), F.col(f"`{c}`").alias("mean_ratio")) for c in wide.columns[1:]]
+    place = F.row_number().over(Window.orderBy(F.lower("character_name"), "character_name"))  # one row per character
+    placed = wide.select(place.alias("row_position"), "character_name", F.array(*fields).cast("array<struct<column_name:string,mean_ratio:double>>").alias("cells"))
+    found = placed.select("row_position", "character_name", F.posexplode("cells").alias("place", "cell"))
+    return found.select("row_position", "character_name", (F.col("place") + 1).alias("column_position"), "cell.*")
+
+
+def cells(table: DataFrame, keys: list[str]) -> DataFrame:
+    """A report table as one row per cell; rows are numbered by ``keys``, numbers kept apart from text.
+
+    Report tables are aggregates with a row per day, event name or question at most.
+    """
+    out = []
+    for name, dtype in table.dtypes:
+        value, number = F.col(name), F.lit(None)
+        if dtype == "timestamp":
+            value = F.concat(utc_date(F.unix_micros(value)).cast("string"), F.lit(" "), time_of_day(F.unix_micros(value)))
+        elif dtype in ("int", "bigint", "double"):
+            value, number = F.lit(None), value
+        out.append(F.struct(F.lit(name).alias("column_name"), value.cast("string").alias("text"), number.cast("double").alias("number")))
+    numbered = table.select(F.row_number().over(Window.orderBy(*keys)).alias("row_number"), F.array(*out).alias("cells"))
+    return numbered.select("row_number", F.inline("cells"))
+
+
 SERIES = (("users", "unique_users"), ("sessions", "unique_sessions"), ("ads", "ads_watched"), ("new_users", "new_users"))
 
 
@@ -116,8 +143,11 @@ def newest_users(ev: DataFrame, top_n: int = 100) -> DataFrame:
 
 
 def latest_technical_events(technical_with_order: DataFrame, top_n: int = 100) -> DataFrame:
-    """The most recent technical events; ``technical_with_order`` carries ``__<order column>``."""
-    order = [F.col("__" + c).desc_nulls_last() for c in ORDER_COLUMNS]
-    top = technical_with_order.orderBy(*order).limit(top_n)
+    """The most recent technical events; ``technical_with_order`` carries ``__<order column>``.
+
+    Events of the same place in the order follow their own columns, from the user on.
+    """
     cols = [c for c in technical_with_order.columns if not c.startswith("__")]
+    order = [F.col(c).desc_nulls_last() for c in (*["__" + c for c in ORDER_COLUMNS], *cols[cols.index("user_pseudo_id"):])]
+    top = technical_with_order.orderBy(*order).limit(top_n)
     return top.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), *cols)

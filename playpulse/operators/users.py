@@ -314,19 +314,33 @@ def user_measures(ev: DataFrame, vocab: Vocabulary, config: GameConfig = DEFAULT
     )
 
 
-def users_mart(ev: DataFrame, vocab: Vocabulary, config: GameConfig = DEFAULT) -> DataFrame:
+def users_mart(measures: DataFrame) -> DataFrame:
     """The user table: profile, playtime, event counts, last event and wheel activity."""
-    return user_measures(ev, vocab, config).select(*USERS_MART_COLUMNS)
+    return measures.select(*USERS_MART_COLUMNS)
 
 
-def users_meta(ev: DataFrame, vocab: Vocabulary, config: GameConfig = DEFAULT) -> DataFrame:
+def users_meta(measures: DataFrame) -> DataFrame:
     """Conversion flags, milestones, video flags and start version per user."""
-    m = user_measures(ev, vocab, config).drop("tutorial_completed").withColumnRenamed(
-        "video_tutorial_completed", "tutorial_completed"
-    )
+    m = measures.drop("tutorial_completed").withColumnRenamed("video_tutorial_completed", "tutorial_completed")
     return m.select(*USERS_META_COLUMNS)
 
 
+#: What a list of new users shows of each.
+NEW_USER_COLUMNS = (
+    *[c for c in PROFILE_COLUMNS if c != "start_version"],
+    "total_playtime_minutes",
+    "passed_10_min",
+    *[c for c in EVENT_COUNT_COLUMNS if c != "app_removed"],
+    "last_event_date",
+    "last_event_name",
+)
+
+
+def with_measures(newest: DataFrame, measures: DataFrame) -> DataFrame:
+    """The ranked newest users with their profile, playtime, event counts and last event."""
+    return newest.select("rank", USER).join(measures, USER).select("rank", USER, *NEW_USER_COLUMNS)
+
+
 def user_lifecycle(ev: DataFrame, as_of: dt.date | str = "2026-04-13", config: GameConfig = DEFAULT) -> DataFrame:
     """First and last seen, activity, churn, retention and status of each user as of a date."""
     if isinstance(as_of, str):

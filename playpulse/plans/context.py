@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,13 +11,29 @@ from playpulse.config import DEFAULT, GameConfig
 from playpulse.functions.params import ParamRegistry
 from playpulse.functions.vocab import Vocabulary
 from playpulse.operators.base import event_frame
+from playpulse.operators.flatten import filter_since
+from playpulse.sources.shards import landable_rows, read_landed
 from playpulse.sources.tables import Tables
 
 
 class Inputs:
-    """Tables of one export folder, the parameter registry, the vocabulary and the config."""
+    """Tables of one export folder, the parameter registry, the vocabulary and the config.
 
-    def __init__(self, spark: SparkSession, base_dir: str, config: GameConfig = DEFAULT):
+    Events come from the export, or from the table ``landed`` that landing its shards wrote.
+    With ``since``, events before that date and shards dated before it are left out; in a
+    landed table those shards aren't read.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        base_dir: str,
+        config: GameConfig = DEFAULT,
+        landed: str | None = None,
+        since: dt.date | str | None = None,
+    ):
+        self.landed = landed
+        self.since = dt.date.fromisoformat(since) if isinstance(since, str) else since
         self.spark = spark
         self.base_dir = base_dir
         self.config = config
@@ -24,7 +41,10 @@ class Inputs:
 
     @cached_property
     def raw(self) -> DataFrame:
-        return self.tables.raw_events()
+        rows = read_landed(self.spark, self.landed) if self.landed else self.tables.raw_events()
+        if self.since is None:
+            return rows.drop("shard_date")
+        return filter_since(landable_rows(rows, self.since), self.since).drop("shard_date")
 
     @cached_property
     def registry(self) -> ParamRegistry:

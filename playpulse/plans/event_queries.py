@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playpulse.operators import enrich, flatten
 from playpulse.plans.context import Inputs
+from playpulse.sources.tables import read_table
 
 
 def extract_params(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -16,7 +17,7 @@ def extract_params(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def flatten_structs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Device, geo, app, privacy and traffic-source fields as columns."""
-    return flatten.flatten_structs(Inputs(spark, base_dir).raw)
+    return flatten.flatten_structs(read_table(spark, base_dir, "raw_events"))  # with any further fields
 
 
 def flatten_events(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -97,7 +98,8 @@ def invalid_progress(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def technical_events(spark: SparkSession, base_dir: str) -> DataFrame:
     """App exceptions and ad load failures with device, build and ad fields and the event just before."""
-    return enrich.technical_events(Inputs(spark, base_dir).events)
+    i = Inputs(spark, base_dir)
+    return enrich.technical_events(i.events, i.vocab, config=i.config)
 
 
 def ad_events(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -106,6 +108,18 @@ def ad_events(spark: SparkSession, base_dir: str) -> DataFrame:
     return enrich.ad_events(i.events, i.config)
 
 
+def ads_mart(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ad events with the question each happened at, its weekday and daypart."""
+    i = Inputs(spark, base_dir)
+    return enrich.ads_mart(i.events, i.vocab, i.config)
+
+
+def complete_param_registry(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The parameter registry with every unregistered key of the data added, typed by its values."""
+    i = Inputs(spark, base_dir)
+    return flatten.complete_param_registry(i.raw, i.tables.param_registry)
+
+
 def enrich_events(spark: SparkSession, base_dir: str) -> DataFrame:
     """The wide enriched event table."""
     i = Inputs(spark, base_dir)

@@ -91,8 +91,6 @@ RECODE_VALUES_SQL = (
     + f" FROM raw_events WHERE {DAILY}"
 )
 
-_FIRST_OPEN = "list_filter(user_properties, lambda e: e.key = 'first_open_time')[-1].value"
-
 EVENT_TIME_COLUMNS_SQL = f"""
 SELECT {EVENT_KEYS},
   {ts()} AS event_datetime,
@@ -101,10 +99,9 @@ SELECT {EVENT_KEYS},
   {ts('event_previous_timestamp')} AS previous_datetime,
   {ts('user_first_touch_timestamp')} AS first_touch_datetime,
   (event_timestamp - event_previous_timestamp) / 1e6 AS time_delta_seconds,
-  epoch_ms(coalesce({_FIRST_OPEN}.int_value, TRY_CAST({_FIRST_OPEN}.double_value AS BIGINT),
-                    TRY_CAST({_FIRST_OPEN}.string_value AS BIGINT))) AS first_open_datetime,
+  make_timestamp(CAST({p_double('first_open_time', 'user_properties')} * 1000 AS BIGINT)) AS first_open_datetime,
   device.time_zone_offset_seconds / 3600.0 AS time_zone_hours,
-  {p_bigint('engagement_time_msec')} / 1000.0 AS engagement_seconds,
+  {p_double('engagement_time_msec')} / 1000.0 AS engagement_seconds,
   event_server_timestamp_offset / 1e6 AS server_delay_seconds
 FROM raw_events WHERE {DAILY}
 """
@@ -247,15 +244,30 @@ WHERE character_name IS NOT NULL AND current_tier IS NOT NULL AND current_qi IS
   AND NOT (current_tier BETWEEN 1 AND 4)
 """
 
-TECHNICAL_EVENTS_SQL = f"""
+TECHNICAL_ORDER = ", ".join(
+    [ORDER]
+    + [
+        f"{c} NULLS FIRST"
+        for c in (
+            "app_info.version",
+            "device.mobile_marketing_name",
+            "device.operating_system_version",
+            *[p_text(k) for k in ("menu_name", "ad_network", "ad_instance", "ad_id", "ad_error_code")],
+            "event_server_timestamp_offset",
+        )
+    ]
+)
+
+# With the event order as o1 to o4.
+ORDERED_TECHNICAL_EVENTS = f"""
 WITH ev AS ({EVENTS}),
 w AS (
   SELECT *,
     CASE WHEN user_pseudo_id IS NOT NULL AND sid IS NOT NULL THEN
-      lag({label('event_name', 'event_name')}) OVER (PARTITION BY user_pseudo_id, sid ORDER BY {ORDER}) END AS prev_event_name,
+      lag({label('event_name', 'event_name')}) OVER s END AS prev_event_name,
     CASE WHEN user_pseudo_id IS NOT NULL AND sid IS NOT NULL THEN
-      lag({p_text('menu_name')}) OVER (PARTITION BY user_pseudo_id, sid ORDER BY {ORDER}) END AS prev_event_menu
-  FROM ev
+      lag({label(p_text('menu_name'), 'menu_name')}) OVER s END AS prev_event_menu
+  FROM ev WINDOW s AS (PARTITION BY user_pseudo_id, sid ORDER BY {TECHNICAL_ORDER})
 )
 SELECT {ts()} AS event_datetime, {label('event_name', 'event_name')} AS event_name, user_pseudo_id,
   sid AS ga_session_id, app_info.version AS app_info__version,
@@ -264,10 +276,13 @@ SELECT {ts()} AS event_datetime, {label('event_name', 'event_name')} AS event_na
   prev_event_name, prev_event_menu,
   {p_text('ad_network')} AS ad_network, {p_text('ad_instance')} AS ad_instance,
   {p_text('ad_id')} AS ad_id, {p_text('ad_error_code')} AS ad_error_code,
-  event_server_timestamp_offset / 1e6 AS event_server_delay_seconds
-FROM w WHERE event_name IN ('app_exception', 'ad_load_failed')
+  event_server_timestamp_offset / 1e6 AS event_server_delay_seconds,
+  event_timestamp AS o1, event_bundle_sequence_id AS o2, batch_event_index AS o3, w.event_name AS o4
+FROM w WHERE w.event_name IN ('app_exception', 'ad_load_failed')
 """
 
+TECHNICAL_EVENTS_SQL = f"SELECT * EXCLUDE (o1, o2, o3, o4) FROM ({ORDERED_TECHNICAL_EVENTS})"
+
 AD_EVENTS_SQL = f"""
 WITH ev AS ({EVENTS})
 SELECT {ts()} AS event_datetime, {label('event_name', 'event_name')} AS event_name, user_pseudo_id,

@@ -8,115 +8,235 @@ table instead of from the raw files.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playpulse.operators import bi, daily, enrich, kpis, questions, reports, sessions, users
+from playpulse.operators import bi, daily, enrich, kpis, questions, refresh, reports, sessions, users
 from playpulse.plans.context import Inputs
 from playpulse.schema import ARRAY_COLUMNS
-from playpulse.sources import files
-from playpulse.sources.tables import work_dir
+from playpulse.sources import files, shards
+from playpulse.sources.tables import remove_path, work_dir
+
+
+def kept(df: DataFrame, path: str) -> DataFrame:
+    """Write a frame that several results need, and read it back (a lineage cut)."""
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def materialise_events(i: Inputs, path: str) -> DataFrame:
-    """Write the typed event frame without the bags and read it back (a lineage cut)."""
+    """The typed event frame without the parameter bags, written once."""
     ev = i.wide_events
-    ev.select(*[c for c in ev.columns if c not in ARRAY_COLUMNS]).write.mode("overwrite").parquet(path)
-    return i.spark.read.parquet(path)
+    return kept(ev.select(*[c for c in ev.columns if c not in ARRAY_COLUMNS]), path)
 
 
-def mart_frames(ev: DataFrame, i: Inputs) -> dict[str, DataFrame]:
-    """The marts as lazy frames over a materialised event table."""
+def mart_frames(i: Inputs, work: str) -> dict[str, DataFrame]:
+    """The marts as lazy frames over an event table and user measures written to ``work``."""
     cfg, vocab = i.config, i.vocab
+    ev = materialise_events(i, f"{work}/events")
+    measures = kept(users.user_measures(ev, vocab, cfg), f"{work}/users")
     return {
         "sessions": sessions.sessions_mart(ev, vocab, cfg),
-        "users": users.users_mart(ev, vocab, cfg),
-        "users_meta": users.users_meta(ev, vocab, cfg),
+        "users": users.users_mart(measures),
+        "users_meta": users.users_meta(measures),
         "questions": questions.questions_mart(ev, vocab, cfg),
-        "ads": enrich.ad_events(ev, cfg),
+        "ads": enrich.ads_mart(ev, vocab, cfg),
         "daily": daily.daily_mart(ev, cfg),
-        "technical": enrich.technical_events(ev, config=cfg),
+        "technical": enrich.technical_events(ev, vocab, config=cfg),
         "most_active": reports.most_active_users(ev, 100, cfg),
     }
 
 
+def _union(parts) -> DataFrame:
+    return reduce(DataFrame.unionByName, parts)
+
+
 def _write_all(frames: dict[str, DataFrame], root: str, spark: SparkSession) -> DataFrame:
     parts = []
     for name, df in frames.items():
         path = f"{root}/{name}"
-        df.write.mode("overwrite").parquet(path)
-        parts.append(spark.read.parquet(path).agg(F.count("*").alias("rows")).select(F.lit(name).alias("table"), "rows", F.lit(path).alias("path")))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        rows = kept(df, path).agg(F.count("*").alias("rows"))
+        parts.append(rows.select(F.lit(name).alias("table"), "rows", F.lit(path).alias("path")))
+    return _union(parts)
 
 
 def build_marts(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
     """Write the sessions, users, users-meta, questions, ads, daily, technical and most-active
     tables; returns one row per table with its row count and location."""
-    i = Inputs(spark, base_dir)
-    root = out_dir or work_dir(spark, "marts")
-    ev = materialise_events(i, f"{root}/_events")
-    return _write_all(mart_frames(ev, i), root, spark)
-
-
-def report_frames(ev: DataFrame, i: Inputs) -> dict[str, DataFrame]:
-    """The report datasets as lazy frames over a materialised event table."""
+    i, work = Inputs(spark, base_dir), work_dir(spark, "marts-work")
+    written = _write_all(mart_frames(i, work), out_dir or work_dir(spark, "marts"), spark)
+    remove_path(spark, work)
+    return written
+
+
+#: The column of each mart whose total tells whether two builds agree.
+CONTROL_COLUMNS = {
+    "sessions": "Ads_Watched_Count",
+    "users": "total_questions_answered",
+    "users_meta": "second_day_active",
+    "questions": "question_started",
+    "ads": "current_question_index",
+    "daily": "unique_users",
+    "technical": "event_server_delay_seconds",
+    "most_active": "total_session_seconds",
+}
+
+
+def marts_since(
+    spark: SparkSession,
+    base_dir: str,
+    start_date: str = "2026-03-16",
+    landed: str | None = None,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Build every mart from the events and shards since a date; one row per mart with a control total.
+
+    ``landed`` is a table of landed shards; without one, the shards since the date are landed first.
+    """
+    work, out = work_dir(spark, "marts-work"), out_dir or work_dir(spark, "marts")
+    if landed is None:
+        landed = f"{work}/landed"
+        shards.write_shards(shards.landable_rows(Inputs(spark, base_dir).raw, start_date), landed)
+    _write_all(mart_frames(Inputs(spark, base_dir, landed=landed, since=start_date), work), out, spark)
+    remove_path(spark, work)
+    return _union(
+        spark.read.parquet(f"{out}/{mart}").agg(F.count("*").alias("row_count"), F.sum(column).cast("double").alias("total"))
+        .select(F.lit(mart).alias("mart"), "row_count", F.coalesce("total", F.lit(0.0)).alias("control_total"))
+        for mart, column in CONTROL_COLUMNS.items()
+    )
+
+
+def report_frames(i: Inputs, work: str, as_of: str) -> dict[str, DataFrame]:
+    """The report datasets as lazy frames over an event table and question ratios written to ``work``."""
     cfg, vocab = i.config, i.vocab
-    ratios = questions.question_ratios(ev, vocab, cfg)
-    activity = daily.daily_activity(ev, cfg)
+    ev = materialise_events(i, f"{work}/events")
+    ratios = kept(questions.question_ratios(ev, vocab, cfg), f"{work}/ratios")
     long = sessions.long_sessions(sessions.session_measures(ev, vocab, cfg), cfg)
+    newest = reports.newest_users(ev)
+    theirs = ev.join(newest.select("user_pseudo_id"), "user_pseudo_id", "left_semi")
     return {
         "kpi_summary": kpis.kpi_summary(ev, cfg),
         "retention": kpis.retention(ev, cfg.retention_days),
-        "newest_users": reports.newest_users(ev),
-        "latest_technical_events": reports.latest_technical_events(enrich.technical_events(ev, keep_order=True, config=cfg)),
+        "newest_users": users.with_measures(newest, users.user_measures(theirs, vocab, cfg)),
+        "latest_technical_events": reports.latest_technical_events(enrich.technical_events(ev, vocab, keep_order=True, config=cfg)),
         "most_active_users": reports.most_active_users(ev, 100, cfg),
         "wrong_answer_matrix": reports.ratio_matrix(ratios, "wrong_answer_ratio"),
         "ads_matrix": reports.ratio_matrix(ratios, "ads_watch_ratio"),
         "item_matrix": reports.item_matrix(ratios),
-        "daily_series": reports.daily_series(activity),
+        "daily_series": reports.daily_series(daily.daily_activity(ev, cfg)),
         "cumulative_users": daily.cumulative_users(ev),
         "session_duration_histogram": reports.session_duration_histogram(ev, 1.0, cfg),
-        "churn_last_events": reports.churn_last_events(users.user_last_event(ev, cfg)),
+        "churn_last_events": reports.churn_last_events(users.user_last_event(ev, cfg), as_of),
         "session_exit_events": reports.session_exit_events(long),
     }
 
 
-def report_datasets(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the KPI record, top lists and each chart's table; one summary row per dataset."""
-    i = Inputs(spark, base_dir)
-    root = out_dir or work_dir(spark, "reports")
-    ev = materialise_events(i, f"{root}/_events")
-    return _write_all(report_frames(ev, i), root, spark)
-
-
-EXPORTS = ("sessions", "daily", "technical", "users_meta")
+def report_datasets(spark: SparkSession, base_dir: str, out_dir: str | None = None, as_of: str = "2026-04-13") -> DataFrame:
+    """Write the KPI record, top lists and each chart's table; one summary row per dataset.
+    Churn is counted as of a date."""
+    i, work = Inputs(spark, base_dir), work_dir(spark, "reports-work")
+    written = _write_all(report_frames(i, work, as_of), out_dir or work_dir(spark, "reports"), spark)
+    remove_path(spark, work)
+    return written
+
+
+#: Report page -> its datasets: the report dataset each shows, and the columns that number its rows.
+PAGES = {
+    "index": {},
+    "users": {
+        "users_per_day": ("users", ["event_date"]),
+        "new_users_per_day": ("new_users", ["event_date"]),
+        "user_last_event": ("churn_last_events", ["last_event_name"]),
+        "new_users": ("newest_users", ["rank"]),
+    },
+    "sessions": {
+        "sessions_per_day": ("sessions", ["event_date"]),
+        "session_duration_histogram": ("session_duration_histogram", ["bin_start"]),
+        "session_last_event": ("session_exit_events", ["last_event_name"]),
+    },
+    "questions": {
+        "wrong_answer_matrix": ("wrong_answer_matrix", [*reports.MATRIX_KEYS]),
+        "ads_matrix": ("ads_matrix", [*reports.MATRIX_KEYS]),
+        "item_matrix": ("item_matrix", ["item", *reports.MATRIX_KEYS]),
+    },
+    "ads": {"ads_per_day": ("ads", ["event_date"])},
+    "technical": {"latest_technical_events": ("latest_technical_events", ["rank"])},
+}
+
+
+def report_pages(spark: SparkSession, base_dir: str, out_dir: str | None = None, as_of: str = "2026-04-13") -> DataFrame:
+    """Write the datasets of each report page as tables ``<page>_<dataset>``; returns all their cells."""
+    data, out = work_dir(spark, "reports"), out_dir or work_dir(spark, "pages")
+    report_datasets(spark, base_dir, data, as_of)
+
+    def dataset(name: str) -> DataFrame:
+        if name in dict(reports.SERIES):
+            series = spark.read.parquet(f"{data}/daily_series")
+            return series.where(F.col("series") == F.lit(name)).select("event_date", "value")
+        return spark.read.parquet(f"{data}/{name}")
+
+    cells = []
+    for page, shown in PAGES.items():
+        for name, (source, keys) in {"kpis": ("kpi_summary", ["from_date"]), **shown}.items():
+            table = kept(dataset(source), f"{out}/{page}_{name}")
+            cells.append(reports.cells(table, keys).select(F.lit(page).alias("page"), F.lit(name).alias("dataset"), "*"))
+    remove_path(spark, data)
+    return _union(cells)
+
+
+def item_heatmaps(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write a zero-filled heatmap per item, characters by questions; returns all their cells."""
+    i, out, work = Inputs(spark, base_dir), out_dir or work_dir(spark, "heatmaps"), work_dir(spark, "heatmaps-work")
+    long = kept(reports.item_matrix(questions.question_ratios(i.events, i.vocab, i.config)), work)
+    columns, cells = reports.heatmap_columns(long), []
+    for item, _ in reports.ITEM_RATIOS:
+        wide = reports.wide_matrix(long.where(F.col("item") == F.lit(item)), "mean_ratio", columns)
+        cells.append(reports.heatmap_cells(kept(wide, f"{out}/{item}")).select(F.lit(item).alias("item"), "*"))
+    remove_path(spark, work)
+    return _union(cells)
+
+
+def event_table_export(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the enriched event table as headed CSV files; returns it read back."""
+    i, out = Inputs(spark, base_dir), out_dir or work_dir(spark, "event-table")
+    table = enrich.event_table(enrich.enriched_rows(i.raw, i.registry, i.vocab, i.config))
+    files.write_csv(table, out)
+    return files.read_csv(spark, out, table.schema)
+
+
+def refresh_sessions(spark: SparkSession, base_dir: str, cut_date: str = "2026-03-31", folder: str | None = None) -> DataFrame:
+    """Bring the session table kept in ``folder`` up to the shards of a date, then to all shards;
+    returns it with what the second step did to each session."""
+    i, folder = Inputs(spark, base_dir), folder or work_dir(spark, "session-table")
+    offered = shards.landable_rows(i.raw)
+    refresh.refresh_sessions(offered.where(F.col("shard_date") <= F.lit(cut_date).cast("date")), i.registry, folder, i.config)
+    return refresh.refresh_sessions(offered, i.registry, folder, i.config)
+
+
+#: Exports with a target header; the other marts are written as they are.
+CONFORMED = ("sessions", "daily", "technical", "users_meta")
 
 
 def csv_mart_export(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write each exported mart as headed CSV conformed to its target header (arrays as JSON);
-    returns per export the rows and columns read back from the files."""
-    i = Inputs(spark, base_dir)
-    root = out_dir or work_dir(spark, "csv")
-    ev = materialise_events(i, f"{root}/_events")
-    frames = mart_frames(ev, i)
+    """Write every mart as headed CSV, conformed to its target header if it has one (arrays as
+    JSON); returns per export the rows and columns read back from the files."""
+    i, work, root = Inputs(spark, base_dir), work_dir(spark, "csv-work"), out_dir or work_dir(spark, "csv")
     parts = []
-    for name in EXPORTS:
-        header = files.header_columns(i.tables.export_headers, name)
+    for name, df in mart_frames(i, work).items():
         path = f"{root}/{name}"
-        files.write_csv(files.conform(frames[name], header), path)
+        if name in CONFORMED:
+            df = files.conform(df, files.header_columns(i.tables.export_headers, name))
+        files.write_csv(df, path)
         back = files.read_csv(spark, path)
         parts.append(
             back.agg(F.count("*").alias("rows")).select(
                 F.lit(name).alias("export_name"), "rows", F.lit(len(back.columns)).alias("columns"), F.lit(path).alias("path")
             )
         )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    remove_path(spark, work)
+    return _union(parts)
 
 
 def bi_projection(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -125,13 +245,11 @@ def bi_projection(spark: SparkSession, base_dir: str) -> DataFrame:
     return bi.bi_projection(enrich.enrich_events(i.raw, i.registry, i.vocab, i.config))
 
 
-def subject_views(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
-    """Write the nine subject views of the BI table; one row per view with its size."""
-    i = Inputs(spark, base_dir)
-    root = out_dir or work_dir(spark, "views")
-    enriched_path = f"{root}/_bi"
-    bi.bi_projection(enrich.enrich_events(i.raw, i.registry, i.vocab, i.config)).write.mode("overwrite").parquet(enriched_path)
-    table = spark.read.parquet(enriched_path)
-    lifecycle = users.user_lifecycle(i.events, "2026-04-13", i.config)
-    views = bi.subject_views(table, lifecycle)
-    return _write_all(views, root, spark).withColumnRenamed("table", "view")
+def subject_views(spark: SparkSession, base_dir: str, out_dir: str | None = None, as_of: str = "2026-04-13") -> DataFrame:
+    """Write the nine subject views of the BI table, players as of a date; one row per view with its size."""
+    i, work = Inputs(spark, base_dir), work_dir(spark, "views-work")
+    table = kept(bi.bi_projection(enrich.enrich_events(i.raw, i.registry, i.vocab, i.config)), work)
+    views = bi.subject_views(table, users.user_lifecycle(i.events, as_of, i.config))
+    written = _write_all(views, out_dir or work_dir(spark, "views"), spark).withColumnRenamed("table", "view")
+    remove_path(spark, work)
+    return written

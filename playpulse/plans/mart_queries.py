@@ -132,13 +132,13 @@ def user_milestones(spark: SparkSession, base_dir: str) -> DataFrame:
 def users_mart(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 23-column user table."""
     i = Inputs(spark, base_dir)
-    return users.users_mart(i.events, i.vocab, i.config)
+    return users.users_mart(users.user_measures(i.events, i.vocab, i.config))
 
 
 def users_meta(spark: SparkSession, base_dir: str) -> DataFrame:
     """The 21-column user meta table: conversion flags, milestones, video flags and start version."""
     i = Inputs(spark, base_dir)
-    return users.users_meta(i.events, i.vocab, i.config)
+    return users.users_meta(users.user_measures(i.events, i.vocab, i.config))
 
 
 def user_lifecycle(spark: SparkSession, base_dir: str, as_of: str = "2026-04-13") -> DataFrame:

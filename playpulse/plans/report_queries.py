@@ -71,6 +71,12 @@ def ads_heatmap(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.wide_matrix(long, "ads_watch_ratio", reports.heatmap_columns(long))
 
 
+def question_dropoff(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Players who started, completed and never got past each question, by character."""
+    i = Inputs(spark, base_dir)
+    return questions.question_dropoff(i.events, i.vocab, i.config)
+
+
 def ads_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean per-session rewarded ads per start by character, tier and question (long form)."""
     return reports.ratio_matrix(_ratios(Inputs(spark, base_dir)), "ads_watch_ratio")
@@ -120,5 +126,5 @@ def newest_users(spark: SparkSession, base_dir: str, top_n: int = 100) -> DataFr
 def latest_technical_events(spark: SparkSession, base_dir: str, top_n: int = 100) -> DataFrame:
     """The most recent app exceptions and ad load failures, ranked."""
     i = Inputs(spark, base_dir)
-    tech = enrich.technical_events(i.events, keep_order=True, config=i.config)
+    tech = enrich.technical_events(i.events, i.vocab, keep_order=True, config=i.config)
     return reports.latest_technical_events(tech, top_n)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from playpulse.plans.event_sql import TECHNICAL_EVENTS_SQL
+from playpulse.plans.event_sql import ORDERED_TECHNICAL_EVENTS, TECHNICAL_EVENTS_SQL
 from playpulse.plans.mart_sql import DAILY_ACTIVITY_BODY, QUESTION_RATIOS_SQL, SESSION_ROWS, USER_EVENTS
 from playpulse.plans.sql_parts import EVENTS, ORDER_DESC, SESSIONS, USER_NOISE, p_text, ratio, rnd
 
@@ -177,13 +177,18 @@ SELECT CAST(row_number() OVER (ORDER BY first_event_date DESC, user_pseudo_id) A
 FROM f ORDER BY rank LIMIT 100
 """
 
-LATEST_TECHNICAL_EVENTS_SQL = (
-    TECHNICAL_EVENTS_SQL.replace(
-        "SELECT {ts} AS event_datetime".replace("{ts}", "make_timestamp(event_timestamp)"),
-        f"SELECT CAST(row_number() OVER (ORDER BY {ORDER_DESC}) AS INTEGER) AS rank, make_timestamp(event_timestamp) AS event_datetime",
+LATEST_ORDER = ", ".join(
+    f"{c} DESC NULLS LAST"
+    for c in (
+        "o1", "o2", "o3", "o4", "user_pseudo_id", "ga_session_id", "app_info__version", "device__mobile_marketing_name",
+        "device__operating_system_version", "prev_event_name", "prev_event_menu", "ad_network", "ad_instance", "ad_id",
+        "ad_error_code", "event_server_delay_seconds",
     )
-    + " ORDER BY rank LIMIT 100"
 )
+LATEST_TECHNICAL_EVENTS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY {LATEST_ORDER}) AS INTEGER) AS rank, * EXCLUDE (o1, o2, o3, o4)
+FROM ({ORDERED_TECHNICAL_EVENTS}) ORDER BY rank LIMIT 100
+"""
 
 CONFORM_TECHNICAL_EXPORT_SQL = f"""
 WITH t AS ({TECHNICAL_EVENTS_SQL})

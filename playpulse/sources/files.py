@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, StructType
+from pyspark.sql.types import ArrayType, DataType, LongType, StringType, StructField, StructType
 
 from playpulse.schema import ARRAY_COLUMNS, RAW_EVENT, STRUCT_COLUMNS
 
@@ -13,10 +13,24 @@ def _null_struct(dtype: StructType) -> Column:
     return F.struct(*[F.lit(None).cast(f.dataType).alias(f.name) for f in dtype.fields])
 
 
+def _with_text_numbers(dtype: DataType) -> DataType:
+    if isinstance(dtype, ArrayType):
+        return ArrayType(_with_text_numbers(dtype.elementType))
+    if isinstance(dtype, StructType):
+        return StructType([StructField(f.name, _with_text_numbers(f.dataType)) for f in dtype.fields])
+    return StringType() if isinstance(dtype, LongType) else dtype
+
+
 def decode_json_column(text: Column, dtype: DataType) -> Column:
     """Parse JSON text into ``dtype``. NULL text gives NULL. Empty, ``null`` or malformed text
-    gives NULL for arrays and a struct of NULL fields for structs."""
-    parsed = F.from_json(text, dtype, {"mode": "PERMISSIVE", "allowSingleQuotes": "false"})
+    gives NULL for arrays and a struct of NULL fields for structs.
+
+    Text after the value is malformed, so the text is read as the one element of an array.
+    Whole numbers are read as text first, since exports also write them in quotes.
+    """
+    options = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
+    values = F.from_json(F.concat(F.lit("["), text, F.lit("]")), ArrayType(_with_text_numbers(dtype)), options)
+    parsed = F.when(F.size(values) == 1, F.get(values, F.lit(0)).try_cast(dtype))
     if isinstance(dtype, StructType):
         return F.when(text.isNull(), F.lit(None).cast(dtype)).otherwise(F.coalesce(parsed, _null_struct(dtype)))
     return parsed
@@ -94,9 +108,26 @@ def arrays_as_json(df: DataFrame) -> DataFrame:
     )
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    arrays_as_json(df).write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
+#: Quotes are doubled, as the CSV standard has it, and spaces and line breaks stay.
+CSV = {
+    "header": True,
+    "escape": '"',
+    "lineSep": "\n",
+    "ignoreLeadingWhiteSpace": False,
+    "ignoreTrailingWhiteSpace": False,
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
+}
+
+
+def write_csv(df: DataFrame, path: str, rows_per_file: int = 1_000_000) -> None:
+    """Write headed CSV files, arrays as JSON. A file with line breaks in its values is read
+    by one task, so ``rows_per_file`` bounds its size."""
+    rows = arrays_as_json(df).write.mode("overwrite").options(**CSV, maxRecordsPerFile=rows_per_file)
+    rows.option("quoteAll", True).csv(path)
 
 
-def read_csv(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.option("header", True).option("escape", '"').option("multiLine", True).csv(path)
+def read_csv(spark: SparkSession, path: str, schema: StructType | None = None) -> DataFrame:
+    """Read such files back, as text or with a schema. Empty text comes back as NULL."""
+    reader = spark.read.options(**CSV, multiLine=True)
+    back = (reader.schema(schema) if schema else reader).csv(path)
+    return back.select(*[F.nullif(F.col(f"`{n}`"), F.lit("")).alias(n) if t == "string" else F.col(f"`{n}`") for n, t in back.dtypes])

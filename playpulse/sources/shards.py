@@ -23,7 +23,8 @@ LEDGER = StructType([StructField("source_table", StringType()), StructField("lan
 
 def landable_rows(raw: DataFrame, start_date: dt.date | str | None = None) -> DataFrame:
     """Rows of daily shards whose name is a valid date not before ``start_date``, with ``shard_date``."""
-    rows = raw.withColumn("shard_date", shard_date()).where(F.col("shard_date").isNotNull())
+    rows = raw if "shard_date" in raw.columns else raw.withColumn("shard_date", shard_date())
+    rows = rows.where(F.col("shard_date").isNotNull())
     if start_date is not None:
         if isinstance(start_date, str):
             start_date = dt.date.fromisoformat(start_date)

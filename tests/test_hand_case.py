@@ -123,7 +123,7 @@ def test_question_ratios(spark, base):
 def test_technical_previous_event(spark, base):
     rows = ev.technical_events(spark, base).collect()
     assert len(rows) == 1
-    assert (rows[0]["prev_event_name"], rows[0]["prev_event_menu"], rows[0]["ad_error_code"]) == ("Menu Opened", "scroll_menu", "627")
+    assert (rows[0]["prev_event_name"], rows[0]["prev_event_menu"], rows[0]["ad_error_code"]) == ("Menu Opened", "Scroll Menu", "627")
 
 
 def test_daily_activity(spark, base):

@@ -24,7 +24,7 @@ def test_build_marts_writes_the_marts(spark, scratch):
         "users": mq.users_mart(spark, base),
         "users_meta": mq.users_meta(spark, base),
         "questions": mq.questions_mart(spark, base),
-        "ads": ev.ad_events(spark, base),
+        "ads": ev.ads_mart(spark, base),
         "daily": mq.daily_mart(spark, base),
         "most_active": rq.most_active_users(spark, base),
     }
@@ -44,7 +44,6 @@ def test_report_datasets_write_the_reports(spark, scratch):
         ("item_matrix", rq.item_matrix),
         ("daily_series", rq.daily_series),
         ("churn_last_events", rq.churn_last_events),
-        ("newest_users", rq.newest_users),
     ):
         assert same_rows(spark.read.parquet(summary[name]["path"]), fn(spark, base)), name
 
