@@ -13,6 +13,7 @@ from playpulse.functions.params import param
 from playpulse.operators.flatten import complete_param_registry
 from playpulse.operators.refresh import refresh_sessions
 from playpulse.plans import event_queries as ev
+from playpulse.plans import io_queries as io
 from playpulse.plans import jobs
 from playpulse.plans import report_queries as rq
 from playpulse.plans.context import Inputs
@@ -170,3 +171,10 @@ def test_further_struct_fields_become_columns(spark, scratch):
     raw.write.parquet(f"{scratch}/raw_events.parquet")
     assert ev.flatten_structs(spark, scratch).first().geo__metro == "M"
 
+
+def test_ingest_jobs_continue_in_their_folder(spark, base, scratch):
+    spark.createDataFrame([], shards.LEDGER).write.mode("overwrite").parquet(f"{base}/shard_ledger.parquet")
+    assert io.incremental_shard_ingest(spark, base, f"{scratch}/ingest").count() == len(ROWS)
+    assert io.incremental_shard_ingest(spark, base, f"{scratch}/ingest").count() == 0
+    for _ in range(2):
+        assert io.streaming_shard_ingest(spark, base, f"{scratch}/stream").count() == len(ROWS)
