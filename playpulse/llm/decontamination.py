@@ -1,7 +1,8 @@
 """Benchmark decontamination: find test items that training documents contain.
 
 The test items form a small BM25 index. Every passage of every document is a query against
-it, and items that score above a threshold are then checked for word-for-word overlap.
+it, and items that score above a threshold are then aligned with the document, word by word and
+in order, so that a copy with a few changed words is found too.
 """
 
 from __future__ import annotations
@@ -27,16 +28,25 @@ HITS = "array<struct<item:int,score:double,question_overlap:double,answer_overla
 STEP = 32  # words from one passage to the next; a passage is two steps long
 PIECE = 40  # longer items are indexed in pieces of at most so many words
 BLOCK = 8  # pieces with a common upper bound
-RUN = 5  # words in a row that count as overlap
+PART = 5  # words that a question or an answer has at least when it is aligned
 
 
 def terms(text: str) -> list[str]:
     return _TERM.findall(text.lower())
 
 
-def runs(words: list[str], size: int) -> set[tuple[str, ...]]:
-    """The runs of ``size`` words in a row."""
-    return set(zip(*(words[i:] for i in range(size))))
+def overlap_share(part: np.ndarray, words: np.ndarray) -> float:
+    """How much of ``part`` some stretch of ``words`` holds in order: 1 less the share of words changed, left out or put in.
+
+    Both are word numbers. The stretch may begin and end anywhere.
+    """
+    place = np.arange(len(words) + 1, dtype=np.int32)
+    edits = np.zeros_like(place)  # of the best stretch that ends at each place
+    for word in part:
+        new = edits + 1
+        np.minimum(new[1:], edits[:-1] + (words != word), out=new[1:])
+        edits = np.minimum.accumulate(new - place) + place
+    return float(len(part) - edits.min()) / len(part)
 
 
 class ItemIndex:
@@ -47,15 +57,15 @@ class ItemIndex:
     """
 
     def __init__(self, texts: list[str], k1: float = 1.2, b: float = 0.75):
-        self.parts = []
+        parts = []
         pieces, self.item = [], []
         for n, text in enumerate(texts):
             words = terms(text)
-            # Both parts get words of the other until they fill a run.
-            size = min(RUN, len(words))
+            # Both parts get words of the other until they are long enough to bear a changed word.
+            size = min(PART, len(words))
             answer = max(size, len(terms(_ANSWER.split(text.rstrip())[-1])))
             question = max(size, len(words) - answer)
-            self.parts.append((size, runs(words[:question], size), runs(words[len(words) - answer :], size)))
+            parts.append((words[:question], words[len(words) - answer :]))
             count = -(-len(words) // PIECE)
             for k in range(count):
                 pieces.append(Counter(words[k * len(words) // count : (k + 1) * len(words) // count]))
@@ -73,6 +83,7 @@ class ItemIndex:
                 postings[w][n] = x / sum(weight.values())
         # Number 0 stands for words that no item has.
         self.number = {w: n for n, w in enumerate(sorted(postings), 1)}
+        self.parts = [tuple(map(self.numbers, both)) for both in parts]
         self.postings: list[dict[int, list]] = [{} for _ in range(len(postings) + 1)]  # by block
         for w, number in self.number.items():
             for n, x in postings[w].items():
@@ -82,17 +93,19 @@ class ItemIndex:
         self.block = np.array([block for held in self.postings for block in held], np.int64)
         self.top = np.array([max(x for _, x in own) for held in self.postings for own in held.values()])
 
-    def search(self, words: list[str], threshold: float) -> dict[int, float]:
+    def numbers(self, words: list[str]) -> np.ndarray:
+        return np.fromiter(map(self.number.get, words, repeat(0)), np.int64, len(words))
+
+    def search(self, words: np.ndarray, threshold: float) -> dict[int, float]:
         """The items that score ``threshold`` or more in some passage, with their best score.
 
         The largest weights of a block bound the score of its pieces. They are added up for
         all passages at once, and only pieces of blocks whose bound reaches the threshold
         are scored.
         """
-        known = np.fromiter(map(self.number.get, words, repeat(0)), np.int64, len(words))
         steps = max(1, -(-len(words) // STEP) - 1)
         # A word counts once in each step; a passage is two steps.
-        own = np.unique(np.arange(len(words)) // STEP * len(self.postings) + known)
+        own = np.unique(np.arange(len(words)) // STEP * len(self.postings) + words)
         step, known = np.divmod(own, len(self.postings))
         size = self.first[known + 1] - self.first[known]
         where = np.repeat(self.first[known] - np.cumsum(size) + size, size) + np.arange(size.sum())
@@ -111,17 +124,12 @@ class ItemIndex:
         return found
 
     def leaks(self, text: str | None, threshold: float, overlap: float) -> list[tuple]:
-        words = terms(text or "")
-        if not words or not self.blocks:
-            return []
-        found = self.search(words, threshold)
-        if not found:
+        words = self.numbers(terms(text or ""))
+        if not len(words) or not self.blocks:
             return []
-        own = {size: runs(words, size) for size in {self.parts[n][0] for n in found}}
         hits = []
-        for n, score in sorted(found.items()):
-            size, question, answer = self.parts[n]
-            shares = len(question & own[size]) / len(question), len(answer & own[size]) / len(answer)
+        for n, score in sorted(self.search(words, threshold).items()):
+            shares = [overlap_share(part, words) for part in self.parts[n]]
             if min(shares) >= overlap:
                 hits.append((n, score, *shares))
         return hits
@@ -138,8 +146,11 @@ def find_leaks(
     """``(doc_id, item_id, score, question_overlap, answer_overlap)`` for the test items that ``docs`` hold.
 
     An item has leaked if a passage of the document scores ``threshold`` or more for it and
-    the document holds at least the share ``overlap`` of the five-word runs of both its
-    question and its answer. There is one row per document and item, none for clean documents.
+    the document holds at least the share ``overlap`` of both its question and its answer, each
+    in order. A word that is changed, left out or put in counts against it, so one in five may
+    be. Parts shorter than five words are taken together with the words next to them; a question
+    whose one-word answer is missing is therefore found as well. There is one row per document
+    and item, none for clean documents.
 
     The items are indexed in shards of about ``shard_chars`` characters, picked by a hash, so
     that the index sent to the executors is bounded; each shard is one pass over the documents.
