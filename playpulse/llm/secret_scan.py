@@ -26,7 +26,9 @@ _ASSIGN_HINTS = ("passw", "secret", "token", "api_key", "apikey")
 _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 #: Every hex match lies in such a run, which is all that the battery looks at.
-_RUN = re.compile(r"[A-Za-z0-9+/]{20,}")
+_RUN = re.compile(r"[A-Za-z0-9+/_-]{20,}")
+#: The parts of a run between the signs that also join ordinary words.
+_PART = re.compile(r"[A-Za-z0-9+/]{20,}")
 
 #: Encodings, narrowest first: pattern of the run, characters in the alphabet.
 ENCODINGS = [
@@ -35,7 +37,8 @@ ENCODINGS = [
     (re.compile(r"[A-Z2-7]+"), 32),
     (re.compile(r"[a-z0-9]+|[A-Z0-9]+"), 36),
     (re.compile(r"[A-Za-z0-9]+"), 62),
-    (re.compile(r"[A-Za-z0-9+/]+"), 64),
+    (re.compile(r"[A-Za-z0-9+/]+|[A-Za-z0-9_-]+"), 64),
+    (re.compile(r"[A-Za-z0-9+/_-]+"), 66),
 ]
 #: The chance that two characters of ordinary text are equal.
 TEXT_COINCIDENCE = 0.065
@@ -78,6 +81,12 @@ def randomness(run: str) -> float:
     return both * (1 - log(both))
 
 
+def token_chance(run: str) -> float:
+    """The smallest chance of the run and its parts, times their number: a key may follow a name, as in ``my-service-<key>``."""
+    tested = {run, *_PART.findall(run)}
+    return min(1.0, len(tested) * min(map(randomness, tested)))
+
+
 def discoveries(chances: list[float], lengths: list[int], rate: float) -> list[bool]:
     """Which chances count as discoveries, by the Benjamini-Hochberg rule weighted by length.
 
@@ -104,7 +113,7 @@ def scan(text: str | None, rate: float = 1e-4) -> list[tuple[str, int, int]]:
     runs = list(_RUN.finditer(text))
     if runs:
         found += [("hex", *m.span()) for m in _HEX.finditer(text)]
-        keep = discoveries([randomness(m[0]) for m in runs], [len(m[0]) for m in runs], rate)
+        keep = discoveries([token_chance(m[0]) for m in runs], [len(m[0]) for m in runs], rate)
         known = list(found)
         for m, good in zip(runs, keep, strict=True):
             if good and not any(a <= m.start() and m.end() <= b for _, a, b in known):
@@ -116,8 +125,8 @@ def secrets(text: Column | str, rate: float = 1e-4) -> Column:
     """The secrets of a text column: an array of ``(kind, start, end)``.
 
     ``assign`` is a value given to a password, token or key, ``access`` an access key id,
-    ``hex`` a long hexadecimal string; ``random`` spans come from the battery of tests and
-    lie in none of these. Null and empty texts have none.
+    ``hex`` a long hexadecimal string; ``random`` spans come from the battery of tests, are
+    whole tokens and lie in none of these. Null and empty texts have none.
     """
 
     @F.pandas_udf(SPANS)
