@@ -6,6 +6,10 @@ addresses. A verdict on one address then holds for the others.
 
 from __future__ import annotations
 
+from html import unescape
+from urllib.parse import urljoin
+
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +18,7 @@ from playpulse.llm.tables import WorkTables
 
 _UPPER, _LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 _LINK = r"(?is)<link\b[^>]*\brel\s*=\s*[\"']?canonical\b[^>]*>"
+_BASE = r"(?is)<base\b[^>]*\bhref\s*=\s*[\"']?\s*([^\"'\s>]+)"
 _REFRESH = r"(?is)<meta\b[^>]*\bhttp-equiv\s*=\s*[\"']?refresh\b[^>]*>"
 
 
@@ -27,21 +32,35 @@ def path_of(url: Column) -> Column:
     return F.coalesce(F.regexp_extract(url, r"(?s)^.*?://[^/?#]*([^?#]*)", 1), F.lit(""))
 
 
+def _full_address(url: str, base: str, target: str) -> str | None:
+    try:
+        return urljoin(urljoin(url, unescape(base)), unescape(target))
+    except ValueError:
+        return None
+
+
+def resolve(url: Column, base: Column, target: Column) -> Column:
+    """The full addresses of targets as a browser finds them; null for what is no address."""
+
+    @F.pandas_udf("string")
+    def resolved(urls: pd.Series, bases: pd.Series, targets: pd.Series) -> pd.Series:
+        return pd.Series([_full_address(*row) for row in zip(urls, bases, targets, strict=True)], dtype=object)
+
+    return resolved(url, base, target)
+
+
 def page_links(pages: DataFrame) -> DataFrame:
     """``(from_url, to_url)``: the canonical link and the refresh target that ``pages(url, html)`` name.
 
-    Targets without a host belong to the page's own host.
+    Relative targets are resolved against the page's address, or the base that the page names;
+    HTML entities in them are decoded.
     """
     canonical = F.regexp_extract(F.regexp_extract("html", _LINK, 0), r"(?is)\bhref\s*=\s*[\"']?\s*([^\"'\s>]+)", 1)
     refresh = F.regexp_extract(F.regexp_extract("html", _REFRESH, 0), r"(?is)\burl\s*=\s*[\"']?\s*([^\"'\s>]+)", 1)
-    rows = pages.where(F.col("url").contains("://")).select("url", F.explode(F.array(canonical, refresh)).alias("to"))
-    scheme, to = F.substring_index("url", "://", 1), F.col("to")
-    whole = (
-        F.when(to.contains("://"), to)
-        .when(to.startswith("//"), F.concat(scheme, F.lit(":"), to))
-        .when(to.startswith("/"), F.concat(scheme, F.lit("://"), host_of(F.col("url")), to))
-    )
-    return rows.select(F.col("url").alias("from_url"), whole.alias("to_url")).where(F.col("to_url").isNotNull())
+    base = F.regexp_extract("html", _BASE, 1)
+    rows = pages.where(F.col("url").contains("://")).select("url", base.alias("base"), F.explode(F.array(canonical, refresh)).alias("to"))
+    links = rows.where("to <> ''").select(F.col("url").alias("from_url"), resolve(F.col("url"), F.col("base"), F.col("to")).alias("to_url"))
+    return links.where(F.col("to_url").contains("://"))
 
 
 def match_rules(addresses: DataFrame, rules: DataFrame) -> DataFrame:

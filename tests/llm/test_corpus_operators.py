@@ -127,6 +127,19 @@ def test_aliases_share_a_verdict(spark):
     assert url_filter.judge_urls(spark, page, rules, moved).first().verdict == "block"
 
 
+def test_relative_targets_are_resolved(spark):
+    pages = [
+        ("http://a.org/x/y?q", "<link rel=canonical href='page.html'>", "http://a.org/x/page.html"),
+        ("http://a.org/x/y", "<link rel=canonical href='../z?a=1&amp;b=2'>", "http://a.org/z?a=1&b=2"),
+        ("http://a.org/x/y?q", '<meta http-equiv=refresh content="0; url=?id=1">', "http://a.org/x/y?id=1"),
+        ("http://a.org/x", "<base href=/k/><link rel=canonical href=l?to=http://b.org/>", "http://a.org/k/l?to=http://b.org/"),
+        ("http://a.org/x", "<link rel=canonical href='mailto:me'>", None),
+    ]
+    table = spark.createDataFrame([p[:2] for p in pages], "url string, html string")
+    found = url_filter.page_links(table).collect()
+    assert sorted(map(tuple, found)) == sorted((url, to) for url, _, to in pages if to)
+
+
 @pytest.fixture(scope="module")
 def encoder():
     with open(tokenizer_path(), encoding="utf-8") as f:
