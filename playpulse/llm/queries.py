@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playpulse.llm.chat_format import read_conversations, render_conversations
+from playpulse.llm.chat_format import fold_events, read_conversations, render_conversations
 from playpulse.llm.decontamination import find_leaks
 from playpulse.llm.language_id import fit_dictionaries, predict_language
 from playpulse.llm.near_duplicates import near_duplicate_groups
@@ -77,8 +77,19 @@ def digest_conversations(rendered: DataFrame) -> DataFrame:
 
 
 def formatted_conversations(conversations: DataFrame) -> DataFrame:
-    """Checksums of all conversations after formatting."""
-    return digest_conversations(render_conversations(conversations))
+    """Checksums of all conversations after formatting.
+
+    ``conversations`` is a log of events or, without the column ``event``, a table of final
+    messages; each of its rows is then an event of its own message, repeated rows too.
+    """
+    events = conversations
+    if "event" not in events.columns:
+        events = events.withColumns({"seq": F.monotonically_increasing_id(), "event": F.lit("message")})
+        events = events.withColumn("turn", F.struct("turn", "seq"))
+    messages = fold_events(events)
+    if events is not conversations:
+        messages = messages.withColumn("turn", F.col("turn.turn"))
+    return digest_conversations(render_conversations(messages))
 
 
 def token_ids(spark: SparkSession, base_dir: str) -> DataFrame:

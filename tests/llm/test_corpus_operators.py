@@ -12,7 +12,7 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from playpulse.llm import chat_format, source_mix, text_quality, token_files, url_filter
-from playpulse.llm.queries import tokenizer_path
+from playpulse.llm.queries import formatted_conversations, tokenizer_path
 
 
 def targets(sizes, weights):
@@ -103,6 +103,15 @@ def test_events_fold_into_final_messages(spark):
     assert folded == [(1, 0, "user", "hi!"), (1, 1, "assistant", "Hey"), (2, 0, None, "odd")]
 
 
+def test_formatting_folds_event_logs_and_keeps_repeated_rows(spark):
+    log = [(1, 1, 0, "message", "user", "hi"), (1, 2, 1, "delta", "assistant", "Hel"), (1, 3, 1, "delta", None, "lo")]
+    events = spark.createDataFrame(log, "conv_id long, seq long, turn long, event string, role string, text string")
+    final = [(1, 0, "user", "hi"), (1, 1, "assistant", "Hello")]
+    messages = spark.createDataFrame(final, "conv_id long, turn long, role string, text string")
+    assert formatted_conversations(events).collect() == formatted_conversations(messages).collect()
+    assert formatted_conversations(messages.union(messages)).first().n_turns == 4
+
+
 def test_aliases_share_a_verdict(spark):
     rules = [("com", "/", "allow"), ("net", "/fr/", "block"), ("bad.com", "/", "block")]
     rules = spark.createDataFrame(rules, "host string, path string, verdict string")
