@@ -12,15 +12,12 @@ from pyspark.sql import functions as F
 
 from playpulse.llm.tables import WorkTables
 
-#: The most common words of each language whose documents are judged.
-COMMON_WORDS = {
-    "de": "der die und in den von zu das mit sich".split(),
-    "en": "the of and to in a is that for it".split(),
-    "es": "de la que el en y a los se del".split(),
-    "fr": "de la le et les des en un du une".split(),
-}
+#: So many of a language's most common words are compared.
+COMMON = 10
+#: Entries of the sketch that finds them: a word with a thousandth of a language's words isn't missed.
+TRACKED = 4096
 #: Character classes; what is left over is a class of its own.
-CLASSES = {"upper": r"\p{Lu}", "lower": r"\p{Ll}", "digit": r"\p{N}", "space": r"\s"}
+CLASSES = {"upper": r"\p{Lu}", "letter": r"[\p{L}\p{M}&&\P{Lu}]", "digit": r"\p{N}", "space": r"\s"}
 WINDOW = 8
 
 
@@ -53,18 +50,40 @@ def repeated_words(words: Column, window: int = WINDOW) -> Column:
     )).cast("long")
 
 
-def measure(docs: DataFrame, common: list[str]) -> DataFrame:
-    """Counts over each whole text of ``docs(doc_id, text, lang)``; a null text has no words."""
+def frequent_words(docs: DataFrame, most: int = 2 * COMMON) -> dict[str, list[str]]:
+    """The most frequent words of each language in ``docs(text, lang)``, counted over all texts; words without a letter are left out.
+
+    The counts come from a sketch, so words of nearly equal counts may change places; take more
+    than are needed and count those.
+    """
+    words = F.explode(F.split(F.lower("text"), r"[\x20\x09-\x0D]+")).alias("word")
+    rows = docs.where(F.col("lang").isNotNull()).select("lang", words)
+    top = rows.groupBy("lang").agg(F.expr(f"approx_top_k(word, {3 * most}, {TRACKED})").alias("top")).collect()
+    return {r.lang: sorted([x[0] for x in r.top if any(map(str.isalpha, x[0]))][:most]) for r in top}
+
+
+def by_language(values: dict[str, list], kind: str) -> Column:
+    """The array that belongs to the row's language, null if there is none."""
+    entries = [x for name, own in sorted(values.items()) for x in (F.lit(name), F.array(*map(F.lit, own)).cast(kind))]
+    return F.try_element_at(F.create_map(*entries), F.col("lang")) if entries else F.lit(None).cast(kind)
+
+
+def measure(docs: DataFrame, common: dict[str, list[str]]) -> DataFrame:
+    """Counts over each whole text of ``docs(doc_id, text, lang)``; a null text has no words.
+
+    ``word_counts`` has those of the words that ``common`` names for the text's language.
+    """
     text = F.coalesce("text", F.lit(""))
     words = F.filter(F.split(text, r"[\x20\x09-\x0D]+"), lambda w: w != "")
     lines = F.filter(F.split(text, "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     rows = docs.select("doc_id", "lang", text.alias("text"), words.alias("words"), lines.alias("lines"))
     # The common words alone, each between two blanks, so that they can be counted one by one.
-    hits = F.filter(F.transform("words", F.lower), lambda w: w.isin(common))
+    hits = F.filter(F.transform("words", F.lower), lambda w: w.isin(sorted({w for own in common.values() for w in own})))
     hits = F.concat(F.lit(" "), F.array_join(hits, "  "), F.lit(" "))
 
-    def count(hits: Column, word: str) -> Column:
-        return ((F.octet_length(hits) - F.octet_length(F.replace(hits, F.lit(f" {word} "), F.lit("")))) / (len(word.encode()) + 2)).cast("long")
+    def count(hits: Column, word: Column) -> Column:
+        left = F.replace(hits, F.concat(F.lit(" "), word, F.lit(" ")), F.lit(""))
+        return ((F.octet_length(hits) - F.octet_length(left)) / (F.octet_length(word) + 2)).cast("long")
 
     return rows.select(
         "doc_id",
@@ -76,67 +95,80 @@ def measure(docs: DataFrame, common: list[str]) -> DataFrame:
         repeated_words(F.col("words")).alias("n_repeat_words"),
         F.length("text").cast("long").alias("n_chars"),
         F.array(*[F.regexp_count("text", F.lit(c)).cast("long") for c in CLASSES.values()]).alias("class_counts"),
-        _let(hits, lambda h: F.array(*[count(h, w) for w in common])).alias("word_counts"),
+        _let(hits, lambda h: F.transform(by_language(common, "array<string>"), lambda w: count(h, w))).alias("word_counts"),
     )
 
 
-def divergence(p: list[Column], q: list[Column]) -> Column:
+def divergence(p: Column, q: Column) -> Column:
     """The Jensen-Shannon distance of two histograms of shares: 0 for equal ones, 1 for disjoint ones."""
 
     def part(a: Column, b: Column) -> Column:
         return F.when(a > 0, a * F.log2(2 * a / (a + b))).otherwise(0.0)
 
-    total = sum((part(a, b) + part(b, a) for a, b in zip(p, q, strict=True)), F.lit(0.0))
-    return F.sqrt(F.greatest(total, F.lit(0.0)) / 2)
+    total = F.aggregate(F.zip_with(p, q, lambda a, b: part(a, b) + part(b, a)), F.lit(0.0), lambda a, b: a + b)
+    return F.when(total.isNotNull(), F.sqrt(F.least(F.greatest(total, F.lit(0.0)), F.lit(2.0)) / 2))
 
 
-def _shares(counts: str, total: str) -> Column:
+def _shares(counts: Column, total: str) -> Column:
     """The counts and what they leave of the total, as shares of it."""
     rest = F.col(total) - F.aggregate(counts, F.lit(0).cast("long"), lambda a, b: a + b)
-    return F.transform(F.concat(F.col(counts), F.array(rest)), lambda n: n / F.greatest(F.col(total), F.lit(1)))
+    return F.transform(F.concat(counts, F.array(rest)), lambda n: n / F.greatest(F.col(total), F.lit(1)))
 
 
 def judge_quality(
     spark: SparkSession,
     docs: DataFrame,
-    common_words: dict[str, list[str]] = COMMON_WORDS,
     min_words: int = 20,
     max_repeated_percent: int = 30,
     max_class_distance: float = 0.22,
     max_word_distance: float = 0.28,
     class_guard: int = 100,
     word_guard: int = 200,
+    min_references: int = 10,
 ) -> DataFrame:
     """The counts of ``measure`` for each row, with ``base_failed``, both distances and ``kept``.
 
     ``base_failed`` marks texts of fewer than ``min_words`` words and those that repeat
-    themselves. The others are compared with the usual text of each language in
-    ``common_words``: the mean histograms of its documents, over all of them. The distance is
-    that to the nearest language. A text is dropped if its character classes or its common
-    words are too far from every language; the guards spare texts of too few words to tell.
-
-    If no document has one of the languages, nothing is compared and the distances are null.
+    themselves. The others are compared with the usual text of the languages in ``lang``: the
+    mean histograms of a language's documents of ``word_guard`` words or more, over all of them.
+    A language with fewer than ``min_references`` of these has no usual text.
+
+    ``class_distance`` is that of the character classes to the nearest language.
+    ``word_distance`` is that of the most common words of the document's own language to their
+    usual shares, and null if the language isn't given or has no usual text. A text is dropped
+    if one of them is too large; the guards spare texts of too few words to tell. If no language
+    has a usual text, both distances are null.
     """
-    common = sorted({w for words in common_words.values() for w in words})
+    common = frequent_words(docs)
     failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeated_percent * F.col("n_words"))
     rows = measure(docs, common).withColumn("base_failed", failed)
     rows = WorkTables(spark, "text-quality").save(rows, "measures")
-    rows = rows.withColumn("classes", _shares("class_counts", "n_chars")).withColumn("words", _shares("word_counts", "n_words"))
-
-    usual = rows.where(~F.col("base_failed") & (F.col("n_words") >= word_guard) & F.col("lang").isin(list(common_words)))
-    sizes = {"classes": len(CLASSES) + 1, "words": len(common) + 1}
-    means = [F.array(*[F.avg(F.col(c)[k]) for k in range(n)]).alias(c) for c, n in sizes.items()]
-    references = usual.groupBy("lang").agg(*means).collect()  # at most one row for each of the given languages
-
-    def nearest(column: str) -> Column:
-        own = [F.col(column)[k] for k in range(sizes[column])]
-        far = [divergence(own, [F.lit(x) for x in r[column]]) for r in sorted(references, key=lambda r: r.lang)]
-        return F.least(*far, F.lit(1.0)) if far else F.lit(None).cast("double")
-
-    rows = rows.withColumn("class_distance", nearest("classes")).withColumn("word_distance", nearest("words"))
+    rows = rows.withColumn("classes", _shares(F.col("class_counts"), "n_chars"))
+
+    usual = rows.where(~F.col("base_failed") & (F.col("n_words") >= word_guard) & F.col("lang").isNotNull())
+    classes = F.array(*[F.avg(F.col("classes")[k]) for k in range(len(CLASSES) + 1)]).alias("classes")
+    means = usual.groupBy("lang").agg(F.count("*").alias("n"), classes)
+    references = sorted(means.where(F.col("n") >= min_references).collect())  # at most one row for each language
+    # Texts with none of the frequent words are no prose and would water down the usual shares.
+    prose = usual.where(F.exists("word_counts", lambda n: n > 0))
+    share = prose.select("lang", F.posexplode(F.transform("word_counts", lambda n: n / F.col("n_words"))).alias("place", "share"))
+    share = share.groupBy("lang", "place").agg(F.avg("share").alias("mean"), F.stddev_pop("share").alias("spread"))
+    # The subject of a few documents may be frequent too, but the others hardly name it.
+    steady = {(r.lang, r.place): r.mean for r in share.collect() if r.mean > r.spread}
+    places, words = {}, {}
+    for r in references:
+        own = sorted((-mean, place) for (lang, place), mean in steady.items() if lang == r.lang)[:COMMON]
+        places[r.lang] = [place for _, place in own]
+        own = [-mean for mean, _ in own]
+        words[r.lang] = [*own, 1 - sum(own)]
+
+    known = F.array(*[F.array(*map(F.lit, r.classes)) for r in references]).cast("array<array<double>>")
+    rows = rows.withColumn("class_distance", F.array_min(F.transform(known, lambda r: divergence(F.col("classes"), r))))
+    counts = F.transform(by_language(places, "array<int>"), lambda k: F.get("word_counts", k))
+    rows = rows.withColumn("word_distance", divergence(_shares(counts, "n_words"), by_language(words, "array<double>")))
     odd = ((F.col("n_words") >= class_guard) & (F.col("class_distance") > max_class_distance)) | (
         (F.col("n_words") >= word_guard) & (F.col("word_distance") > max_word_distance)
     )
     return rows.withColumn("kept", ~F.col("base_failed") & ~F.coalesce(odd, F.lit(False))).drop(
-        "class_counts", "word_counts", "classes", "words", "n_chars"
+        "class_counts", "word_counts", "classes", "n_chars"
     )

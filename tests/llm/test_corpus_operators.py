@@ -75,6 +75,21 @@ def test_unlike_texts_are_dropped(spark):
     assert kept == {i: True for i, *_ in clean} | {100: False, 101: True}
 
 
+def test_every_language_has_its_own_usual_text(spark):
+    common = {"it": "di che la il un per non una sono con".split(), "ru": "и в не на что он как это по но".split(), "ar": "في من على إلى أن ما هذا لا مع كل".split()}
+
+    def text(lang, i):
+        return " ".join(common[lang][k * k % 10] if k % 3 == 0 else f"{common[lang][k % 7]}{common[lang][(i + k) % 10]}{common[lang][i * k % 9]}" for k in range(300))
+
+    rows = [(n * 100 + i, text(lang, i), lang) for n, lang in enumerate(common) for i in range(1, 41)]
+    rows += [(900, text("ar", 3), "fa"), (901, text("it", 3), None)]  # without a usual text
+    rows += [(902, " ".join(f"thing{chr(97 + k % 26)}{chr(97 + k % 23)}" for k in range(300)), "it")]  # no common word at all
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = {r.doc_id: r for r in text_quality.judge_quality(spark, docs, max_repeated_percent=100).collect()}
+    assert [i for i, r in found.items() if not r.kept] == [902]
+    assert [i for i, r in found.items() if r.word_distance is None] == [900, 901]
+
+
 def pieces(*options):
     return st.lists(st.sampled_from(options), max_size=20).map("".join)
 
