@@ -6,6 +6,8 @@ and run, and two entities never share one. All of it is DataFrame functions.
 
 from __future__ import annotations
 
+from hashlib import sha256
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,6 +35,60 @@ _GIVEN = "|".join(n for names in GIVEN_NAMES.values() for n in names)
 NAME = rf"(?<!\p{{L}})(?:{_GIVEN}) \p{{Lu}}\p{{Ll}}++(?:-\p{{Lu}}\p{{Ll}}++)?(?!\p{{L}})"
 
 ENTITY = "|".join([EMAIL, ADDRESS, PHONE, NUMBER, NAME])
+#: Also the words that can be a part of a name found elsewhere in the text.
+MENTION = ENTITY + r"|(?<!\p{L})\p{Lu}\p{Ll}++(?:-\p{Lu}\p{Ll}++)?(?!\p{L})"
+
+
+def _digits(value: Column) -> Column:
+    return F.regexp_replace(value, r"\D", "")
+
+
+def entity_of(value: Column) -> Column:
+    """What a mention stands for, whatever way it is written.
+
+    Addresses are in lower case, numbers are their digits, those without a country code being
+    of +1. A name stands for its surname, after one given name for all that share its endings.
+    """
+    out = F.when(value.contains("@"), F.lower(value)).when(value.rlike(rf"^{ADDRESS}$"), value)
+    out = out.when(value.startswith("+"), F.concat(F.lit("+"), _digits(value)))
+    out = out.when(value.rlike(r"^(\(\d{3}\) ?|\d{3}-)\d{3}-\d{4}$"), F.concat(F.lit("+1"), _digits(value)))
+    first = {}
+    for kind, names in GIVEN_NAMES.items():
+        given = first.setdefault(SURNAME_ENDS.get(kind, ""), names[0])
+        out = out.when(F.substring_index(value, " ", 1).isin(names), F.concat(F.lit(f"{given} "), F.substring_index(value, " ", -1)))
+    return out.otherwise(_digits(value))
+
+
+def new_given_names(key: str) -> dict[str, str]:
+    """Another given name of the same list for each; no two get the same."""
+    out = {}
+    for names in GIVEN_NAMES.values():
+        order = sorted(names, key=lambda n: sha256(f"{key}\x1f{n}".encode()).digest())
+        out |= dict(zip(order, [*order[1:], order[0]], strict=True))
+    return out
+
+
+def written_as(value: Column, entity: Column, surrogate: Column, key: str) -> Column:
+    """The pairs ``(value, new)`` for a mention: itself as its entity's surrogate and, for a name, each of its parts."""
+
+    def pair(value: Column, new: Column) -> Column:
+        return F.struct(value.alias("value"), new.alias("new"))
+
+    given, surname = F.substring_index(value, " ", 1), F.substring_index(value, " ", -1)
+    names = F.create_map(*[F.lit(x) for both in new_given_names(key).items() for x in both])
+    new_given, new_surname = F.try_element_at(names, given), F.substring_index(surrogate, " ", -1)
+    name = F.array(pair(value, F.concat_ws(" ", new_given, new_surname)), pair(given, new_given), pair(surname, new_surname))
+    # A number without its country code has the last digits of the whole one; those that a surrogate has more come last.
+    size, digits = F.length(_digits(entity)), _digits(surrogate)
+    skipped = size - F.length(_digits(value))
+
+    def one(c: Column, i: Column) -> Column:
+        at = skipped + F.length(_digits(F.substring(value, F.lit(1), i + 1)))
+        return F.when(c.rlike(r"^\d$"), F.substring(digits, at, F.lit(1))).otherwise(c)
+
+    number = F.concat(F.array_join(F.transform(F.split(value, ""), one), ""), F.substring(digits, size + 1, F.length(digits)))
+    whole = value.contains("@") | value.rlike(rf"^{ADDRESS}$")
+    return F.when(whole, F.array(pair(value, surrogate))).when(new_given.isNotNull(), name).otherwise(F.array(pair(value, number)))
 
 
 def _fill(value: Column, digest: Column) -> Column:
@@ -56,13 +112,13 @@ def _pick(options: list[str], digest: Column, place: int) -> Column:
     return F.get(F.array(*map(F.lit, options)), number % len(options))
 
 
-def surrogate(value: Column, key: str, attempt: Column) -> Column:
+def surrogate(value: Column, key: str, attempt: int) -> Column:
     """The replacement of one entity: same type, format, gender and script.
 
     An e-mail address keeps its top-level domain, an IP address stays valid, a phone number
-    keeps its country code's first digit, a name gets a given name of the same list.
+    keeps its country code's first digit, a name its given name.
     """
-    digest = F.sha2(F.concat_ws("\x1f", F.lit(key), value, attempt.cast("string")), 256)
+    digest = F.sha2(F.concat_ws("\x1f", F.lit(key), value, F.lit(str(attempt))), 256)
     octets = [F.conv(F.substring(digest, 1 + 2 * k, 2), 16, 10).cast("int") for k in range(4)]
     address = F.concat_ws(".", 1 + octets[0] % 223, *octets[1:])
     ending = F.regexp_extract(value, r"\.\p{L}+$", 0)
@@ -73,7 +129,7 @@ def surrogate(value: Column, key: str, attempt: Column) -> Column:
         syllables = SYLLABLES[kind.split()[1]]
         surname = F.concat(*[_pick(syllables, digest, 5 + 4 * k) for k in range(4)], F.lit(SURNAME_ENDS.get(kind, "")))
         own = F.substring_index(value, " ", 1).isin(names)
-        out = out.when(own, F.concat(_pick(names, digest, 1), F.lit(" "), F.initcap(surname)))
+        out = out.when(own, F.concat(F.substring_index(value, " ", 1), F.lit(" "), F.initcap(surname)))
     return out.otherwise(_fill(value, digest))
 
 
@@ -89,7 +145,7 @@ def assign_surrogates(spark: SparkSession, values: DataFrame, key: str) -> DataF
     settled, attempt = None, 0
     open_ = values
     while True:
-        drawn = open_.select("value", surrogate(F.col("value"), key, F.lit(attempt)).alias("surrogate"))
+        drawn = open_.select("value", surrogate(F.col("value"), key, attempt).alias("surrogate"))
         drawn = work.save(drawn, f"drawn-{attempt}")
         first = drawn.groupBy("surrogate").agg(F.min("value").alias("value"))
         good = first.join(values.select(F.col("value").alias("surrogate")), "surrogate", "left_anti")
@@ -107,27 +163,30 @@ def replace_personal_data(spark: SparkSession, docs: DataFrame, key: str) -> Dat
     """``docs`` with personal data in ``text`` replaced, and the number of replacements as ``n_entities``.
 
     Found are e-mail and IP addresses, phone, card and social-security numbers, and known
-    given names followed by a surname. Texts without any come back unchanged; a null text
+    given names followed by a surname; the given name or surname alone is then replaced in the
+    same text too. An entity has one surrogate however it is written. Texts without any come back unchanged; a null text
     stays null with 0 entities. Rows are matched by their text, so repeated rows and ids
     without a value are treated alike. Other columns are kept.
     """
     work = WorkTables(spark, "personal-data")
     found = docs.select("text", F.regexp_extract_all("text", F.lit(ENTITY), 0).alias("found")).where(F.size("found") > 0)
     found = work.save(found.select(F.sha2("text", 256).alias("_text"), F.array_distinct("found").alias("found")).distinct(), "found")
-    single = found.select("_text", F.explode("found").alias("value"))
+    single = found.select("_text", F.explode("found").alias("mention")).withColumn("value", entity_of(F.col("mention")))
     names = work.save(assign_surrogates(spark, single.select("value"), key), "names")
-    pairs = single.join(names, "value").groupBy("_text")
-    maps = work.save(pairs.agg(F.map_from_entries(F.collect_list(F.struct("value", "surrogate"))).alias("_names")), "maps")
+    new = written_as(F.col("mention"), F.col("value"), F.col("surrogate"), key)
+    pairs = single.join(names, "value").groupBy("_text").agg(F.sort_array(F.flatten(F.collect_list(new))).alias("pairs"))
+    first = F.filter("pairs", lambda x, i: (i == 0) | (F.get("pairs", i - 1)["value"] != x["value"]))
+    maps = work.save(pairs.select("_text", F.map_from_entries(first).alias("_names")), "maps")
 
-    matches = F.regexp_extract_all("text", F.lit(ENTITY), 0)
-    gaps = F.split("text", ENTITY, -1)
+    matches = F.regexp_extract_all("text", F.lit(MENTION), 0)
+    gaps = F.split("text", MENTION, -1)
     new = F.concat(
-        F.array_join(F.zip_with(F.slice(gaps, 1, F.size(matches)), matches, lambda gap, v: F.concat(gap, F.col("_names")[v])), ""),
+        F.array_join(F.zip_with(F.slice(gaps, 1, F.size(matches)), matches, lambda gap, v: F.concat(gap, F.coalesce(F.col("_names")[v], v))), ""),
         F.element_at(gaps, -1),
     )
     rows = docs.select(F.struct(*docs.columns).alias("doc"), "text", F.sha2("text", 256).alias("_text"))
     joined = rows.join(maps, "_text", "left")
     text = F.when(F.col("_names").isNull(), F.col("text")).otherwise(new)
-    count = F.when(F.col("_names").isNull(), 0).otherwise(F.size(matches)).cast("long")
+    count = F.when(F.col("_names").isNull(), 0).otherwise(F.size(F.filter(matches, lambda v: F.col("_names")[v].isNotNull()))).cast("long")
     kept = [c for c in docs.columns if c != "n_entities"]
     return joined.select(*[text.alias(c) if c == "text" else F.col(f"doc.`{c}`") for c in kept], count.alias("n_entities"))
