@@ -115,6 +115,9 @@ def _pick(options: list[str], digest: Column, place: int) -> Column:
 def surrogate(value: Column, key: str, attempt: int) -> Column:
     """The replacement of one entity: same type, format, gender and script.
 
+    It grows with the attempts, so that there is always a free one: an e-mail address by a
+    letter each, a surname by a syllable, a number by a digit after eight attempts.
+
     An e-mail address keeps its top-level domain, an IP address stays valid, a phone number
     keeps its country code's first digit, a name its given name.
     """
@@ -122,15 +125,17 @@ def surrogate(value: Column, key: str, attempt: int) -> Column:
     octets = [F.conv(F.substring(digest, 1 + 2 * k, 2), 16, 10).cast("int") for k in range(4)]
     address = F.concat_ws(".", 1 + octets[0] % 223, *octets[1:])
     ending = F.regexp_extract(value, r"\.\p{L}+$", 0)
-    email = F.concat(_fill(F.substring(value, F.lit(1), F.length(value) - F.length(ending)), digest), ending)
-    phone = F.concat(F.substring(value, 1, 2), _fill(F.substring(value, F.lit(3), F.length(value)), digest))
+    more = F.translate(F.substring(digest, 30, min(attempt, 35)), "0123456789", "ghijklmnop")
+    email = F.concat(more, _fill(F.substring(value, F.lit(1), F.length(value) - F.length(ending)), digest), ending)
+    more_digits = F.translate(F.substring(digest, 30, min(max(attempt - 8, 0), 35)), "abcdef", "012345")
+    phone = F.concat(F.substring(value, 1, 2), _fill(F.substring(value, F.lit(3), F.length(value)), digest), more_digits)
     out = F.when(value.contains("@"), email).when(value.rlike(rf"^{ADDRESS}$"), address).when(value.startswith("+"), phone)
     for kind, names in GIVEN_NAMES.items():
         syllables = SYLLABLES[kind.split()[1]]
-        surname = F.concat(*[_pick(syllables, digest, 5 + 4 * k) for k in range(4)], F.lit(SURNAME_ENDS.get(kind, "")))
+        surname = F.concat(*[_pick(syllables, digest, 5 + 4 * k) for k in range(4 + min(attempt, 11))], F.lit(SURNAME_ENDS.get(kind, "")))
         own = F.substring_index(value, " ", 1).isin(names)
         out = out.when(own, F.concat(F.substring_index(value, " ", 1), F.lit(" "), F.initcap(surname)))
-    return out.otherwise(_fill(value, digest))
+    return out.otherwise(F.concat(_fill(value, digest), more_digits))
 
 
 def assign_surrogates(spark: SparkSession, values: DataFrame, key: str) -> DataFrame:
