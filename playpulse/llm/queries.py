@@ -8,7 +8,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playpulse.llm.chat_format import fold_events, read_conversations, render_conversations
+from playpulse.llm.context_tree import score_texts
 from playpulse.llm.decontamination import find_leaks
+from playpulse.llm.fill_in_middle import fill_in_middle, restore_text
 from playpulse.llm.language_id import fit_dictionaries, predict_language
 from playpulse.llm.near_duplicates import near_duplicate_groups
 from playpulse.llm.personal_data import replace_personal_data
@@ -18,6 +20,7 @@ from playpulse.llm.tables import WorkTables
 from playpulse.llm.text_quality import judge_quality
 from playpulse.llm.token_files import read_token_files, write_token_files
 from playpulse.llm.url_filter import judge_urls
+from playpulse.llm.whitening import whiten
 from playpulse.sources.tables import read_table, work_dir
 
 #: The weights of the sources of a mix, in the order of their names, repeating.
@@ -38,15 +41,15 @@ def tokenizer_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
 
-def held_out(doc_id: Column) -> Column:
-    """A third of the documents, by their id, whose labels no model may learn from."""
-    return F.crc32(doc_id.cast("string")) % 3 == 1
+def held_out(doc_id: Column, folds: int = 3) -> Column:
+    """One in ``folds`` documents, by their id, that no model may learn from."""
+    return F.coalesce(F.crc32(doc_id.cast("string")) % folds == 1, F.lit(False))
 
 
 def document_languages(spark: SparkSession, base_dir: str) -> DataFrame:
     """The language of every document, learnt from the labels of those that aren't held out."""
     docs = read_table(spark, base_dir, "documents")
-    own = F.coalesce(held_out(F.col("doc_id")), F.lit(False))
+    own = held_out(F.col("doc_id"))
     learnt = fit_dictionaries(docs.where(~own))
     return docs.select("doc_id", own.alias("held_out"), predict_language(learnt, "text").alias("p")).select("doc_id", "held_out", "p.*")
 
@@ -135,3 +138,22 @@ def page_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     """Counts of each document's words, signs and repeats, and whether it is worth keeping."""
     return judge_quality(spark, read_table(spark, base_dir, "documents"))
+
+
+def scored_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How probable a language model finds every document; a fifth of them is held out from training."""
+    docs, own = read_table(spark, base_dir, "documents"), held_out(F.col("doc_id"), folds=5)
+    return score_texts(spark, docs, ~own).withColumn("held_out", own)
+
+
+def infilling_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Checksums of every document with its middle moved to the end, and of the text restored from that."""
+    docs = read_table(spark, base_dir, "documents")
+    moved = docs.select("doc_id", fill_in_middle("text", "doc_id").alias("m")).select("doc_id", "m.*")
+    digests = [F.sha2("output", 256).alias("output_sha256"), F.sha2(restore_text("output", "form"), 256).alias("restored_sha256")]
+    return moved.select("doc_id", "n", "form", "prefix_chars", "middle_chars", *digests)
+
+
+def whitened_embeddings(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The first sixteen whitened coordinates of every embedding."""
+    return whiten(spark, read_table(spark, base_dir, "embeddings"))
