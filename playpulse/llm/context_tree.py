@@ -32,7 +32,7 @@ DEPTH = 5
 #: Closes a text; it counts as its last word.
 END = b"\n"
 #: Bytes of text that are handled at once, and that share their rows of the model.
-PIECE_BYTES, BLOCK_BYTES = 1 << 22, 1 << 26
+PIECE_BYTES, BLOCK_BYTES = 1 << 20, 1 << 26
 #: Subtrees of contexts that share so many last bytes are worked out in one task; what lies above is one small table.
 SHARED = 2
 SCORES = "n_tokens long, n_known long, train_tokens long, base_score double, score double, n_bytes long"
@@ -54,25 +54,38 @@ def stream_of(texts: list[list[bytes]]) -> bytes:
     return b"".join(b"%b%b%b" % (b" " * DEPTH, b" ".join(t), END) for t in texts)
 
 
-def byte_keys(stream: bytes) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """The key of every byte of the texts in a stream, and the number of its text, some at a time.
+def byte_keys(stream: bytes) -> Iterator[np.ndarray]:
+    """The key of every byte of a stream but the first ``DEPTH``, some at a time.
 
     A key holds the last byte before it, then the one before that and so on, and the byte itself at the end.
     """
-    codes, text = np.frombuffer(stream, np.uint8), 0
-    for start in range(DEPTH, len(codes), PIECE_BYTES):
-        own = codes[start - DEPTH : start + PIECE_BYTES].astype(np.int64)
-        size = len(own) - DEPTH
-        keys = np.zeros(size, np.int64)
-        for back in range(1, DEPTH + 1):
-            keys = keys << 8 | own[DEPTH - back : DEPTH - back + size]
-        before, byte = own[DEPTH - 1 : -1], own[DEPTH:]
-        keys = keys << 8 | byte
-        ends = np.cumsum(byte == END[0])
-        numbers = text + ends - (byte == END[0])
-        text += int(ends[-1])
-        real = (byte != ord(" ")) | (before != ord(" ")) & (before != END[0])  # not a space that a text begins after
-        yield keys[real], numbers[real]
+    codes = np.frombuffer(stream, np.uint8)
+    # Eight bytes from each place on, read as one number whose last byte is the highest.
+    windows = np.ndarray(len(stream), "<u8", stream + bytes(8), strides=(1,))
+    for start in range(0, len(stream) - DEPTH, PIECE_BYTES):
+        stop = min(start + PIECE_BYTES, len(stream) - DEPTH)
+        keys = windows[start:stop] << 8
+        keys &= (1 << 8 * (DEPTH + 1)) - 1
+        keys |= codes[start + DEPTH : stop + DEPTH]
+        yield keys.view(np.int64)
+
+
+def is_lead(keys: np.ndarray) -> np.ndarray:
+    """Which keys belong to the spaces that a text begins after. No text has a space there itself."""
+    before = keys >> 8 * DEPTH
+    return (keys & 255 == ord(" ")) & ((before == ord(" ")) | (before == END[0]))
+
+
+def sums_by_text(stream: bytes, values: Iterator[np.ndarray], texts: int) -> np.ndarray:
+    """The values of a stream's bytes, which come as those of ``byte_keys`` do, summed for each text."""
+    ends = np.flatnonzero(np.frombuffer(stream, np.uint8)[DEPTH:] == END[0])
+    sums, done = np.zeros(texts), 0
+    for own in values:
+        first, last = np.searchsorted(ends, (done, done + len(own) - 1))
+        starts = np.append(0, ends[first:last] + 1 - done)
+        sums[first : last + 1] += np.add.reduceat(own, starts)
+        done += len(own)
+    return sums
 
 
 def log_gamma(x: np.ndarray) -> np.ndarray:
@@ -211,7 +224,7 @@ class _Block:
             (self.words if learn else self.others).update(own)
         self.words[END] += len(texts) * learn
         stream = stream_of(texts)
-        for keys, _ in byte_keys(stream):
+        for keys in byte_keys(stream):
             place, found = pd.factorize(keys)
             self.bytes.append(pa.table({"key": found, "n": np.bincount(place, minlength=len(found)) * int(learn)}))
         self.size += len(stream)
@@ -221,6 +234,7 @@ class _Block:
         if not self.bytes:
             return pa.table({"key": pa.array([], pa.int64()), "n": pa.array([], pa.int64())})
         found = pa.concat_tables(self.bytes).group_by("key", use_threads=False).aggregate([("n", "sum")]).rename_columns(["key", "n"])
+        found = found.filter(~is_lead(found["key"].to_numpy()))
         self.words.update(dict.fromkeys(self.others, 0))
         own = pa.table({"key": pa.array([word_key(w) for w in self.words], pa.int64()), "n": pa.array(list(self.words.values()), pa.int64())})
         return pa.concat_tables([found.select(["key", "n"]), own]).sort_by("key")
@@ -231,7 +245,8 @@ def read_blocks(docs: DataFrame, kind: str) -> DataFrame:
 
     A row has either some texts, packed in ``stream``, and their ``ids``, or a ``key`` and the number ``n``.
     """
-    schema = pa.schema([("block", pa.int64()), ("key", pa.int64()), ("n", pa.int64()), ("ids", pa.list_(to_arrow_type(docs.schema["id"].dataType))), ("stream", pa.binary())])
+    ids_type = pa.list_(to_arrow_type(docs.schema["id"].dataType))
+    schema = pa.schema([("block", pa.int64()), ("key", pa.int64()), ("n", pa.int64()), ("ids", ids_type), ("stream", pa.binary())])
 
     def packed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
@@ -290,27 +305,29 @@ def score_texts(spark: SparkSession, docs: DataFrame, learn: Column, id_col: str
     of_words, of_bytes = counts.where("key < 0"), counts.where("key >= 0")
     tokens, distinct = of_words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
     values = byte_probabilities(spark, of_bytes).unionByName(of_words.select("key", F.col("n").cast("double").alias("value")))
-    answers = needed.select(F.col("block").alias("asks"), "key").join(values, "key")
+    answers = needed.select(F.col("block").alias("asks"), "key").join(values.hint("shuffle_hash"), "key")
 
-    def scored(texts: pa.Table, answers: pa.Table) -> pa.Table:
+    def scored(packed: pa.Table, answers: pa.Table) -> pa.Table:
         model = pd.Series(answers["value"].to_numpy(), index=pd.Index(answers["key"].to_numpy()))
         values, index, by_word = model.to_numpy(), model.index, {}
+        by_byte = np.append(values, 0.0)
         everything = tokens + 0.5 * (distinct + 1)
+        unknown = float(np.log10(0.5 / everything))
         coder, out = zstandard.ZstdDecompressor(), []
-        for ids, stream in zip(texts["ids"], texts["stream"], strict=True):
+        for ids, stream in zip(packed["ids"], packed["stream"], strict=True):
             stream = coder.decompress(stream.as_py())
-            score, size = np.zeros(len(ids)), np.zeros(len(ids), np.int64)
-            for keys, numbers in byte_keys(stream):
-                score += np.bincount(numbers, values[index.get_indexer(keys)], len(ids))
-                size += np.bincount(numbers, minlength=len(ids))
+            # What a text begins after isn't in the model; it adds nothing.
+            score = sums_by_text(stream, (by_byte[index.get_indexer(keys)] for keys in byte_keys(stream)), len(ids))
             new = list({*stream.split(), END}.difference(by_word))
             found = values[index.get_indexer([word_key(w) for w in new])]
             by_word.update(zip(new, np.log10((found + 0.5) / everything).tolist(), strict=True))
-            own = [[*map(by_word.__getitem__, t.split()), by_word[END]] for t in stream.split(END)[:-1]]
-            n = [len(t) for t in own]
-            known = [len(t) - t.count(np.log10(0.5 / everything)) for t in own]
-            columns = [ids.values, pa.array(n), pa.array(known), pa.array([tokens] * len(n)), pa.array([sum(t) for t in own]), pa.array(score), pa.array(size)]
-            out.append(pa.table(columns, [id_col, "n_tokens", "n_known", "train_tokens", "base_score", "score", "n_bytes"]))
+            rows = []
+            for own in stream.split(END)[:-1]:
+                shares = [*map(by_word.__getitem__, own.split()), by_word[END]]
+                rows.append((len(shares), len(shares) - shares.count(unknown), tokens, sum(shares), len(own) - DEPTH + 1))
+            names = ["n_tokens", "n_known", "train_tokens", "base_score", "n_bytes"]
+            found = dict(zip(names, map(pa.array, zip(*rows, strict=True)), strict=True))
+            out.append(pa.table({id_col: ids.values, "score": score, **found}).select([id_col, *names[:4], "score", "n_bytes"]))
         return pa.concat_tables(out)
 
     texts = blocks.where("stream is not null").select("block", "ids", "stream")
