@@ -27,37 +27,46 @@ def last_entry(bag: str | Column, key: str) -> Column:
     return F.try_element_at(matches, F.lit(-1))
 
 
-def last_value_map(bag: str | Column) -> Column:
-    """The bag as a map from key to the value of its *last* entry (NULL keys dropped).
-
-    Building the map costs about as much as three single-key lookups, so it pays off
-    when a projection reads many keys of the same bag.
+def distinct_names(names: list[str], taken=()) -> list[str]:
+    """The names, with a number after each that another one equals but for case."""
+    used, out = {t.lower() for t in taken}, []
+    for name in names:
+        free, n = name, 1
+        while free.lower() in used:
+            n += 1
+            free = f"{name}__{n}"
+        used.add(free.lower())
+        out.append(free)
+    return out
+
+
+def typed_columns_from_bags(df: DataFrame, wanted: list[tuple[str, str, str, str]]) -> DataFrame:
+    """Add one typed column for each ``(bag, key, type, name)``, all of them in one projection.
+
+    Each bag becomes a map from key to last value. Its entries are sorted by key and place first,
+    so that an entry is the last of its key if the next one has another. The steps are
+    projections of their own, which Catalyst computes once per row instead of once per column.
     """
-    b = F.col(bag) if isinstance(bag, str) else bag
+    bags = {bag: f"__bag{i}" for i, bag in enumerate(dict.fromkeys(w[0] for w in wanted))}
+    own = [quoted(c) for c in df.columns]
 
-    def is_last(e, i):
-        later = F.slice(b, i + 2, F.greatest(F.size(b), F.lit(1)))
-        return e["key"].isNotNull() & ~F.exists(later, lambda x: x["key"].eqNullSafe(e["key"]))
+    def placed(e, i):
+        return F.struct(e["key"].alias("key"), i.alias("place"), e["value"].alias("value"))
 
-    return F.map_from_entries(F.filter(b, is_last))
+    def last_values(name: str) -> Column:
+        last = F.filter(name, lambda e, i: e["key"].isNotNull() & ~F.get(name, i + 1)["key"].eqNullSafe(e["key"]))
+        return F.map_from_entries(F.transform(last, lambda e: F.struct(e["key"], e["value"])))
 
+    entries = df.select(*own, *[F.sort_array(F.transform(bag, placed)).alias(name) for bag, name in bags.items()])
+    maps = entries.select(*own, *[last_values(name).alias(name) for name in bags.values()])
+    found = [F.struct(F.try_element_at(bags[bag], F.lit(key)).alias("value")).alias(f"__v{i}") for i, (bag, key, *_) in enumerate(wanted)]
+    typed = [slot_value(F.col(f"__v{i}"), kind).alias(name) for i, (*_, kind, name) in enumerate(wanted)]
+    return maps.select(*own, *found).select(*own, *typed)
 
-def typed_columns_from_bag(df: DataFrame, bag: str, key_types: list[tuple[str, str, str]]) -> DataFrame:
-    """Add one typed column per ``(key, type, name)`` read from ``bag`` through a single map.
 
-    The map and the looked-up entries are separate projections, so Catalyst keeps each
-    computed once per row instead of inlining them into every reference.
-    """
-    tmp_map = f"__{bag}_map"
-    with_map = df.select("*", last_value_map(bag).alias(tmp_map))
-    looked = with_map.select(
-        *[F.col(f"`{c}`") for c in df.columns],
-        *[F.struct(F.try_element_at(F.col(tmp_map), F.lit(k)).alias("value")).alias(f"__v{i}") for i, (k, _, _) in enumerate(key_types)],
-    )
-    return looked.select(
-        *[F.col(f"`{c}`") for c in df.columns],
-        *[slot_value(F.col(f"__v{i}"), t).alias(name) for i, (_, t, name) in enumerate(key_types)],
-    )
+def quoted(name: str) -> Column:
+    """The column of exactly this name, whatever characters it has."""
+    return F.col("`" + name.replace("`", "``") + "`")
 
 
 def whole_number(x: Column) -> Column:
@@ -75,10 +84,18 @@ def _number(s: Column) -> Column:
 
 
 def _plain_text(x: Column) -> Column:
-    """A double as text without an exponent, as far as 38 digits hold it."""
+    """A double as text without an exponent: the same digits with the decimal point moved."""
     text = x.cast("string")
-    digits = F.regexp_replace(x.try_cast("decimal(38,18)").cast("string"), r"(\.[0-9]+?)0+$", "$1")
-    return F.when(text.contains("E"), F.coalesce(digits, text)).otherwise(text)
+    digits = F.regexp_replace(F.substring_index(text, "E", 1), "[-.]", "")
+    before = F.substring_index(text, "E", -1).try_cast("int") + 1  # digits before the point
+    size = F.length(digits)
+    plain = (
+        F.when(before >= size, F.concat(F.rpad(digits, before, F.lit("0")), F.lit(".0")))
+        .when(before > 0, F.concat(F.substring(digits, F.lit(1), before), F.lit("."), F.substring(digits, before + 1, size)))
+        .otherwise(F.concat(F.lit("0."), F.repeat(F.lit("0"), -before), digits))
+    )
+    plain = F.regexp_replace(plain, r"(\.[0-9]+?)0+$", "$1")
+    return F.when(text.contains("E"), F.concat(F.when(text.startswith("-"), "-").otherwise(""), plain)).otherwise(text)
 
 
 def _no_nan(x: Column) -> Column:

@@ -8,6 +8,7 @@ so it is read once and every map becomes one constant inside the scan's stage.
 from __future__ import annotations
 
 import json
+from zlib import crc32
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -27,9 +28,17 @@ class Vocabulary:
         return cls(df)
 
     def known_label(self, value: Column, map_name: str) -> Column:
-        """Label of ``value`` in ``map_name``; NULL if it has none."""
-        entries = json.dumps(self._maps.get(map_name, {}), sort_keys=True)
-        return F.try_element_at(F.from_json(F.lit(entries), "map<string,string>"), value)
+        """Label of ``value`` in ``map_name``; NULL if it has none.
+
+        The labels lie in groups by a checksum of their code, since Spark searches a map from
+        its start. A row thus looks through one or two labels, however many there are.
+        """
+        labels = self._maps.get(map_name, {})
+        groups: list[dict] = [{} for _ in range(max(1, len(labels)))]
+        for code, label in sorted(labels.items()):
+            groups[crc32(code.encode()) % len(groups)][code] = label
+        group = F.get(F.from_json(F.lit(json.dumps(groups)), "array<map<string,string>>"), (F.crc32(value) % len(groups)).cast("int"))
+        return F.try_element_at(group, value)
 
     def label(self, value: Column, map_name: str) -> Column:
         """Label of ``value`` in ``map_name``, else ``value``."""

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from playpulse.config import DEFAULT, GameConfig
 from playpulse.functions.order import ORDER_COLUMNS, order_by
-from playpulse.functions.params import ParamRegistry, param, typed_columns_from_bag
+from playpulse.functions.params import ParamRegistry, param, typed_columns_from_bags
 from playpulse.functions.time import utc_date
 from playpulse.functions.vocab import Vocabulary
 from playpulse.operators.flatten import PARAM_ORDER
@@ -37,7 +37,7 @@ def event_frame(raw: DataFrame, registry: ParamRegistry, vocab: Vocabulary | Non
     if vocab is not None:
         extra.append(vocab.label(F.col("event_name"), "event_name").alias("event_label"))
     if wide:
-        typed = typed_columns_from_bag(ev, "event_params", [(k, registry.type_of(k), k) for k in keys])
+        typed = typed_columns_from_bags(ev, [("event_params", k, registry.type_of(k), k) for k in keys])
         return typed.select("*", *extra)
     params = [registry.column(k).alias(k) for k in keys]
     return ev.select(*[F.col(c) for c in ev.columns], *params, *extra)

@@ -495,12 +495,12 @@ EVENT_TABLE = {
 }
 
 
-def event_table(enriched: DataFrame) -> DataFrame:
-    """The enriched rows as the table that other tools read; a spend shows its category."""
+def event_table(enriched: DataFrame, more: dict[str, str] | None = None) -> DataFrame:
+    """The enriched rows as the table that other tools read, and ``more`` of their columns by name; a spend shows its category."""
     spend = F.col("event_name") == F.lit("spend_virtual_currency")
     shown = enriched.select(
         "*",
         F.coalesce(F.when(spend, F.col("spend_category")), F.col("spent_to_label")).alias("spent_on"),
         F.when(spend, F.col("shop_consumable_item_label")).alias("bought_item"),
     )
-    return shown.select(*[F.col(c).alias(name) for name, c in EVENT_TABLE.items()])
+    return shown.select(*[F.col(c).alias(name) for name, c in (EVENT_TABLE | (more or {})).items()])

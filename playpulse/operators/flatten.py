@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from playpulse.functions.params import ParamRegistry, typed_columns_from_bag, whole_number
+from playpulse.functions.params import ParamRegistry, distinct_names, typed_columns_from_bags, whole_number
 from playpulse.schema import EVENT_KEY_COLUMNS, STRUCT_COLUMNS
 from playpulse.sources.tables import daily_events
 
@@ -75,9 +75,9 @@ def extract_params(raw: DataFrame, registry: ParamRegistry, scope: str = "event"
     ev = daily_events(raw)
     bag = "event_params" if scope == "event" else "user_properties"
     prefix = "event_params__" if scope == "event" else "user_properties__"
-    keys = [(k, registry.type_of(k, scope), prefix + k) for k in ordered_keys(registry.keys(scope))]
+    keys = [(bag, k, registry.type_of(k, scope), prefix + k) for k in ordered_keys(registry.keys(scope))]
     narrow = ev.select(*key_columns(), bag)
-    return typed_columns_from_bag(narrow, bag, keys).drop(bag)
+    return typed_columns_from_bags(narrow, keys).drop(bag)
 
 
 def struct_field_columns(df: DataFrame, structs=STRUCT_COLUMNS) -> list[Column]:
@@ -247,7 +247,8 @@ def flatten_events(raw: DataFrame, registry_table: DataFrame, registry: ParamReg
     and one column per parameter key seen in any bag (``<bag>__<key>``).
 
     Registered keys take their registered type; other keys take the type their stored
-    slots imply (bigint for int-only, double for float/double-only, else string).
+    slots imply (bigint for int-only, double for float/double-only, else string). Of keys that
+    are equal but for case, the later ones by name get a number.
     """
     if registry is None:
         registry = ParamRegistry.from_table(registry_table)
@@ -261,14 +262,13 @@ def flatten_events(raw: DataFrame, registry_table: DataFrame, registry: ParamReg
     cols = [F.col(c) for c in LISTED_SCALARS if c in ev.columns]
     cols += struct_field_columns(ev)
     out = ev.select(*cols, *[F.col(bag) for _, bag in BAG_SCOPES])
-    for scope in ("event", "user", "item"):
-        keys = [r for r in found if r.scope == scope]
-        if scope == "event":
-            keys = sorted(keys, key=lambda r: (PARAM_ORDER.index(r.param_key) if r.param_key in PARAM_ORDER else len(PARAM_ORDER), r.param_key))
-        specs = [
-            (r.param_key, registry.types.get((scope, r.param_key)) or _inferred_type(r), BAG_PREFIX[scope] + r.param_key)
-            for r in keys
-        ]
-        if specs:
-            out = typed_columns_from_bag(out, BAG_OF[scope], specs)
-    return out.drop(*[bag for _, bag in BAG_SCOPES])
+
+    def place(r) -> tuple:
+        known = r.scope == "event" and r.param_key in PARAM_ORDER
+        return list(BAG_OF).index(r.scope), PARAM_ORDER.index(r.param_key) if known else len(PARAM_ORDER), r.param_key
+
+    found = sorted(found, key=place)
+    names = distinct_names([BAG_PREFIX[r.scope] + r.param_key for r in found], out.columns)
+    types = [registry.types.get((r.scope, r.param_key)) or _inferred_type(r) for r in found]
+    wanted = [(BAG_OF[r.scope], r.param_key, kind, name) for r, kind, name in zip(found, types, names, strict=True)]
+    return typed_columns_from_bags(out, wanted).drop(*BAG_OF.values())

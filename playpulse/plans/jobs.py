@@ -10,10 +10,11 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playpulse.operators import bi, daily, enrich, kpis, questions, refresh, reports, sessions, users
+from playpulse.functions.params import distinct_names, quoted, typed_columns_from_bags
+from playpulse.operators import bi, daily, enrich, flatten, kpis, questions, refresh, reports, sessions, users
 from playpulse.plans.context import Inputs
 from playpulse.schema import ARRAY_COLUMNS
 from playpulse.sources import files, shards
@@ -32,21 +33,31 @@ def materialise_events(i: Inputs, path: str) -> DataFrame:
     return kept(ev.select(*[c for c in ev.columns if c not in ARRAY_COLUMNS]), path)
 
 
-def mart_frames(i: Inputs, work: str) -> dict[str, DataFrame]:
-    """The marts as lazy frames over an event table and user measures written to ``work``."""
+def mart(i: Inputs, name: str, ev: DataFrame, measures: DataFrame | None = None) -> DataFrame:
+    """One mart over typed events; ``measures`` are the user measures, if they are there already."""
     cfg, vocab = i.config, i.vocab
-    ev = materialise_events(i, f"{work}/events")
-    measures = kept(users.user_measures(ev, vocab, cfg), f"{work}/users")
-    return {
-        "sessions": sessions.sessions_mart(ev, vocab, cfg),
-        "users": users.users_mart(measures),
-        "users_meta": users.users_meta(measures),
-        "questions": questions.questions_mart(ev, vocab, cfg),
-        "ads": enrich.ads_mart(ev, vocab, cfg),
-        "daily": daily.daily_mart(ev, cfg),
-        "technical": enrich.technical_events(ev, vocab, config=cfg),
-        "most_active": reports.most_active_users(ev, 100, cfg),
+    if name in ("users", "users_meta") and measures is None:
+        measures = users.user_measures(ev, vocab, cfg)
+    marts = {
+        "sessions": lambda: sessions.sessions_mart(ev, vocab, cfg),
+        "users": lambda: users.users_mart(measures),
+        "users_meta": lambda: users.users_meta(measures),
+        "questions": lambda: questions.questions_mart(ev, vocab, cfg),
+        "ads": lambda: enrich.ads_mart(ev, vocab, cfg),
+        "daily": lambda: daily.daily_mart(ev, cfg),
+        "technical": lambda: enrich.technical_events(ev, vocab, config=cfg),
+        "most_active": lambda: reports.most_active_users(ev, 100, cfg),
     }
+    if name not in marts:
+        raise ValueError(f"unknown mart {name!r}; expected one of {sorted(marts)}")
+    return marts[name]()
+
+
+def mart_frames(i: Inputs, work: str) -> dict[str, DataFrame]:
+    """All marts as lazy frames over an event table and user measures written to ``work``."""
+    ev = materialise_events(i, f"{work}/events")
+    measures = kept(users.user_measures(ev, i.vocab, i.config), f"{work}/users")
+    return {name: mart(i, name, ev, measures) for name in CONTROL_COLUMNS}
 
 
 def _union(parts) -> DataFrame:
@@ -84,6 +95,14 @@ CONTROL_COLUMNS = {
 }
 
 
+def _landed_since(spark: SparkSession, base_dir: str, start_date: str, landed: str | None, work: str) -> Inputs:
+    """The events and shards since a date, from a table of landed shards; without one, those shards are landed first."""
+    if landed is None:
+        landed = f"{work}/landed"
+        shards.write_shards(shards.landable_rows(Inputs(spark, base_dir).raw, start_date), landed)
+    return Inputs(spark, base_dir, landed=landed, since=start_date)
+
+
 def marts_since(
     spark: SparkSession,
     base_dir: str,
@@ -96,18 +115,68 @@ def marts_since(
     ``landed`` is a table of landed shards; without one, the shards since the date are landed first.
     """
     work, out = work_dir(spark, "marts-work"), out_dir or work_dir(spark, "marts")
-    if landed is None:
-        landed = f"{work}/landed"
-        shards.write_shards(shards.landable_rows(Inputs(spark, base_dir).raw, start_date), landed)
-    _write_all(mart_frames(Inputs(spark, base_dir, landed=landed, since=start_date), work), out, spark)
+    _write_all(mart_frames(_landed_since(spark, base_dir, start_date, landed, work), work), out, spark)
     remove_path(spark, work)
     return _union(
-        spark.read.parquet(f"{out}/{mart}").agg(F.count("*").alias("row_count"), F.sum(column).cast("double").alias("total"))
-        .select(F.lit(mart).alias("mart"), "row_count", F.coalesce("total", F.lit(0.0)).alias("control_total"))
-        for mart, column in CONTROL_COLUMNS.items()
+        spark.read.parquet(f"{out}/{name}").agg(F.count("*").alias("row_count"), F.sum(column).cast("double").alias("total"))
+        .select(F.lit(name).alias("mart"), "row_count", F.coalesce("total", F.lit(0.0)).alias("control_total"))
+        for name, column in CONTROL_COLUMNS.items()
     )
 
 
+def mart_since(
+    spark: SparkSession,
+    base_dir: str,
+    name: str = "ads",
+    start_date: str = "2026-03-16",
+    landed: str | None = None,
+    out_dir: str | None = None,
+) -> DataFrame:
+    """Write one mart from the events and shards since a date, as ``marts_since`` does, and no other; returns it.
+
+    Only the columns that the mart needs are read, and no event table is written for it.
+    """
+    work, out = work_dir(spark, "mart-work"), out_dir or work_dir(spark, "marts")
+    i = _landed_since(spark, base_dir, start_date, landed, work)
+    written = kept(mart(i, name, i.events), f"{out}/{name}")
+    remove_path(spark, work)
+    return written
+
+
+#: How the columns of each bag's parameters begin in the complete event table.
+NEW_PREFIX = {"event": "event_params__", "user": "user__", "item": "item_params__"}
+
+
+def complete_event_table(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the enriched event table with a typed column for every parameter key of the data, declared or not.
+
+    Returns what the undeclared ones hold: for each key and event, the rows with a value and the
+    number of different values, counted in the written table.
+    """
+    i, out = Inputs(spark, base_dir), out_dir or work_dir(spark, "complete-events")
+    registry = flatten.complete_param_registry(i.raw, i.tables.param_registry).where("is_new")
+    new = registry.orderBy("param_scope", "param_key").collect()  # one row for each column that it adds
+    # Plain names until the end: keys can hold any character.
+    columns = [f"new_param_{n}" for n in range(len(new))]
+    wanted = [(flatten.BAG_OF[r.param_scope], r.param_key, r.value_type, c) for r, c in zip(new, columns, strict=True)]
+    enriched = enrich.enriched_rows(typed_columns_from_bags(i.raw, wanted), i.registry, i.vocab, i.config)
+    declared = {f"event_params__{k}": k for k in i.registry.keys() if f"event_params__{k}" not in enrich.EVENT_TABLE}
+    names = distinct_names([NEW_PREFIX[r.param_scope] + r.param_key.replace(".", "__") for r in new], [*enrich.EVENT_TABLE, *declared])
+    more = declared | dict(zip(names, columns, strict=True))
+    table = kept(enrich.event_table(enriched, more), out)
+
+    def value(name: str, kind: str) -> Column:
+        return (quoted(name) + 0.0 if kind == "double" else quoted(name)).cast("string")  # 0.0 and -0.0 are one value
+
+    cells = [F.struct(F.lit(n).alias("column"), value(c, r.value_type).alias("value")) for n, (r, c) in enumerate(zip(new, names, strict=True))]
+    schema = "column int, param_scope string, param_key string"
+    keys = spark.createDataFrame([(n, r.param_scope, r.param_key) for n, r in enumerate(new)], schema)
+    held = table.select("event_name", F.inline(F.array(*cells) if cells else F.from_json(F.lit("[]"), "array<struct<column:int,value:string>>")))
+    values = held.where("value is not null").groupBy("column", "event_name", "value").agg(F.count("*").alias("rows"))
+    counts = values.groupBy("column", "event_name").agg(F.sum("rows").alias("filled_rows"), F.count("*").alias("distinct_values"))
+    return counts.join(F.broadcast(keys), "column").select("param_scope", "param_key", "event_name", "filled_rows", "distinct_values")
+
+
 def report_frames(i: Inputs, work: str, as_of: str) -> dict[str, DataFrame]:
     """The report datasets as lazy frames over an event table and question ratios written to ``work``."""
     cfg, vocab = i.config, i.vocab

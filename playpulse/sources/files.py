@@ -25,12 +25,14 @@ def decode_json_column(text: Column, dtype: DataType) -> Column:
     """Parse JSON text into ``dtype``. NULL text gives NULL. Empty, ``null`` or malformed text
     gives NULL for arrays and a struct of NULL fields for structs.
 
-    Text after the value is malformed, so the text is read as the one element of an array.
-    Whole numbers are read as text first, since exports also write them in quotes.
+    Text after the value is malformed, so the text is read as one member of an object, and the
+    member behind it must come out too. Whole numbers are read as text first, since exports also
+    write them in quotes.
     """
     options = {"mode": "PERMISSIVE", "allowSingleQuotes": "false"}
-    values = F.from_json(F.concat(F.lit("["), text, F.lit("]")), ArrayType(_with_text_numbers(dtype)), options)
-    parsed = F.when(F.size(values) == 1, F.get(values, F.lit(0)).try_cast(dtype))
+    around = StructType([StructField("value", _with_text_numbers(dtype)), StructField("end", LongType())])
+    read = F.from_json(F.concat(F.lit('{"value":'), text, F.lit(',"end":1}')), around, options)
+    parsed = F.when(read["end"] == 1, read["value"].try_cast(dtype))
     if isinstance(dtype, StructType):
         return F.when(text.isNull(), F.lit(None).cast(dtype)).otherwise(F.coalesce(parsed, _null_struct(dtype)))
     return parsed

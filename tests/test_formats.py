@@ -35,6 +35,7 @@ def test_json_decoding_of_bad_texts(spark):
         ('{"country": "Tü', '[{"key": "a", "val'),
         ("", ""),
         ("null", "null"),
+        ('{"country": "X"}] junk', '[{"key": "a", "value": {"int_value": 5}}]]'),
         (None, None),
     ]
     df = spark.createDataFrame(texts, "geo string, event_params string")
@@ -46,10 +47,10 @@ def test_json_decoding_of_bad_texts(spark):
     assert out[0]["geo"]["country"] == "Türkiye" and out[0]["geo"]["city"] == "İstanbul"
     assert out[0]["event_params"][0]["value"]["int_value"] == 5
     assert out[1]["geo"]["country"] == "Türkiye" and out[1]["geo"]["region"] is None
-    for i in (2, 3, 4):
+    for i in (2, 3, 4, 5):
         assert out[i]["geo"] is not None and all(v is None for v in out[i]["geo"])
         assert out[i]["event_params"] is None
-    assert out[5]["geo"] is None and out[5]["event_params"] is None
+    assert out[6]["geo"] is None and out[6]["event_params"] is None
 
 
 def test_decode_export_matches_schema(spark, scratch):

@@ -3,7 +3,7 @@
 from pyspark.sql import functions as F
 
 from playpulse.functions.codes import mini_game_fields, question_index, spend_fields
-from playpulse.functions.params import last_entry, param, slot_value, typed_columns_from_bag
+from playpulse.functions.params import last_entry, param, slot_value, typed_columns_from_bags
 from playpulse.functions.rounding import rnd, safe_ratio
 from playpulse.functions.time import daypart, weekday_name, weekend_label
 from playpulse.functions.vocab import Vocabulary
@@ -137,4 +137,13 @@ def test_both_bag_lookups_agree_on_null_and_repeated_keys(spark):
     df = spark.createDataFrame(rows, f"bag array<struct<key:string,value:{value}>>")
     wanted = [("a", "string", "a"), ("b", "bigint", "b"), ("c", "bigint", "c"), ("d", "bigint", "d")]
     one = df.select(*[slot_value(last_entry("bag", k), t).alias(n) for k, t, n in wanted]).first()
-    assert tuple(one) == tuple(typed_columns_from_bag(df, "bag", wanted).select("a", "b", "c", "d").first()) == ("x", None, 7, None)
+    typed = typed_columns_from_bags(df, [("bag", *w) for w in wanted])
+    assert tuple(one) == tuple(typed.select("a", "b", "c", "d").first()) == ("x", None, 7, None)
+
+
+def test_numbers_become_plain_text(spark):
+    value = "struct<string_value:string,int_value:bigint,float_value:double,double_value:double>"
+    numbers = {1e25: "1" + "0" * 25 + ".0", 1.5e-19: "0." + "0" * 18 + "15", -1.25e9: "-1250000000.0", 1.2345678e7: "12345678.0", 0.5: "0.5", -1.234e-5: "-0.00001234"}
+    numbers |= {12345678.25: "12345678.25"}
+    df = spark.createDataFrame([(x, [("k", (None, None, None, x))]) for x in numbers], f"x double, bag array<struct<key:string,value:{value}>>")
+    assert {r.x: r.text for r in df.select("x", param("k", "string", "bag").alias("text")).collect()} == numbers

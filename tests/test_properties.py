@@ -116,7 +116,8 @@ def test_csv_exports_follow_their_headers(spark):
     out = {r["export_name"]: r for r in jobs.csv_mart_export(spark, base).collect()}
     for name, r in out.items():
         expected = [x.column_name for x in headers.where(F.col("export_name") == name).orderBy("position").collect()]
-        assert spark.read.option("header", True).csv(r["path"]).columns == expected
+        written = spark.read.option("header", True).csv(r["path"]).columns
+        assert written == expected if name in jobs.CONFORMED else written and not expected
         assert r["rows"] > 0
 
 
