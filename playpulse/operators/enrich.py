@@ -19,15 +19,15 @@ from playpulse.functions.codes import (
     question_index,
     spend_fields,
 )
-from playpulse.functions.order import ORDER_COLUMNS, SESSION_KEYS, order_by
-from playpulse.functions.params import ParamRegistry, param
+from playpulse.functions.order import ORDER_COLUMNS, SESSION_KEYS
+from playpulse.functions.params import ParamRegistry, param, quoted
 from playpulse.functions.rounding import rnd
 from playpulse.functions.time import daypart, time_of_day, utc_date, utc_timestamp, weekday_name, weekend_label
 from playpulse.functions.vocab import Vocabulary
 from playpulse.operators.base import SESSION_PARTITION, event_frame, in_session, session_salt
 from playpulse.operators.ordered import ordered_scan
 from playpulse.schema import EVENT_KEY_COLUMNS
-from playpulse.sources.tables import daily_events
+from playpulse.sources.tables import daily_events, stored
 
 US_PER_DAY = 86_400_000_000
 
@@ -90,12 +90,13 @@ def _salted(df: DataFrame) -> DataFrame:
     return df.withColumn("session_salt", session_salt())
 
 
-def with_filled_progress(df: DataFrame) -> DataFrame:
+def with_filled_progress(df: DataFrame, store: bool = False) -> DataFrame:
     """Carry character, tier and counter forward within each session (rows outside
-    sessions keep their own values); needs ``ga_session_id`` and the progress columns."""
+    sessions keep their own values); needs ``ga_session_id`` and the progress columns.
+    ``store`` is that of ``ordered_scan``."""
     progress = ("character_name", "current_tier", "current_qi")
     s = _salted(df).select("*", *[F.col(c).alias("__own_" + c) for c in progress])
-    filled = ordered_scan(s, SESSION_PARTITION, fill=progress)
+    filled = ordered_scan(s, SESSION_PARTITION, fill=progress, store=store)
     keep = [c for c in df.columns if c not in progress]
     return filled.select(
         *keep, *[F.when(in_session(), F.col(c)).otherwise(F.col("__own_" + c)).alias(c) for c in progress]
@@ -104,7 +105,7 @@ def with_filled_progress(df: DataFrame) -> DataFrame:
 
 def forward_fill_progress(raw: DataFrame, registry: ParamRegistry) -> DataFrame:
     ev = daily_events(raw).select(*_keys(), "event_previous_timestamp", *_progress_typed(registry))
-    out = with_filled_progress(ev)
+    out = with_filled_progress(ev, store=True)
     return out.select(*EVENT_KEY_COLUMNS, "ga_session_id", "character_name", "current_tier", "current_qi")
 
 
@@ -122,7 +123,7 @@ def question_columns(vocab: Vocabulary, config: GameConfig = DEFAULT) -> list[Co
 
 def question_position(raw: DataFrame, registry: ParamRegistry, vocab: Vocabulary, config: GameConfig = DEFAULT) -> DataFrame:
     ev = daily_events(raw).select(*_keys(), "event_previous_timestamp", *_progress_typed(registry))
-    filled = with_filled_progress(ev)
+    filled = with_filled_progress(ev, store=True)
     return filled.select(*EVENT_KEY_COLUMNS, *question_columns(vocab, config))
 
 
@@ -151,12 +152,12 @@ def event_dwell(raw: DataFrame, registry: ParamRegistry) -> DataFrame:
         .select(*_keys(), registry.column("ga_session_id").alias("ga_session_id"))
         .where(in_session())
     )
-    nxt = ordered_scan(ev, ("user_pseudo_id", "ga_session_id"), next_timestamp="__next_ts")
+    nxt = ordered_scan(ev, ("user_pseudo_id", "ga_session_id"), next_timestamp="__next_ts", store=True)
     dwell = F.coalesce(rnd((F.col("__next_ts") - F.col("event_timestamp")) / F.lit(1e6), 3), F.lit(0.0))
     return nxt.select(*EVENT_KEY_COLUMNS, "ga_session_id", dwell.alias("dwell_seconds"))
 
 
-def with_inferred_sessions(df: DataFrame, gap_minutes: float = 30.0, bucket_minutes: int = 60) -> DataFrame:
+def with_inferred_sessions(df: DataFrame, gap_minutes: float = 30.0) -> DataFrame:
     """Add ``inferred_session_id`` and ``is_inferred`` to a frame with ``user_pseudo_id``,
     ``ga_session_id`` and the order columns.
 
@@ -164,63 +165,43 @@ def with_inferred_sessions(df: DataFrame, gap_minutes: float = 30.0, bucket_minu
     sessions wherever the gap to the previous such row exceeds ``gap_minutes``; the id is
     the epoch second of the session's first row. Rows without a user get NULL.
 
-    A per-user window would put a heavy user (a test device can hold a large share of all
-    rows) into one task. Rows are instead ordered within (user, time bucket); the only
-    cross-bucket facts a row needs, the previous row's time and the latest session start
-    before its bucket, come from a per-bucket summary that is tiny and exact.
+    Sessions are merged intervals: all rows of a time slot as long as the gap belong
+    together, so only the first and last time of each slot are needed, and partial aggregation finds
+    them before any shuffle. The rows themselves enter no window.
     """
-    gap_us = int(round(gap_minutes * 60_000_000))
-    bucket_us = int(bucket_minutes) * 60_000_000
-    ub = ("user_pseudo_id", "__lacks", "__bucket")
-    marked = df.select(
-        "*",
-        (F.col("ga_session_id").isNull() & F.col("user_pseudo_id").isNotNull()).alias("__lacks"),
-        F.floor(F.col("event_timestamp") / F.lit(bucket_us)).alias("__bucket"),
-    )
-    w_row = Window.partitionBy(*ub).orderBy(*order_by())
-    w_prev_buckets = Window.partitionBy("user_pseudo_id", "__lacks").orderBy("__bucket").rowsBetween(Window.unboundedPreceding, -1)
-    step1 = marked.withColumn("__prev_ts", F.lag("event_timestamp").over(w_row))
-    # Summaries come from the windowed frame, which is already partitioned by (user, flag,
-    # bucket): the aggregate needs no exchange and the big shuffle is shared.
-    last_per_bucket = step1.groupBy(*ub).agg(F.max("event_timestamp").alias("__bucket_last"))
-    carried = last_per_bucket.select(*ub, F.max("__bucket_last").over(w_prev_buckets).alias("__before_bucket"))
-    step2 = step1.join(carried, list(ub), "left")
-    prev = F.coalesce(F.col("__prev_ts"), F.col("__before_bucket"))
-    starts = step2.withColumn(
-        "__start_ts",
-        F.when(prev.isNull() | (F.col("event_timestamp") - prev > F.lit(gap_us)), F.col("event_timestamp")),
-    )
-    w_upto = w_row.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    step3 = starts.withColumn("__start_in_bucket", F.last("__start_ts", ignorenulls=True).over(w_upto))
-    start_per_bucket = starts.groupBy(*ub).agg(F.max("__start_ts").alias("__bucket_start"))
-    carried_start = start_per_bucket.select(*ub, F.max("__bucket_start").over(w_prev_buckets).alias("__start_before"))
-    step4 = step3.join(carried_start, list(ub), "left")
-    first_ts = F.coalesce(F.col("__start_in_bucket"), F.col("__start_before"))
-    inferred = F.floor(first_ts / F.lit(1_000_000)).cast("bigint")
-    out = step4.select(
-        *[c for c in df.columns],
-        F.when(F.col("ga_session_id").isNotNull() & F.col("user_pseudo_id").isNotNull(), F.col("ga_session_id"))
-        .when(F.col("__lacks"), inferred)
-        .alias("inferred_session_id"),
-        F.when(F.col("user_pseudo_id").isNotNull(), F.col("__lacks")).alias("is_inferred"),
+    gap_us = max(1, int(round(gap_minutes * 60_000_000)))
+    ts = F.col("event_timestamp")
+    known = F.col("user_pseudo_id").isNotNull()
+    lacks = F.col("ga_session_id").isNull() & known
+    slot = F.floor(ts / F.lit(gap_us))
+
+    slots = df.where(lacks).groupBy(F.col("user_pseudo_id").alias("__user"), slot.alias("__of"))
+    slots = slots.agg(F.min("event_timestamp").alias("first"), F.max("event_timestamp").alias("last"))
+    in_order = Window.partitionBy("__user").orderBy("__of")  # a row for each slot in which the user was active
+    before = F.lag("last").over(in_order)
+    begins = slots.withColumn("start", F.when(before.isNull() | (F.col("first") - before > gap_us), F.col("first")))
+    started = F.last("start", ignorenulls=True).over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    sessions = begins.select("__user", "__of", F.floor(started / F.lit(1_000_000)).cast("bigint").alias("__inferred"))
+
+    # Rows that look for no session get a slot that doesn't exist, another for each, so that they don't meet in one task.
+    nowhere = F.lit(-(1 << 60)) + F.pmod(F.xxhash64(*[F.col(c) for c in ORDER_COLUMNS]), F.lit(1 << 20))
+    rows = df.withColumn("__slot", F.when(lacks, slot).otherwise(nowhere))
+    joined = rows.join(sessions, (F.col("user_pseudo_id") == F.col("__user")) & (F.col("__slot") == F.col("__of")), "left")
+    return joined.select(
+        *[quoted(c) for c in df.columns],
+        F.when(known, F.coalesce("ga_session_id", "__inferred")).alias("inferred_session_id"),
+        F.when(known, lacks).alias("is_inferred"),
     )
-    return out
 
 
-def inferred_sessions(
-    raw: DataFrame,
-    registry: ParamRegistry,
-    gap_minutes: float = 30.0,
-    bucket_minutes: int = 60,
-) -> DataFrame:
+def inferred_sessions(raw: DataFrame, registry: ParamRegistry, gap_minutes: float = 30.0) -> DataFrame:
     """Every event of a known user with its session: the exported id, else a gap-based one."""
     ev = (
         daily_events(raw)
         .where(F.col("user_pseudo_id").isNotNull())
         .select(*_keys(), registry.column("ga_session_id").alias("ga_session_id"))
     )
-    out = with_inferred_sessions(ev, gap_minutes, bucket_minutes)
-    return out.select(*EVENT_KEY_COLUMNS, "inferred_session_id", "is_inferred")
+    return with_inferred_sessions(ev, gap_minutes).select(*EVENT_KEY_COLUMNS, "inferred_session_id", "is_inferred")
 
 
 def invalid_progress(raw: DataFrame, registry: ParamRegistry) -> DataFrame:
@@ -300,6 +281,7 @@ def technical_events(ev: DataFrame, vocab: Vocabulary, keep_order: bool = False,
         *[text_column(ev, k).alias(k) for k in ("menu_name", "ad_network", "ad_instance", "ad_id", "ad_error_code")],
     )
     technical = F.col("event_name").isin(*config.technical_events)
+    base = stored(base, "technical-columns")  # read three times below
     inside = base.where(in_session())
     concerned = inside.where(technical).select(*SESSION_KEYS).distinct()
     before = {"prev_event_name": F.col("event_label"), "prev_event_menu": vocab.label(F.col("menu_name"), "menu_name")}
@@ -406,6 +388,7 @@ def enriched_rows(raw: DataFrame, registry: ParamRegistry, vocab: Vocabulary, co
             "__first": ("min", ts),
             "__last": ("max", ts),
         },
+        store=True,
     )
     dur = F.col("__end") - F.col("__start")
     inside = in_session()

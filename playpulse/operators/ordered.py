@@ -8,16 +8,48 @@ non-NULL values of each bucket, its last row, its first timestamp, and totals ov
 key — is taken from a per-bucket summary with one row per (key, bucket), so the result
 is exact. The summary is an aggregate with map-side partial aggregation, so the only full shuffle
 is the one that orders the rows; the summary, its window and the join back are small.
+
+A bucket that still holds very many rows, of a load test for instance, is cut at places of
+its own event order, so that its parts are of about the same size even if all its rows have one time.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from playpulse.functions.order import ORDER_COLUMNS, order_by
+from playpulse.functions.params import quoted
+from playpulse.sources.tables import stored
 
 BUCKET_MICROS = 3_600_000_000
+#: A bucket of more rows is cut into parts of about so many.
+BUCKET_ROWS = 1_000_000
+#: Rows of such a bucket that are looked at to find the cuts.
+CUT_SAMPLE = 10_000
+
+
+def with_buckets(df: DataFrame, keys: list[str], order, micros: int = BUCKET_MICROS, most_rows: int = BUCKET_ROWS) -> DataFrame:
+    """Add ``__bucket``, the time slot of each row and its part of that; buckets follow the event order within a key."""
+    slot, place = F.floor(F.col("event_timestamp") / F.lit(micros)), F.struct(*order)
+    sizes = df.groupBy(*keys, slot.alias("__slot")).agg(F.count("*").alias("__rows"))
+    large = sizes.where(F.col("__rows") > most_rows).collect()  # fewer than one for every ``most_rows`` rows
+    if not large:
+        return df.withColumn("__bucket", F.struct(slot.alias("slot"), F.lit(0).alias("part")))
+    large = F.broadcast(df.sparkSession.createDataFrame(large, sizes.schema).toDF(*[f"__of{n}" for n in range(len(keys) + 1)], "__rows"))
+    same = reduce(and_, [c.eqNullSafe(F.col(f"__of{n}")) for n, c in enumerate([*map(F.col, keys), slot])])
+    rows = df.join(large, same, "left")
+    looked_at = F.pmod(F.xxhash64(*order), F.greatest(F.floor(F.col("__rows") / CUT_SAMPLE), F.lit(1))) == 0
+    of = [f"__of{n}" for n in range(len(keys) + 1)]
+    seen = rows.where(F.col("__rows").isNotNull() & looked_at).groupBy(*of, "__rows").agg(F.sort_array(F.collect_set(place)).alias("seen"))
+    every = F.greatest(F.ceil(F.size("seen") * F.lit(most_rows) / F.col("__rows")), F.lit(1))
+    cuts = seen.withColumn("every", every).select(*[F.col(c).alias(f"__cut{c}") for c in of], F.filter("seen", lambda _, i: (i + 1) % F.col("every") == 0).alias("cuts"))
+    rows = rows.join(F.broadcast(cuts), reduce(and_, [F.col(c).eqNullSafe(F.col(f"__cut{c}")) for c in of]), "left")
+    part = F.coalesce(F.size(F.filter("cuts", lambda cut: cut <= place)), F.lit(0))
+    return rows.select(*[quoted(c) for c in df.columns], F.struct(slot.alias("slot"), part.alias("part")).alias("__bucket"))
 
 
 def ordered_scan(
@@ -28,10 +60,16 @@ def ordered_scan(
     next_timestamp: str | None = None,
     key_totals: dict | None = None,
     bucket_micros: int = BUCKET_MICROS,
+    bucket_rows: int = BUCKET_ROWS,
     order=ORDER_COLUMNS,
+    store: bool = False,
 ) -> DataFrame:
     """Add ordered-scan columns to ``df`` (which must hold the order columns).
 
+    With ``store`` the rows are written to a table of their own first, so ``df`` is computed once and every
+    step reads only the columns that it needs. Buckets of more than ``bucket_rows`` rows are then cut into
+    parts; that takes a count of the rows, which a lazy frame isn't computed for.
+
     * ``fill``: column names; ``<c>`` is replaced by its last non-NULL value so far in the key.
     * ``prev``: ``{output: expression}`` — the expression's value on the previous row of the key.
     * ``next_timestamp``: output name for the next row's ``event_timestamp`` in the key.
@@ -48,7 +86,10 @@ def ordered_scan(
     bucket_w = Window.partitionBy(*wk)
     ts = F.col("event_timestamp")
 
-    base = df.withColumn("__bucket", F.floor(ts / F.lit(bucket_micros)))
+    if store:
+        base = with_buckets(stored(df, "ordered-rows"), keys, order, bucket_micros, bucket_rows)
+    else:
+        base = df.withColumn("__bucket", F.floor(ts / F.lit(bucket_micros)))
     prev_struct = F.struct(*[expr.alias(name) for name, expr in prev.items()]) if prev else None
     cols = [F.col(f"`{c}`") for c in base.columns]
     summary_aggs = []

@@ -52,7 +52,7 @@ RATIO_COLUMNS = (
 
 def question_counts(ev: DataFrame, vocab: Vocabulary, config: GameConfig = DEFAULT) -> DataFrame:
     """Counts per (user, session, character label, tier, question index), NULL keys dropped."""
-    s = fill_progress(session_rows(ev))
+    s = fill_progress(session_rows(ev), ("menu_name", "answered_wrong", "spent_to", "where_its_spent"))
     keyed = s.select(
         "*",
         vocab.label(F.col("ff_character_name"), "character_name").alias("q_character"),

@@ -22,14 +22,17 @@ SK = ("user_pseudo_id", "ga_session_id")
 PROGRESS = ("character_name", "current_tier", "current_qi")
 
 
-def fill_progress(df: DataFrame, partition=SK) -> DataFrame:
-    """Add ``ff_<c>``: each progress column carried forward within the partition, in event order.
+def fill_progress(df: DataFrame, columns=()) -> DataFrame:
+    """Add ``ff_<c>`` to session rows: each progress column carried forward within the session, in event order.
 
     The scan is bucketed by time (see :mod:`playpulse.operators.ordered`), so a session with
-    a huge number of rows is still spread over many tasks.
+    a huge number of rows is still spread over many tasks. With ``columns``, only those and the keys,
+    order and progress are kept, and written once for the scan. Without, all columns stay for
+    Spark to prune, the scan too if nothing reads its result.
     """
-    copies = df.select("*", *[F.col(c).alias("ff_" + c) for c in PROGRESS])
-    return ordered_scan(copies, partition, fill=["ff_" + c for c in PROGRESS])
+    own = dict.fromkeys([*SK, *ORDER_COLUMNS, *PROGRESS, *columns]) if columns else ["*"]
+    copies = df.select(*own, *[F.col(c).alias("ff_" + c) for c in PROGRESS])
+    return ordered_scan(copies, SK, fill=["ff_" + c for c in PROGRESS], store=bool(columns))
 
 
 def n(cond: Column) -> Column:

@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+import atexit
+import contextlib
 import uuid
 
+from py4j.protocol import Py4JError
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -75,6 +78,26 @@ def work_dir(spark: SparkSession, purpose: str) -> str:
     return f"{base.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+def temporary_dir(spark: SparkSession, purpose: str) -> str:
+    """A fresh folder as of ``work_dir`` whose tables serve this run only; it is deleted when the program ends."""
+    path = work_dir(spark, purpose)
+    atexit.register(_remove_at_end, spark._jvm, spark._jsc.hadoopConfiguration(), path)
+    return path
+
+
+def _remove_at_end(jvm, configuration, path: str) -> None:
+    with contextlib.suppress(Py4JError, OSError):  # the JVM may have ended before
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        hpath.getFileSystem(configuration).delete(hpath, True)
+
+
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """The rows of ``df``, written to a temporary table and read from there: it is computed once, and a lost executor costs no more."""
+    path = temporary_dir(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def remove_path(spark: SparkSession, path: str) -> None:
     """Delete a folder that the calling job wrote itself."""
     hpath = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -97,6 +120,8 @@ __all__ = [
     "read_table",
     "remove_path",
     "shard_date",
+    "stored",
     "table_path",
+    "temporary_dir",
     "work_dir",
 ]

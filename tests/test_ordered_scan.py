@@ -2,11 +2,12 @@
 
 import random
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from playpulse.functions.order import order_by
-from playpulse.operators.ordered import ordered_scan
+from playpulse.functions.order import ORDER_COLUMNS, order_by
+from playpulse.operators.ordered import ordered_scan, with_buckets
 
 
 def made_up_rows(n_keys=4, per_key=120, seed=7):
@@ -22,7 +23,8 @@ def made_up_rows(n_keys=4, per_key=120, seed=7):
     return rows
 
 
-def test_bucketed_scan_equals_plain_windows(spark):
+@pytest.mark.parametrize(("store", "bucket_rows"), [(False, 10**6), (True, 10**6), (True, 7)])
+def test_bucketed_scan_equals_plain_windows(spark, store, bucket_rows):
     df = spark.createDataFrame(
         made_up_rows(),
         "user_pseudo_id string, ga_session_id long, event_timestamp long, event_bundle_sequence_id long, "
@@ -36,7 +38,9 @@ def test_bucketed_scan_equals_plain_windows(spark):
         prev={"prev_carried": F.col("carried"), "prev_name": F.col("event_name")},
         next_timestamp="next_ts",
         key_totals={"first": ("min", F.col("event_timestamp")), "last_v": ("max", F.col("carried"))},
-        bucket_micros=60_000_000,
+        bucket_micros=60_000_000 if bucket_rows > 7 else 10**15,
+        bucket_rows=bucket_rows,
+        store=store,
     )
     w = Window.partitionBy(*keys).orderBy(*order_by())
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
@@ -54,3 +58,15 @@ def test_bucketed_scan_equals_plain_windows(spark):
     assert got.count() == expected.count()
     assert got.exceptAll(expected).count() == 0 and expected.exceptAll(got).count() == 0
     assert df.select(F.floor(F.col("event_timestamp") / 60_000_000)).distinct().count() > 50
+
+
+def test_a_key_with_one_time_is_cut_into_even_parts(spark):
+    # Made-up rows: one session with all its rows at the same time, and a small one.
+    rows = [("a", 1, 5_000_000, i, 1, "e") for i in range(3000)] + [("b", 2, 5_000_000, 1, 1, "e")]
+    df = spark.createDataFrame(
+        rows, "user_pseudo_id string, ga_session_id long, event_timestamp long, event_bundle_sequence_id long, batch_event_index long, event_name string"
+    )
+    parts = with_buckets(df, ["user_pseudo_id", "ga_session_id"], ORDER_COLUMNS, most_rows=500).groupBy("user_pseudo_id", "__bucket")
+    sizes = sorted((r.user_pseudo_id, r["__bucket"].part, r["count"]) for r in parts.count().collect())
+    assert [s[1] for s in sizes] == [*range(len(sizes) - 1), 0] and len(sizes) >= 7
+    assert sum(s[2] for s in sizes) == 3001 and max(s[2] for s in sizes) <= 501
