@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from playpulse.sources.tables import remove_path, work_dir
+from playpulse.sources.tables import remove_path, temporary_dir
 
 #: A word is a run of characters other than the space and the ASCII control white space.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -15,12 +15,13 @@ class WorkTables:
     """Tables that one job writes and reads again, under the session's shared work folder.
 
     Writing a table cuts the lineage: a lost executor costs the work since the last table,
-    and later steps read the rows instead of computing them again.
+    and later steps read the rows instead of computing them again. The tables are deleted when
+    the program ends.
     """
 
     def __init__(self, spark: SparkSession, purpose: str):
         self.spark = spark
-        self.folder = work_dir(spark, purpose)
+        self.folder = temporary_dir(spark, purpose)
 
     def save(self, df: DataFrame, name: str) -> DataFrame:
         path = f"{self.folder}/{name}"
