@@ -6,7 +6,6 @@ dictionary, and the language whose dictionary makes it smallest wins.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,10 +20,9 @@ from playpulse.llm.tables import unit_hash
 UNDETERMINED = "und"
 #: The relative difference in size that halves a language's weight.
 HALVING = 0.01
-#: Texts of fewer bytes follow a lead of so many.
-SHORT, LEAD = 200, 1500
+#: Bytes of its own language that each text follows.
+LEAD = 1500
 PREDICTION = "lang_pred string, score double, rejected boolean"
-_LETTER = re.compile(r"[^\W\d_]")
 
 
 def fit_dictionaries(
@@ -60,8 +58,8 @@ def predict_language(
     """The struct ``(lang_pred, score, rejected)`` of a text column.
 
     The whole text is compressed in blocks of ``block_bytes``, so that a long document can't
-    replace the dictionary by its own beginning. A text below ``SHORT`` bytes follows a lead of
-    the language's own text, which it needs for its savings to show; only what it adds counts.
+    replace the dictionary by its own beginning. The first block follows a lead of the language's
+    own text, which short texts need for their savings to show; only what it adds counts.
     ``score`` is the share of the chosen language when a language's weight halves with every
     ``HALVING`` that its size is above the best. A text is rejected when the runner-up's size
     is less than ``min_margin`` above the best.
@@ -84,7 +82,7 @@ def predict_language(
 
 
 def _coder(sample: bytes, level: int) -> tuple:
-    """A compressor with the language's dictionary, a lead for short texts, and the lead's size."""
+    """A compressor with the language's dictionary, the lead, and the lead's size."""
     lead, rest = sample[:LEAD], sample[LEAD:] or sample
     own = zstandard.ZstdCompressionDict(rest, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
     own.precompute_compress(level=level)
@@ -93,14 +91,12 @@ def _coder(sample: bytes, level: int) -> tuple:
 
 
 def _judged(text: str | None, names: list, coders: list, block_bytes: int, min_margin: float) -> tuple:
-    if not text or not names or not _LETTER.search(text):
+    if not text or not names or not any(map(str.isalpha, text)):
         return UNDETERMINED, 0.0, True
     data = text.lower().encode()
-    if len(data) < SHORT:
-        sizes = [max(len(coder.compress(lead + data)) - size, 1) for coder, lead, size in coders]
-    else:
-        blocks = [data[i : i + block_bytes] for i in range(0, len(data), block_bytes)]
-        sizes = [sum(len(coder.compress(b)) for b in blocks) for coder, _, _ in coders]
+    blocks = [data[i : i + block_bytes] for i in range(block_bytes, len(data), block_bytes)]
+    first = data[:block_bytes]
+    sizes = [max(len(coder.compress(lead + first)) - size, 1) + sum(len(coder.compress(b)) for b in blocks) for coder, lead, size in coders]
     sizes = np.array(sizes, float)
     best = int(sizes.argmin())
     others = np.delete(sizes, best)

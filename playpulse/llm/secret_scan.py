@@ -10,7 +10,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
-from math import comb, erf, log, sqrt
+from math import erf, exp, lgamma, log, sqrt
 
 import pandas as pd
 from pyspark.sql import Column
@@ -27,8 +27,8 @@ _ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 _HEX = re.compile(r"[0-9a-f]{24,}")
 #: Every hex match lies in such a run, which is all that the battery looks at.
 _RUN = re.compile(r"[A-Za-z0-9+/_-]{20,}")
-#: The parts of a run between the signs that also join ordinary words.
-_PART = re.compile(r"[A-Za-z0-9+/]{20,}")
+#: The parts of a run between the signs that also join ordinary words, or folders of a path.
+_PARTS = [re.compile(r"[A-Za-z0-9+/]{20,}"), re.compile(r"[A-Za-z0-9]{20,}")]
 
 #: Encodings, narrowest first: pattern of the run, characters in the alphabet.
 ENCODINGS = [
@@ -42,14 +42,25 @@ ENCODINGS = [
 ]
 #: The chance that two characters of ordinary text are equal.
 TEXT_COINCIDENCE = 0.065
-#: How often ordinary text changes between small letters, capitals, digits and signs.
-TEXT_CHANGES = 0.1
+#: How often ordinary text changes between small letters, capitals, digits and signs; and if it has letters of one case only.
+TEXT_CHANGES, ONE_CASE_CHANGES = 0.1, 0.05
 
 
 def _below(z: float) -> float:
     return (1 + erf(z / sqrt(2))) / 2
 
 
+def at_least(k: int, n: int, p: float) -> float:
+    """The chance of ``k`` or more successes in ``n`` draws of chance ``p``."""
+    term = exp(lgamma(n + 1) - lgamma(k + 1) - lgamma(n - k + 1) + k * log(p) + (n - k) * log(1 - p))
+    total = 0.0
+    while k <= n and (k <= n * p or term > 1e-16 * total):
+        total += term
+        term *= (n - k) / (k + 1) * p / (1 - p)
+        k += 1
+    return min(total, 1.0)
+
+
 def randomness(run: str) -> float:
     """The chance that ordinary text of this length looks as random; 1 if it isn't random either.
 
@@ -75,15 +86,13 @@ def randomness(run: str) -> float:
     uniform = _below((chi - (size - 1) - excess) / sqrt(spread**2 + 4 * excess))
     kinds = [c.isdigit() + 2 * c.isupper() + 4 * c.islower() for c in run]
     changes = sum(a != b for a, b in zip(kinds, kinds[1:], strict=False))
-    p, m = TEXT_CHANGES, n - 1
-    often = sum(comb(m, k) * p**k * (1 - p) ** (m - k) for k in range(changes, m + 1)) if m < 500 else float(changes < 0.2 * m)
-    both = max(uniform * min(often, 1.0), 1e-300)
+    both = max(uniform * at_least(changes, n - 1, ONE_CASE_CHANGES if run in (run.upper(), run.lower()) else TEXT_CHANGES), 1e-300)
     return both * (1 - log(both))
 
 
 def token_chance(run: str) -> float:
     """The smallest chance of the run and its parts, times their number: a key may follow a name, as in ``my-service-<key>``."""
-    tested = {run, *_PART.findall(run)}
+    tested = {run, *(part for pattern in _PARTS for part in pattern.findall(run))}
     return min(1.0, len(tested) * min(map(randomness, tested)))
 
 
@@ -102,7 +111,7 @@ def discoveries(chances: list[float], lengths: list[int], rate: float) -> list[b
     return [p <= limit and limit > 0 for p in weighted]
 
 
-def scan(text: str | None, rate: float = 1e-4) -> list[tuple[str, int, int]]:
+def scan(text: str | None, rate: float = 2e-3) -> list[tuple[str, int, int]]:
     """``(kind, start, end)`` of the secrets of a text, in characters, ordered by start and kind."""
     text = text or ""
     found = []
@@ -121,7 +130,7 @@ def scan(text: str | None, rate: float = 1e-4) -> list[tuple[str, int, int]]:
     return sorted(found, key=lambda s: (s[1], KINDS.index(s[0])))
 
 
-def secrets(text: Column | str, rate: float = 1e-4) -> Column:
+def secrets(text: Column | str, rate: float = 2e-3) -> Column:
     """The secrets of a text column: an array of ``(kind, start, end)``.
 
     ``assign`` is a value given to a password, token or key, ``access`` an access key id,

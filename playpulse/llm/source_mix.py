@@ -8,6 +8,7 @@ All of it is DataFrame functions.
 from __future__ import annotations
 
 from collections.abc import Callable
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,6 +17,8 @@ from playpulse.llm.tables import WORD, WorkTables, unit_hash
 
 #: Sampling keys are grouped in this many ranges for each source; only one range is ever sorted.
 RANGES = 4096
+#: A source's words come this near to its target, as a share of it, if its documents allow it.
+GAP = 0.002
 
 
 def source_targets(sizes: DataFrame, weights: list[float], share: float = 1.0, most_epochs: float = 3.0) -> DataFrame:
@@ -55,7 +58,7 @@ class SourceMix:
 
     A document's key is ``-ln(u) / quality`` with ``u`` drawn from a hash of its id, so reruns
     agree. In each source the documents with the smallest keys are taken until the next one
-    doesn't fit into the target; the remaining one whose size is nearest to the gap fills it.
+    doesn't fit into the target; what is then open is filled by the remaining ones of the nearest size.
 
     Only sums over ranges of keys are needed to find the range in which a source's budget
     ends. Rows are sorted in that range alone, whatever the size of the source.
@@ -101,13 +104,24 @@ class SourceMix:
         last = work.save(last.where(F.col("filled") <= F.col("rest")).select("doc_id", "source", "filled"), "last-range")
         filled = last.groupBy(F.col("source").alias("s")).agg(F.max("filled").alias("filled"))
         gaps = self.limits.join(filled, F.col("source").eqNullSafe(F.col("s")), "left")
-        gaps = gaps.select(F.col("source").alias("s"), (F.col("rest") - F.coalesce("filled", "before")).alias("gap"))
-        open_ = rows.where(self._range() >= F.col("end_range")).join(last.select("doc_id"), "doc_id", "left_anti")
-        open_ = open_.join(work.save(gaps, "gaps"), F.col("source").eqNullSafe(F.col("s")))
-        nearest = F.min(F.struct(F.abs(F.col("size") - F.col("gap")), "key", "doc_id")).alias("nearest")
-        closing = open_.where((F.col("size") > 0) & (F.col("size") < 2 * F.col("gap"))).groupBy("source").agg(nearest)
-        closing = closing.select("nearest.doc_id")
-        taken = last.select("doc_id").unionByName(closing).where(F.col("doc_id").isNotNull()).distinct()
+        gaps = gaps.select(F.col("source").alias("s"), "target", (F.col("rest") - F.coalesce("filled", "before")).alias("gap"))
+        gaps = work.save(gaps, "gaps")
+        left = rows.where(self._range() >= F.col("end_range")).select("doc_id", "source", "size", "key")
+        left = left.where("doc_id is not null and size > 0").join(last.select("doc_id"), "doc_id", "left_anti")
+        taken = last.select("doc_id")
+        # One more document of each source, as near to its gap as can be, until the gap is small or none brings it closer.
+        for step in count():
+            near = left.join(gaps.where(F.col("gap") > F.col("target") * GAP), F.col("source").eqNullSafe(F.col("s")))
+            nearest = F.min(F.struct(F.abs(F.col("size") - F.col("gap")), "key", "doc_id", "size")).alias("nearest")
+            more = near.where(F.col("size") < 2 * F.col("gap")).groupBy("source").agg(nearest).select("source", "nearest.doc_id", "nearest.size")
+            more = work.save(more, f"more-{step}")
+            if more.isEmpty():
+                break
+            taken = taken.unionByName(more.select("doc_id"))
+            left = left.join(F.broadcast(more.select("doc_id")), "doc_id", "left_anti")
+            gaps = gaps.join(more.select("source", "size"), F.col("source").eqNullSafe(F.col("s")), "left")
+            gaps = work.save(gaps.select("s", "target", (F.col("gap") - F.coalesce("size", F.lit(0))).alias("gap")), f"gaps-{step}")
+        taken = taken.where(F.col("doc_id").isNotNull()).distinct()
         self.taken = work.save(taken.withColumn("also", F.lit(1)), "taken")
 
     def _key(self) -> Column:

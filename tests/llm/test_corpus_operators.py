@@ -51,6 +51,17 @@ def test_mix_meets_its_targets(spark):
     assert source_mix.SourceMix(spark, docs.limit(0), [1]).report().count() == 0
 
 
+def test_a_small_source_with_long_documents_meets_its_target(spark):
+    # Few documents of very different sizes, so that the first one that doesn't fit leaves a wide gap.
+    rows = [(i, "w " * (3000 if i % 6 == 0 else 40 + 17 * i), f"s{i % 3}") for i in range(90)]
+    mix = source_mix.SourceMix(spark, spark.createDataFrame(rows, "doc_id long, text string, source string"), [5, 2, 1])
+    taken, targets = Counter(), {}
+    for r in mix.report().collect():
+        taken[r.source] += r.taken
+        targets[r.source] = r.target
+    assert all(abs(taken[s] - t) <= 0.01 * t for s, t in targets.items())
+
+
 def test_quality_counts_equal_plain_definition(spark):
     run = "one two three four five six seven eight"
     texts = [None, "", " \n ", "a", f"{run} x {run}", f"{run} {run} {run}", "same\nsame\n\n other \nsame", "The #1 *the* the $ | the", "é ü\x0bß x " * 30]
