@@ -8,6 +8,8 @@ query does not use, so building the wide frame costs nothing for narrow queries.
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -23,16 +25,22 @@ from playpulse.sources.tables import daily_events
 OUTSIDE_SESSION_SPREAD = 1 << 20
 
 
-def event_frame(raw: DataFrame, registry: ParamRegistry, vocab: Vocabulary | None = None, wide: bool = False) -> DataFrame:
+def event_frame(
+    raw: DataFrame, registry: ParamRegistry, vocab: Vocabulary | None = None, wide: bool = False, keys: Iterable[str] | None = None
+) -> DataFrame:
     """Daily-shard rows with typed parameters, ``utc_date`` and (given a vocabulary) ``event_label``.
 
     With ``wide`` the parameters are read through one key->value map per row, which is
     cheaper when a job keeps every parameter (materialising the event table); otherwise
     each parameter is its own lookup, which Catalyst drops when a query does not use it.
+    Building and analysing all of them takes seconds, so queries that know their ``keys`` name them.
     """
     ev = daily_events(raw)
     # Known parameters are there even if the registry lacks them, as text.
-    keys = [k for k in dict.fromkeys([*registry.keys("event"), *PARAM_ORDER]) if k not in ev.columns]
+    if keys is None:
+        keys = dict.fromkeys([*registry.keys("event"), *PARAM_ORDER])
+    taken = set(ev.columns)
+    keys = [k for k in keys if k not in taken]
     extra = [utc_date("event_timestamp").alias("utc_date")]
     if vocab is not None:
         extra.append(vocab.label(F.col("event_name"), "event_name").alias("event_label"))

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from playpulse.config import DEFAULT, GameConfig
 from playpulse.functions.rounding import rnd, safe_ratio
 from playpulse.functions.time import utc_date
+from playpulse.operators import activity
 
 
 def event_totals(ev: DataFrame, config: GameConfig = DEFAULT) -> DataFrame:
@@ -96,36 +97,9 @@ def kpi_tutorial(ev: DataFrame, config: GameConfig = DEFAULT) -> DataFrame:
     return event_totals(ev, config).select(_tutorial_column())
 
 
-def retention_flags(ev: DataFrame, days=DEFAULT.retention_days) -> DataFrame:
-    """Per user: first date and, for each N, whether the user was active on first date + N.
-
-    Active dates are deduplicated per user first, so a user's date set is bounded by the
-    calendar, not by the user's event volume.
-    """
-    user_days = ev.where(F.col("user_pseudo_id").isNotNull()).select("user_pseudo_id", "utc_date").distinct()
-    per_user = user_days.groupBy("user_pseudo_id").agg(
-        F.min("utc_date").alias("first_date"), F.collect_set("utc_date").alias("dates")
-    )
-    return per_user.select(
-        "user_pseudo_id",
-        *[F.array_contains("dates", F.date_add("first_date", d)).alias(f"day_{d}") for d in days],
-    )
-
-
 def retention(ev: DataFrame, days=DEFAULT.retention_days) -> DataFrame:
     """Share of all users active exactly N days after their first day, one row per N."""
-    flags = retention_flags(ev, days)
-    totals = flags.agg(F.count("*").alias("total_users"), *[F.count_if(F.col(f"day_{d}")).alias(f"r_{d}") for d in days])
-    rows = F.array(
-        *[F.struct(F.lit(d).cast("int").alias("n_days"), F.col(f"r_{d}").alias("retained_users")) for d in days]
-    )
-    long = totals.select("total_users", F.inline(rows))
-    return long.select(
-        "n_days",
-        "total_users",
-        "retained_users",
-        safe_ratio(F.lit(100) * F.col("retained_users"), F.col("total_users"), 2).alias("retention_pct"),
-    )
+    return activity.retention(activity.day_masks(ev), days)
 
 
 KPI_SUMMARY_COLUMNS = (

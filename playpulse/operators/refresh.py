@@ -1,6 +1,6 @@
-"""A session table that is kept between runs and brought up to date with new shards.
+"""Tables that are kept between runs and brought up to date with new shards.
 
-The folder holds the landed shards, their ledger, one folder per state of the session table
+Such a folder holds the landed shards, their ledger, one folder per state of the table
 and a log. A log entry names a shard and the state that first holds it; it is written after
 the state itself, so a run that stopped midway leaves no trace and the next run repeats it.
 
@@ -11,6 +11,7 @@ and merged into the kept measures; shards of earlier runs are not read again.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -40,39 +41,51 @@ def session_parts(ev: DataFrame, config: GameConfig = DEFAULT) -> DataFrame:
     )
 
 
-def refresh_sessions(raw: DataFrame, registry: ParamRegistry, folder: str, config: GameConfig = DEFAULT) -> DataFrame:
-    """Land the shards that ``folder`` lacks and merge their rows into its session table.
+def refresh_table(
+    raw: DataFrame, folder: str, schema: str, merge: Callable[[DataFrame, DataFrame], DataFrame]
+) -> tuple[DataFrame, bool]:
+    """Land the shards that ``folder`` lacks and bring its kept table up to date with them.
 
-    Returns the table with ``refresh_status``: ``new`` for sessions whose rows all came with this
-    run, ``unchanged`` for those without new rows, else ``updated``. One run at a time.
+    ``merge(table, rows)`` gives the new table from the kept one and the rows of new shards.
+    Returns the table and whether there were new shards. One run at a time.
     """
     spark = raw.sparkSession
     incremental_shard_ingest(raw, f"{folder}/events", f"{folder}/ledger")
     log = spark.read.schema(LOG).parquet(f"{folder}/log") if path_exists(spark, f"{folder}/log") else spark.createDataFrame([], LOG)
     last = log.orderBy(F.desc("number")).first()
-    old = spark.read.schema(STATE).parquet(last.state) if last else spark.createDataFrame([], STATE)
+    old = spark.read.schema(schema).parquet(last.state) if last else spark.createDataFrame([], schema)
     pending = read_ledger(spark, f"{folder}/ledger").select("source_table").distinct().join(log, "source_table", "left_anti")
     if pending.isEmpty():
-        return _shown(old.withColumn("refresh_status", F.lit("unchanged")))
-
-    rows = read_landed(spark, f"{folder}/events").join(pending, "source_table", "left_semi")
-    new = session_parts(event_frame(rows, registry), config)
-    o, n = old.alias("o"), new.alias("n")
-    pairs = o.join(n, list(SESSION_KEYS), "full_outer")
-    status = F.when(F.col("o.events").isNull(), "new").when(F.col("n.events").isNull(), "unchanged").otherwise("updated")
-    merged = pairs.select(
-        *SESSION_KEYS,
-        (F.coalesce("o.events", F.lit(0)) + F.coalesce("n.events", F.lit(0))).alias("events"),
-        *[F.least(f"o.{c}", f"n.{c}").alias(c) for c in EARLIEST],
-        *[F.greatest(f"o.{c}", f"n.{c}").alias(c) for c in LATEST],
-        status.alias("refresh_status"),
-    )
-    state = f"{folder}/sessions-{uuid.uuid4().hex}"
-    merged.write.parquet(state)
+        return old, False
+    state = f"{folder}/state-{uuid.uuid4().hex}"
+    merge(old, read_landed(spark, f"{folder}/events").join(pending, "source_table", "left_semi")).write.parquet(state)
     number = last.number + 1 if last else 1
     entries = pending.select(F.lit(number).alias("number"), F.lit(state).alias("state"), "source_table")
     entries.coalesce(1).write.mode("append").parquet(f"{folder}/log")
-    return _shown(spark.read.parquet(state))
+    return spark.read.parquet(state), True
+
+
+def refresh_sessions(raw: DataFrame, registry: ParamRegistry, folder: str, config: GameConfig = DEFAULT) -> DataFrame:
+    """Land the shards that ``folder`` lacks and merge their rows into its session table.
+
+    Returns the table with ``refresh_status``: ``new`` for sessions whose rows all came with this
+    run, ``unchanged`` for those without new rows, else ``updated``. One run at a time.
+    """
+
+    def merge(old: DataFrame, rows: DataFrame) -> DataFrame:
+        new = session_parts(event_frame(rows, registry, keys=["ga_session_id"]), config)
+        pairs = old.alias("o").join(new.alias("n"), list(SESSION_KEYS), "full_outer")
+        status = F.when(F.col("o.events").isNull(), "new").when(F.col("n.events").isNull(), "unchanged").otherwise("updated")
+        return pairs.select(
+            *SESSION_KEYS,
+            (F.coalesce("o.events", F.lit(0)) + F.coalesce("n.events", F.lit(0))).alias("events"),
+            *[F.least(f"o.{c}", f"n.{c}").alias(c) for c in EARLIEST],
+            *[F.greatest(f"o.{c}", f"n.{c}").alias(c) for c in LATEST],
+            status.alias("refresh_status"),
+        )
+
+    table, changed = refresh_table(raw, folder, STATE, merge)
+    return _shown(table if changed else table.withColumn("refresh_status", F.lit("unchanged")))
 
 
 def _shown(state: DataFrame) -> DataFrame:

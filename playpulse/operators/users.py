@@ -2,8 +2,8 @@
 
 User measures are aggregates with map-side partial aggregation, so a very heavy user
 (a test device, say) is combined inside each map task before the shuffle and never lands
-in one task as raw rows. Playtime needs session durations first, so it is a second,
-session-grain aggregate joined on the user key (one row per user on each side).
+in one task as raw rows. Measures that need distinct sessions or session durations are
+aggregated by user and session first and by user then, in one scan of the events.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from playpulse.functions.codes import is_true_text
 from playpulse.functions.order import order_struct
 from playpulse.functions.rounding import rnd
 from playpulse.functions.vocab import Vocabulary
-from playpulse.operators.base import duration_aggregates, session_rows
+from playpulse.operators.base import duration_aggregates
 
 USER = "user_pseudo_id"
 
@@ -27,12 +27,22 @@ def user_rows(ev: DataFrame) -> DataFrame:
     return ev.where(F.col(USER).isNotNull())
 
 
-def _first_non_null(c: Column) -> Column:
-    return F.min_by(c, F.when(c.isNotNull(), order_struct()))
+#: Profile columns that show the first known value of a field, and those that show the last.
+FIRST_KNOWN = {
+    "country": "geo.country",
+    "install_source": "app_info.install_source",
+    "operating_system": "device.operating_system",
+    "operating_system_version": "device.operating_system_version",
+    "is_limited_ad_tracking": "device.is_limited_ad_tracking",
+    "device_language": "device.language",
+    "start_version": "app_info.version",
+}
+LAST_KNOWN = {"version": "app_info.version"}
 
 
-def _last_non_null(c: Column) -> Column:
-    return F.max_by(c, F.when(c.isNotNull(), order_struct()))
+def _placed(value: Column, known: Column) -> Column:
+    """The value behind its place in the event order, where ``known``; the least one is the first."""
+    return F.when(known, F.struct(order_struct().alias("at"), value.alias("value")))
 
 
 def _n(cond: Column) -> Column:
@@ -45,14 +55,8 @@ def profile_aggregates(vocab: Vocabulary) -> list[Column]:
         F.min("utc_date").alias("first_event_date"),
         F.count_distinct("ga_session_id").alias("total_sessions"),
         F.count_distinct(char_label).alias("total_characters_opened"),
-        _first_non_null(F.col("geo.country")).alias("country"),
-        _first_non_null(F.col("app_info.install_source")).alias("install_source"),
-        _first_non_null(F.col("device.operating_system")).alias("operating_system"),
-        _first_non_null(F.col("device.operating_system_version")).alias("operating_system_version"),
-        _first_non_null(F.col("device.is_limited_ad_tracking")).alias("is_limited_ad_tracking"),
-        _first_non_null(F.col("device.language")).alias("device_language"),
-        _last_non_null(F.col("app_info.version")).alias("version"),
-        _first_non_null(F.col("app_info.version")).alias("start_version"),
+        *[F.min(_placed(F.col(c), F.col(c).isNotNull()))["value"].alias(name) for name, c in FIRST_KNOWN.items()],
+        *[F.max(_placed(F.col(c), F.col(c).isNotNull()))["value"].alias(name) for name, c in LAST_KNOWN.items()],
     ]
 
 
@@ -72,20 +76,19 @@ PROFILE_COLUMNS = (
 
 
 def user_profile(ev: DataFrame, vocab: Vocabulary) -> DataFrame:
-    return user_rows(ev).groupBy(USER).agg(*profile_aggregates(vocab))
+    return user_rows(ev).groupBy(USER).agg(*profile_aggregates(vocab)).select(USER, *PROFILE_COLUMNS)
 
 
-def session_durations(ev: DataFrame, config: GameConfig = DEFAULT) -> DataFrame:
-    return session_rows(ev).groupBy(USER, "ga_session_id").agg(*duration_aggregates(config))
+def _playtime_us() -> Column:
+    """From a table of sessions: the sum of their durations. Rows outside a session have none."""
+    return F.coalesce(F.sum(F.when(F.col("ga_session_id").isNotNull(), F.col("duration_us"))), F.lit(0)).alias("playtime_us")
 
 
 def user_playtime(ev: DataFrame, config: GameConfig = DEFAULT) -> DataFrame:
     """Total minutes over all the user's sessions (each once), and the ten-minute flag."""
-    per_user = session_durations(ev, config).groupBy(USER).agg(F.sum("duration_us").alias("playtime_us"))
-    users = user_rows(ev).select(USER).distinct()
-    joined = users.join(per_user, USER, "left")
-    total = F.coalesce(F.col("playtime_us"), F.lit(0))
-    return joined.select(
+    by_session = user_rows(ev).groupBy(USER, "ga_session_id").agg(*duration_aggregates(config))
+    total = F.col("playtime_us")
+    return by_session.groupBy(USER).agg(_playtime_us()).select(
         USER,
         rnd(total / F.lit(6e7), 2).alias("total_playtime_minutes"),
         F.when(total >= F.lit(int(config.ten_minutes_seconds * 1e6)), 1).otherwise(0).alias("passed_10_min"),
@@ -138,14 +141,18 @@ def user_event_counts(ev: DataFrame, vocab: Vocabulary, config: GameConfig = DEF
 
 
 def last_event_aggregate(config: GameConfig = DEFAULT) -> Column:
+    """Date and label of the last event that isn't noise, behind its place in the event order."""
     meaningful = F.coalesce(~F.col("event_name").isin(*config.user_noise_events), F.lit(True))
-    value = F.struct(F.col("utc_date").alias("d"), F.col("event_label").alias("name"))
-    return F.max_by(value, F.when(meaningful, order_struct())).alias("last_event")
+    return F.max(_placed(F.struct(F.col("utc_date").alias("d"), F.col("event_label").alias("name")), meaningful)).alias("last_event")
+
+
+def _last_event_columns() -> list[Column]:
+    last = F.col("last_event.value")
+    return [last["d"].alias("last_event_date"), last["name"].alias("last_event_name")]
 
 
 def user_last_event(ev: DataFrame, config: GameConfig = DEFAULT) -> DataFrame:
-    agg = user_rows(ev).groupBy(USER).agg(last_event_aggregate(config))
-    return agg.select(USER, F.col("last_event.d").alias("last_event_date"), F.col("last_event.name").alias("last_event_name"))
+    return user_rows(ev).groupBy(USER).agg(last_event_aggregate(config)).select(USER, *_last_event_columns())
 
 
 def conversion_aggregates(config: GameConfig = DEFAULT) -> list[Column]:
@@ -184,17 +191,6 @@ def user_video_flags(ev: DataFrame, config: GameConfig = DEFAULT) -> DataFrame:
     )
 
 
-def milestone_aggregates(vocab: Vocabulary) -> list[Column]:
-    char_label = vocab.label(F.col("character_name"), "character_name")
-    return [
-        _n(F.col("event_name") == F.lit("question_completed")).alias("n_completed"),
-        F.count_distinct(char_label).alias("n_characters"),
-        F.count_distinct("ga_session_id").alias("n_sessions"),
-        F.min("utc_date").alias("first_date"),
-        F.max("utc_date").alias("last_date"),
-    ]
-
-
 MILESTONE_COLUMNS = (
     "answered_first_question",
     "answered_second_question",
@@ -211,27 +207,21 @@ def milestone_columns(config: GameConfig = DEFAULT) -> list[Column]:
     def flag(cond):
         return F.coalesce(cond, F.lit(False)).cast("int")
 
-    playtime = F.coalesce(F.col("playtime_us"), F.lit(0))
+    answers = F.col("total_questions_answered")
     return [
-        flag(F.col("n_completed") >= 1).alias("answered_first_question"),
-        flag(F.col("n_completed") >= 2).alias("answered_second_question"),
-        flag(F.col("n_completed") >= 3).alias("answered_third_question"),
-        flag(F.col("n_completed") >= 10).alias("answered_ten_questions"),
-        flag(F.col("n_characters") >= 2).alias("saw_mi"),
-        flag(F.col("n_sessions") >= 2).alias("second_session_started"),
-        flag(F.col("last_date") > F.col("first_date")).alias("second_day_active"),
-        flag(playtime >= F.lit(int(config.ten_minutes_seconds * 1e6))).alias("passed_10_min"),
+        flag(answers >= 1).alias("answered_first_question"),
+        flag(answers >= 2).alias("answered_second_question"),
+        flag(answers >= 3).alias("answered_third_question"),
+        flag(answers >= 10).alias("answered_ten_questions"),
+        flag(F.col("total_characters_opened") >= 2).alias("saw_mi"),
+        flag(F.col("total_sessions") >= 2).alias("second_session_started"),
+        flag(F.col("last_date") > F.col("first_event_date")).alias("second_day_active"),
+        flag(F.col("playtime_us") >= F.lit(int(config.ten_minutes_seconds * 1e6))).alias("passed_10_min"),
     ]
 
 
-def playtime_per_user(ev: DataFrame, config: GameConfig = DEFAULT) -> DataFrame:
-    return session_durations(ev, config).groupBy(USER).agg(F.sum("duration_us").alias("playtime_us"))
-
-
 def user_milestones(ev: DataFrame, vocab: Vocabulary, config: GameConfig = DEFAULT) -> DataFrame:
-    agg = user_rows(ev).groupBy(USER).agg(*milestone_aggregates(vocab))
-    joined = agg.join(playtime_per_user(ev, config), USER, "left")
-    return joined.select(USER, *milestone_columns(config))
+    return user_measures(ev, vocab, config).select(USER, *MILESTONE_COLUMNS)
 
 
 USERS_MART_COLUMNS = (
@@ -285,30 +275,58 @@ USERS_META_COLUMNS = (
 )
 
 
-def user_measures(ev: DataFrame, vocab: Vocabulary, config: GameConfig = DEFAULT) -> DataFrame:
-    """Every user measure from one user-grain aggregate plus the playtime aggregate."""
-    rows = user_rows(with_flag_texts(ev, config))
-    agg = rows.groupBy(USER).agg(
-        *profile_aggregates(vocab),
+def session_level_measures(ev: DataFrame, vocab: Vocabulary, config: GameConfig = DEFAULT) -> DataFrame:
+    """What each session adds to its user's measures; a user's rows outside sessions count as one more."""
+    label = vocab.label(F.col("character_name"), "character_name")
+    return user_rows(with_flag_texts(ev, config)).groupBy(USER, "ga_session_id").agg(
+        F.min("utc_date").alias("first_event_date"),
+        F.max("utc_date").alias("last_date"),
+        F.sort_array(F.collect_set(label)).alias("characters"),
+        *[F.min(_placed(F.col(c), F.col(c).isNotNull())).alias(name) for name, c in FIRST_KNOWN.items()],
+        *[F.max(_placed(F.col(c), F.col(c).isNotNull())).alias(name) for name, c in LAST_KNOWN.items()],
         *count_aggregates(vocab, config),
+        _n(F.col("event_name") == F.lit(config.session_start_event)).alias("session_starts"),
         last_event_aggregate(config),
         *conversion_aggregates(config),
         *video_aggregates(config),
-        _n(F.col("event_name") == F.lit("question_completed")).alias("n_completed"),
-        F.max("utc_date").alias("last_date"),
+        *duration_aggregates(config),
     )
-    joined = _with_spins(agg).join(playtime_per_user(ev, config), USER, "left")
-    playtime = F.coalesce(F.col("playtime_us"), F.lit(0))
-    return joined.select(
-        "*",
-        rnd(playtime / F.lit(6e7), 2).alias("total_playtime_minutes"),
-        F.col("last_event.d").alias("last_event_date"),
-        F.col("last_event.name").alias("last_event_name"),
-        F.col("total_sessions").alias("n_sessions"),
-        F.col("total_characters_opened").alias("n_characters"),
-        F.col("first_event_date").alias("first_date"),
-    ).select(
+
+
+#: Measures of sessions that add up to the user's, and those of which the largest is the user's.
+ADDED = (
+    "total_ads_watched",
+    "total_questions_answered",
+    "game_ended",
+    "app_removed",
+    "Wheel_Impression",
+    "Wheel_Skips",
+    "tutorial_views",
+)
+LARGEST = ("last_date", "tutorial_completed", "wecolme_video_played", "last_event")
+
+
+def user_measures(ev: DataFrame, vocab: Vocabulary, config: GameConfig = DEFAULT) -> DataFrame:
+    """Every user measure from one scan: the events are aggregated by user and session, the sessions by user.
+
+    Distinct sessions are then plain counts. Distinct characters come from the different casts of
+    a user's sessions, whose number depends on the game's characters and not on the events.
+    """
+    agg = session_level_measures(ev, vocab, config).groupBy(USER).agg(
+        F.min("first_event_date").alias("first_event_date"),
+        F.count("ga_session_id").alias("total_sessions"),
+        F.size(F.array_distinct(F.flatten(F.collect_set("characters")))).cast("bigint").alias("total_characters_opened"),
+        *[F.min(name)["value"].alias(name) for name in FIRST_KNOWN],
+        *[F.max(name)["value"].alias(name) for name in LAST_KNOWN],
+        *[F.sum(name).alias(name) for name in ADDED],
+        *[F.max(name).alias(name) for name in (*LARGEST, *config.onboarding_flags)],
+        (F.sum("session_starts") > 1).alias("second_session"),
+        _playtime_us(),
+    )
+    return _with_spins(agg).select(
         "*",
+        rnd(F.col("playtime_us") / F.lit(6e7), 2).alias("total_playtime_minutes"),
+        *_last_event_columns(),
         *milestone_columns(config),
         (F.col("tutorial_views") >= 1).cast("int").alias("video_tutorial_completed"),
     )
@@ -347,14 +365,22 @@ def user_lifecycle(ev: DataFrame, as_of: dt.date | str = "2026-04-13", config: G
         as_of = dt.date.fromisoformat(as_of)
     as_of_lit = F.lit(as_of)
     as_of_us = int(dt.datetime(as_of.year, as_of.month, as_of.day, tzinfo=dt.timezone.utc).timestamp()) * 1_000_000
-    agg = user_rows(ev).groupBy(USER).agg(
+    by_session = user_rows(ev).groupBy(USER, "ga_session_id").agg(
         F.min("event_timestamp").alias("first_us"),
         F.max("event_timestamp").alias("last_us"),
-        F.min("utc_date").alias("first_date"),
-        F.max("utc_date").alias("last_date"),
-        F.count_distinct("ga_session_id").alias("total_sessions"),
-        F.count("*").alias("total_events"),
-        F.count_distinct("utc_date").alias("active_days"),
+        F.count("*").alias("events"),
+        F.sort_array(F.collect_set("utc_date")).alias("dates"),
+    )
+    # The different date sets of a user's sessions are few: most sessions lie within one date.
+    agg = by_session.groupBy(USER).agg(
+        F.min("first_us").alias("first_us"),
+        F.max("last_us").alias("last_us"),
+        F.count("ga_session_id").alias("total_sessions"),
+        F.sum("events").alias("total_events"),
+        F.array_distinct(F.flatten(F.collect_set("dates"))).alias("dates"),
+    )
+    agg = agg.select(
+        "*", F.array_min("dates").alias("first_date"), F.array_max("dates").alias("last_date"), F.size("dates").cast("bigint").alias("active_days")
     )
     lifetime = F.datediff("last_date", "first_date")
     idle = F.datediff(as_of_lit, F.col("last_date"))

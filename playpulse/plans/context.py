@@ -59,6 +59,10 @@ class Inputs:
         """Daily-shard rows with typed parameters, UTC date and event label."""
         return event_frame(self.raw, self.registry, self.vocab)
 
+    def events_with(self, *keys: str) -> DataFrame:
+        """The same rows with these parameters only and without labels."""
+        return event_frame(self.raw, self.registry, keys=keys)
+
     @cached_property
     def wide_events(self) -> DataFrame:
         """The same rows, for jobs that keep every parameter."""

@@ -13,7 +13,7 @@ SK = ("user_pseudo_id", "ga_session_id")
 def session_duration(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every session's duration in seconds, minutes and hours, and its first and last event time."""
     i = Inputs(spark, base_dir)
-    return sessions.session_duration(i.events, i.config)
+    return sessions.session_duration(i.events_with("ga_session_id"), i.config)
 
 
 def _long(i: Inputs, *columns: str) -> DataFrame:
@@ -96,7 +96,7 @@ def user_profile(spark: SparkSession, base_dir: str) -> DataFrame:
 def user_playtime(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per user: total minutes over all sessions and the ten-minute flag."""
     i = Inputs(spark, base_dir)
-    return users.user_playtime(i.events, i.config)
+    return users.user_playtime(i.events_with("ga_session_id"), i.config)
 
 
 def user_event_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -144,7 +144,7 @@ def users_meta(spark: SparkSession, base_dir: str) -> DataFrame:
 def user_lifecycle(spark: SparkSession, base_dir: str, as_of: str = "2026-04-13") -> DataFrame:
     """Per user as of a date: first and last seen, activity, churn, retention and activity flags and status."""
     i = Inputs(spark, base_dir)
-    return users.user_lifecycle(i.events, as_of, i.config)
+    return users.user_lifecycle(i.events_with("ga_session_id"), as_of, i.config)
 
 
 def question_counts(spark: SparkSession, base_dir: str) -> DataFrame:

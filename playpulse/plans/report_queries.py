@@ -6,46 +6,47 @@ from pyspark.sql import DataFrame, SparkSession
 
 from playpulse.operators import daily, enrich, kpis, questions, reports, sessions, users
 from playpulse.plans.context import Inputs
+from playpulse.sources.tables import daily_events
 
 
 def retention(spark: SparkSession, base_dir: str) -> DataFrame:
     """Share of all users active exactly 1, 7 and 30 days after their first day."""
-    return kpis.retention(Inputs(spark, base_dir).events)
+    return kpis.retention(daily_events(Inputs(spark, base_dir).raw))
 
 
 def kpi_volume(spark: SparkSession, base_dir: str) -> DataFrame:
     """First and last date, days covered, total users and users per active day."""
-    return kpis.kpi_volume(Inputs(spark, base_dir).events)
+    return kpis.kpi_volume(Inputs(spark, base_dir).events_with("tutorial_video"))
 
 
 def kpi_sessions(spark: SparkSession, base_dir: str) -> DataFrame:
     """Long sessions, per day, per user, and their mean duration in minutes."""
     i = Inputs(spark, base_dir)
-    return kpis.kpi_sessions(i.events, i.config)
+    return kpis.kpi_sessions(i.events_with("ga_session_id", "tutorial_video"), i.config)
 
 
 def kpi_ads(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rewarded ads watched, per user, per user per day and per long session."""
     i = Inputs(spark, base_dir)
-    return kpis.kpi_ads(i.events, i.config)
+    return kpis.kpi_ads(i.events_with("ga_session_id", "tutorial_video"), i.config)
 
 
 def kpi_stability(spark: SparkSession, base_dir: str) -> DataFrame:
     """App exceptions, and exceptions and ad load failures per long session."""
     i = Inputs(spark, base_dir)
-    return kpis.kpi_stability(i.events, i.config)
+    return kpis.kpi_stability(i.events_with("ga_session_id", "tutorial_video"), i.config)
 
 
 def kpi_tutorial(spark: SparkSession, base_dir: str) -> DataFrame:
     """Percentage of users who completed the tutorial."""
     i = Inputs(spark, base_dir)
-    return kpis.kpi_tutorial(i.events, i.config)
+    return kpis.kpi_tutorial(i.events_with("tutorial_video"), i.config)
 
 
 def kpi_summary(spark: SparkSession, base_dir: str) -> DataFrame:
     """All twenty headline KPIs as one row."""
     i = Inputs(spark, base_dir)
-    return kpis.kpi_summary(i.events, i.config)
+    return kpis.kpi_summary(i.events_with("ga_session_id", "tutorial_video"), i.config)
 
 
 def _ratios(i: Inputs) -> DataFrame:

@@ -2,18 +2,17 @@
 
 Distinct counts cannot be merged from per-batch totals, so each micro-batch is reduced
 to *contributions*: one row per (date, user, session, platform) with its event counts,
-written under the batch id (a replayed batch overwrites its own folder, so a restart
-never double counts). The dates the batch touched are then recomputed from all their
+written under the date and the batch id (a replayed batch overwrites its own folders, so a
+restart never double counts). The dates the batch touched are then recomputed from their
 contributions and written with dynamic partition overwrite, so a late row updates its
 own earlier date. Contributions are far smaller than events (one row per session and
-day), and a recompute reads only the touched dates' partitions.
+day), and a batch lists and reads the folders of its own dates only.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructField, StructType
 
 from playpulse.config import DEFAULT, GameConfig
 from playpulse.functions.params import ParamRegistry
@@ -72,20 +71,24 @@ class DailyActivityUpdater:
         self.config = config
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        contrib = contributions(batch, self.registry)
-        contrib.write.mode("overwrite").partitionBy("event_date").parquet(f"{self.state_path}/batch_id={batch_id}")
-        schema = StructType([*contrib.schema.fields, StructField("batch_id", LongType())])
-        all_contrib = spark.read.schema(schema).parquet(self.state_path)
-        touched = all_contrib.where(F.col("batch_id") == batch_id).select("event_date").distinct()
-        affected = all_contrib.join(touched, "event_date", "left_semi").drop("batch_id")
-        (
-            daily_from_contributions(affected, self.config)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("event_date")
-            .parquet(self.table_path)
+        date = utc_date("event_timestamp")
+        # One row for each date of the batch; reads only the time column.
+        dates = [r.date for r in daily_events(batch).select(date.alias("date")).distinct().collect() if r.date]
+        if not dates:
+            return
+        contrib = contributions(batch, self.registry).where(F.col("event_date").isNotNull())
+        replace_partitions(contrib.withColumn("batch_id", F.lit(batch_id)), self.state_path, "event_date", "batch_id")
+        affected = (
+            batch.sparkSession.read.schema(contrib.schema)
+            .option("basePath", self.state_path)
+            .parquet(*[f"{self.state_path}/event_date={date}" for date in sorted(dates)])
         )
+        replace_partitions(daily_from_contributions(affected, self.config), self.table_path, "event_date")
+
+
+def replace_partitions(rows: DataFrame, path: str, *by: str) -> None:
+    """Write rows into ``path``, replacing only the partitions that they belong to."""
+    rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(*by).parquet(path)
 
 
 def read_daily_table(spark: SparkSession, table_path: str) -> DataFrame:
