@@ -20,11 +20,10 @@ VALUE_TYPES = ("bigint", "double", "string")
 NUMBER = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
 
 
-def last_entry(bag: str | Column, key: str) -> Column:
-    """The last entry of ``bag`` whose key equals ``key`` exactly, or NULL."""
-    bag_col = F.col(bag) if isinstance(bag, str) else bag
-    matches = F.filter(bag_col, lambda e: e["key"] == F.lit(key))
-    return F.try_element_at(matches, F.lit(-1))
+def last_entry(bag: str, key: str) -> str:
+    """SQL of the last entry of the column ``bag`` whose key equals ``key`` exactly, or NULL."""
+    text = key.replace("\\", "\\\\").replace("'", "\\'")
+    return f"try_element_at(filter(`{bag}`, e -> e.key = '{text}'), -1)"
 
 
 def distinct_names(names: list[str], taken=()) -> list[str]:
@@ -60,7 +59,7 @@ def typed_columns_from_bags(df: DataFrame, wanted: list[tuple[str, str, str, str
     entries = df.select(*own, *[F.sort_array(F.transform(bag, placed)).alias(name) for bag, name in bags.items()])
     maps = entries.select(*own, *[last_values(name).alias(name) for name in bags.values()])
     found = [F.struct(F.try_element_at(bags[bag], F.lit(key)).alias("value")).alias(f"__v{i}") for i, (bag, key, *_) in enumerate(wanted)]
-    typed = [slot_value(F.col(f"__v{i}"), kind).alias(name) for i, (*_, kind, name) in enumerate(wanted)]
+    typed = [slot_value(f"__v{i}", kind).alias(name) for i, (*_, kind, name) in enumerate(wanted)]
     return maps.select(*own, *found).select(*own, *typed)
 
 
@@ -69,60 +68,52 @@ def quoted(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
-def whole_number(x: Column) -> Column:
+def _whole_number(x: str) -> str:
     """A double with no fraction as bigint; NULL for fractions, NaN, infinities and overflow."""
-    fits = (~F.isnan(x)) & (x >= F.lit(-(2.0**63))) & (x < F.lit(2.0**63)) & (x == F.floor(x))
-    return F.when(fits, x.cast("bigint"))
+    fits = f"NOT isnan({x}) AND {x} >= -9223372036854775808D AND {x} < 9223372036854775808D AND {x} = floor({x})"
+    return f"CASE WHEN {fits} THEN CAST({x} AS BIGINT) END"
 
 
-def _text_to_long(s: Column) -> Column:
-    return F.coalesce(_number(s).try_cast("bigint"), whole_number(_number(s).try_cast("double")))
+def _number(text: str, kind: str) -> str:
+    return f"try_cast(CASE WHEN {text} RLIKE r'{NUMBER}' THEN {text} END AS {kind})"
 
 
-def _number(s: Column) -> Column:
-    return F.when(s.rlike(NUMBER), s)
+def _no_nan(x: str) -> str:
+    return f"CASE WHEN NOT isnan({x}) THEN {x} END"
 
 
-def _plain_text(x: Column) -> Column:
+def _plain_text(x: str) -> str:
     """A double as text without an exponent: the same digits with the decimal point moved."""
-    text = x.cast("string")
-    digits = F.regexp_replace(F.substring_index(text, "E", 1), "[-.]", "")
-    before = F.substring_index(text, "E", -1).try_cast("int") + 1  # digits before the point
-    size = F.length(digits)
-    plain = (
-        F.when(before >= size, F.concat(F.rpad(digits, before, F.lit("0")), F.lit(".0")))
-        .when(before > 0, F.concat(F.substring(digits, F.lit(1), before), F.lit("."), F.substring(digits, before + 1, size)))
-        .otherwise(F.concat(F.lit("0."), F.repeat(F.lit("0"), -before), digits))
-    )
-    plain = F.regexp_replace(plain, r"(\.[0-9]+?)0+$", "$1")
-    return F.when(text.contains("E"), F.concat(F.when(text.startswith("-"), "-").otherwise(""), plain)).otherwise(text)
-
+    digits = "regexp_replace(substring_index(t, 'E', 1), '[-.]', '')"
+    before = "(try_cast(substring_index(t, 'E', -1) AS INT) + 1)"  # digits before the point
+    plain = f"""CASE
+        WHEN {before} >= length({digits}) THEN concat(rpad({digits}, {before}, '0'), '.0')
+        WHEN {before} > 0 THEN concat(substring({digits}, 1, {before}), '.', substring({digits}, {before} + 1))
+        ELSE concat('0.', repeat('0', -{before}), {digits}) END"""
+    moved = f"concat(if(startswith(t, '-'), '-', ''), regexp_replace({plain}, r'(\\.[0-9]+?)0+$', '$1'))"
+    return f"get(transform(array(CAST({x} AS STRING)), t -> if(contains(t, 'E'), {moved}, t)), 0)"
 
-def _no_nan(x: Column) -> Column:
-    return F.when(~F.isnan(x), x)
 
+def slot_value(entry: str, value_type: str = "string") -> Column:
+    """First non-NULL slot of a bag entry, given as SQL, converted to ``value_type``.
 
-def slot_value(entry: Column, value_type: str = "string") -> Column:
-    """First non-NULL slot of a bag entry, converted to ``value_type``."""
-    v = entry["value"]
-    s, i, f, d = v["string_value"], v["int_value"], v["float_value"], v["double_value"]
+    The conversion is one parsed text: a table has dozens of parameters, and putting each together from
+    ``Column`` calls takes longer than many a query.
+    """
+    s, i, f, d = (f"{entry}.value.{slot}_value" for slot in ("string", "int", "float", "double"))
     if value_type == "bigint":
-        return (
-            F.when(s.isNotNull(), _text_to_long(s))
-            .when(i.isNotNull(), i)
-            .when(f.isNotNull(), whole_number(f))
-            .otherwise(whole_number(d))
-        )
-    if value_type == "double":
-        return (
-            F.when(s.isNotNull(), _no_nan(_number(s).try_cast("double")))
-            .when(i.isNotNull(), i.cast("double"))
-            .when(f.isNotNull(), _no_nan(f))
-            .otherwise(_no_nan(d))
-        )
-    if value_type == "string":
-        return F.coalesce(s, i.cast("string"), _plain_text(f), _plain_text(d))
-    raise ValueError(f"unknown parameter type {value_type!r}; expected one of {VALUE_TYPES}")
+        number = f"coalesce({_number(s, 'BIGINT')}, {_whole_number(_number(s, 'DOUBLE'))})"
+        numbers = number, i, _whole_number(f), _whole_number(d)
+    elif value_type == "double":
+        numbers = _no_nan(_number(s, "DOUBLE")), f"CAST({i} AS DOUBLE)", _no_nan(f), _no_nan(d)
+    elif value_type == "string":
+        return F.expr(f"coalesce({s}, CAST({i} AS STRING), {_plain_text(f'coalesce({f}, {d})')})")
+    else:
+        raise ValueError(f"unknown parameter type {value_type!r}; expected one of {VALUE_TYPES}")
+    first, second, third, last = numbers
+    return F.expr(
+        f"CASE WHEN {s} IS NOT NULL THEN {first} WHEN {i} IS NOT NULL THEN {second} WHEN {f} IS NOT NULL THEN {third} ELSE {last} END"
+    )
 
 
 def param(key: str, value_type: str = "string", bag: str = "event_params") -> Column:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
 
-from playpulse.functions.params import ParamRegistry, distinct_names, typed_columns_from_bags, whole_number
+from playpulse.functions.params import ParamRegistry, distinct_names, typed_columns_from_bags
 from playpulse.schema import EVENT_KEY_COLUMNS, STRUCT_COLUMNS
 from playpulse.sources.tables import daily_events
 
@@ -184,6 +184,11 @@ def discover_params(raw: DataFrame, registry_table: DataFrame) -> DataFrame:
     )
 
 
+def _is_whole(x: Column) -> Column:
+    """Whether a double has no fraction and fits a bigint."""
+    return ~F.isnan(x) & (x >= F.lit(-(2.0**63))) & (x < F.lit(2.0**63)) & (x == F.floor(x))
+
+
 def _number_kind(value: Column) -> Column:
     """2 for a bag value that is a whole number of the bigint range, 1 for another number, 0 for text."""
     text, whole = value["string_value"], value["int_value"]
@@ -191,7 +196,7 @@ def _number_kind(value: Column) -> Column:
     kind = F.when(text.isNotNull(), F.when(text_whole, 2).when(text.rlike(r"\A[+-]?[0-9]+(\.[0-9]+)?\z"), 1).otherwise(0))
     kind = kind.when(whole.isNotNull(), 2)
     for slot in ("float_value", "double_value"):
-        kind = kind.when(value[slot].isNotNull(), F.when(whole_number(value[slot]).isNotNull(), 2).otherwise(1))
+        kind = kind.when(value[slot].isNotNull(), F.when(_is_whole(value[slot]), 2).otherwise(1))
     return kind
 
 
