@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playpulse.functions.params import distinct_names, quoted, typed_columns_from_bags
-from playpulse.operators import bi, daily, enrich, flatten, kpis, questions, refresh, reports, sessions, users
+from playpulse.operators import activity, bi, daily, enrich, flatten, kpis, questions, refresh, reports, sessions, users
 from playpulse.plans.context import Inputs
 from playpulse.schema import ARRAY_COLUMNS
 from playpulse.sources import files, shards
@@ -284,6 +284,15 @@ def refresh_sessions(spark: SparkSession, base_dir: str, cut_date: str = "2026-0
     return refresh.refresh_sessions(offered, i.registry, folder, i.config)
 
 
+def refresh_retention(spark: SparkSession, base_dir: str, cut_date: str = "2026-03-31", folder: str | None = None) -> DataFrame:
+    """Bring the masks of active days kept in ``folder`` up to the shards of a date, then to all shards;
+    returns the retention that they give. The second step reads no event of the first."""
+    i, folder = Inputs(spark, base_dir), folder or work_dir(spark, "active-days")
+    offered = shards.landable_rows(i.raw)
+    activity.refresh_masks(offered.where(F.col("shard_date") <= F.lit(cut_date).cast("date")), folder)
+    return activity.retention(activity.refresh_masks(offered, folder), i.config.retention_days)
+
+
 #: Exports with a target header; the other marts are written as they are.
 CONFORMED = ("sessions", "daily", "technical", "users_meta")
 

@@ -11,8 +11,10 @@ from pyspark.sql import functions as F
 from builders import REGISTRY, event_row
 from playpulse.functions.params import ParamRegistry
 from playpulse.operators import activity
+from playpulse.plans import jobs, report_queries
 from playpulse.schema import RAW_EVENT
 from playpulse.streaming.daily import DailyActivityUpdater, read_daily_table
+from reference import data_dir
 
 
 def events(spark, days):
@@ -81,3 +83,8 @@ def test_live_daily_table_reads_only_the_dates_of_a_batch(spark, scratch):
     assert {str(r.event_date): (r.unique_users, r.unique_sessions) for r in read_daily_table(spark, f"{scratch}/daily").collect()} == {
         "2025-11-20": (1, 1), "2025-11-21": (2, 2),
     }
+
+
+def test_retention_job_equals_retention_of_all_events(spark, scratch):
+    base = data_dir("odd")
+    assert jobs.refresh_retention(spark, base, folder=f"{scratch}/days").collect() == report_queries.retention(spark, base).collect()
