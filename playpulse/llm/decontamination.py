@@ -28,6 +28,7 @@ HITS = "array<struct<item:int,score:double,question_overlap:double,answer_overla
 STEP = 32  # words from one passage to the next; a passage is two steps long
 PIECE = 40  # longer items are indexed in pieces of at most so many words
 BLOCK = 8  # pieces with a common upper bound
+CELLS = 250_000  # bounds that are worked out at a time, one for each passage and block
 PART = 5  # words that a question or an answer has at least when it is aligned
 
 
@@ -99,8 +100,21 @@ class ItemIndex:
     def search(self, words: np.ndarray, threshold: float) -> dict[int, float]:
         """The items that score ``threshold`` or more in some passage, with their best score.
 
+        A long document is searched in stretches, each of which begins with the last half passage
+        of the one before, so that the memory needed doesn't depend on the document's length.
+        """
+        found: dict[int, float] = {}
+        stretch = max(1, CELLS // self.blocks) * STEP
+        for start in range(0, len(words), stretch):
+            for n, score in self._search(words[start : start + stretch + STEP], threshold).items():
+                found[n] = max(found.get(n, 0.0), score)
+        return found
+
+    def _search(self, words: np.ndarray, threshold: float) -> dict[int, float]:
+        """The same for one stretch.
+
         The largest weights of a block bound the score of its pieces. They are added up for
-        all passages at once, and only pieces of blocks whose bound reaches the threshold
+        all its passages at once, and only pieces of blocks whose bound reaches the threshold
         are scored.
         """
         steps = max(1, -(-len(words) // STEP) - 1)

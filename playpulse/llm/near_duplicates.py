@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from playpulse.llm.components import connected_components
-from playpulse.llm.tables import WorkTables, unit_hash, without
+from playpulse.llm.tables import WorkTables, columns_of, unit_hash, without
 
 BITS = 64
 #: Most members of a lookup bucket that are compared in one task; larger buckets are split.
@@ -254,5 +254,5 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, shingle_words: in
     groups = WorkTables(spark, "near-duplicate-groups").save(groups, "groups")
     kept = without(docs, groups.where(F.col("doc_id") != F.col("component_id")))
     repeated = groups.groupBy("doc_id").count().where((F.col("count") > 1) & F.col("doc_id").isNotNull())
-    once = kept.join(repeated.select("doc_id"), "doc_id", "left_semi").select(*docs.columns)
+    once = kept.join(repeated.select("doc_id"), "doc_id", "left_semi").select(*columns_of(docs))
     return without(kept, repeated).unionByName(once.dropDuplicates(["doc_id", "text"]))

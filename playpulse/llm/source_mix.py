@@ -13,7 +13,7 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from playpulse.llm.tables import WORD, WorkTables, unit_hash
+from playpulse.llm.tables import WORD, WorkTables, columns_of, unit_hash
 
 #: Sampling keys are grouped in this many ranges for each source; only one range is ever sorted.
 RANGES = 4096
@@ -147,7 +147,7 @@ class SourceMix:
 
     def apply(self, docs: DataFrame) -> DataFrame:
         """The rows of ``docs``, each as often as the mix takes it; columns as given."""
-        rows = docs.select(F.struct(*docs.columns).alias("row"), "doc_id", "source", self._key().alias("key"))
+        rows = docs.select(F.struct(*columns_of(docs)).alias("row"), "doc_id", "source", self._key().alias("key"))
         rows = self._copies(rows).where(F.col("copies") > 0)
         rows = rows.select("row", F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int"))))
         return rows.select("row.*")

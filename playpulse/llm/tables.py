@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from playpulse.functions.params import quoted
 from playpulse.sources.tables import remove_path, temporary_dir
 
 #: A word is a run of characters other than the space and the ASCII control white space.
@@ -39,4 +40,9 @@ def unit_hash(*columns: Column, seed: int = 0) -> Column:
 
 def without(docs: DataFrame, ids: DataFrame, key: str = "doc_id") -> DataFrame:
     """The rows of ``docs`` whose key isn't in ``ids``; rows without a key stay."""
-    return docs.join(ids.select(key), key, "left_anti").select(*docs.columns)
+    return docs.join(ids.select(key), key, "left_anti").select(*columns_of(docs))
+
+
+def columns_of(df: DataFrame) -> list[Column]:
+    """All columns of a table, whatever characters their names have."""
+    return [quoted(c) for c in df.columns]
