@@ -7,7 +7,6 @@ columns; the last returns the index of the token files. ``run`` applies all of t
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from playpulse.llm.decontamination import drop_leaks
 from playpulse.llm.language_id import fit_dictionaries, predict_language
@@ -21,8 +20,7 @@ from playpulse.sources.tables import read_table, work_dir
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents whose language is clear."""
-    judged = docs.withColumn("_language", predict_language(fit_dictionaries(docs), "text"))
-    return judged.where(~F.col("_language.rejected")).select(*docs.columns)
+    return docs.where(~predict_language(fit_dictionaries(docs), "text")["rejected"])
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
