@@ -57,9 +57,14 @@ def write_decoded(json_events: DataFrame, path: str) -> DataFrame:
     return json_events.sparkSession.read.schema(RAW_EVENT).parquet(path)
 
 
-def jsonl_roundtrip(events: DataFrame, path: str) -> DataFrame:
-    """Write events as JSON lines and read them back with the declared schema."""
-    events.select(*[f.name for f in RAW_EVENT.fields]).write.mode("overwrite").json(path)
+def jsonl_roundtrip(events: DataFrame, path: str, rows_per_file: int = 200_000) -> DataFrame:
+    """Write events as JSON lines and read them back with the declared schema.
+
+    The lines repeat every field name, so they are compressed to a small part of their size. A
+    compressed file is read by one task, so ``rows_per_file`` bounds its size.
+    """
+    rows = events.select(*[f.name for f in RAW_EVENT.fields]).write.mode("overwrite")
+    rows.option("maxRecordsPerFile", rows_per_file).json(path, compression="gzip")
     return events.sparkSession.read.schema(RAW_EVENT).json(path)
 
 

@@ -20,6 +20,12 @@ def test_jsonl_roundtrip_is_exact(spark, scratch):
     assert back.exceptAll(ev).count() == 0 and ev.exceptAll(back).count() == 0
 
 
+def test_json_lines_are_compressed(spark, scratch):
+    files.jsonl_roundtrip(sample(spark), f"{scratch}/jsonl", rows_per_file=100)
+    written = [n for n in os.listdir(f"{scratch}/jsonl") if n.startswith("part-")]
+    assert len(written) > 1 and all(n.endswith(".json.gz") for n in written)
+
+
 def test_parquet_roundtrip_nulls_only_empty_structs(spark, scratch):
     ev = sample(spark)
     back = files.parquet_roundtrip(ev, f"{scratch}/pq")
