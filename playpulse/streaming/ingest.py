@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from playpulse.schema import RAW_EVENT
-from playpulse.sources.shards import LANDED, read_landed
+from playpulse.sources.shards import LANDED, open_shards, read_landed
 from playpulse.sources.tables import is_daily_shard, shard_date
 
 
@@ -37,17 +37,14 @@ def streaming_shard_ingest(
     max_files_per_trigger: int | None = None,
 ) -> DataFrame:
     """Run until caught up with the files present, then stop; returns the landed table."""
-    query = (
+    landed = (
         landed_stream(export_stream(spark, source_dir, file_glob, max_files_per_trigger))
         .writeStream.format("parquet")
         .option("checkpointLocation", checkpoint_path)
         .partitionBy("shard_date")
         .outputMode("append")
         .trigger(availableNow=True)
-        .start(landed_path)
     )
-    query.awaitTermination()
+    with open_shards(spark):
+        landed.start(landed_path).awaitTermination()
     return read_landed(spark, landed_path)
-
-
-
