@@ -34,3 +34,15 @@ def test_stream_lands_without_a_sort(spark, scratch):
     assert used == [0]
     assert shards.read_landed(spark, f"{scratch}/out").count() == 60
     assert spark.conf.get("spark.sql.maxConcurrentOutputFileWriters") == "0"
+
+
+def test_shards_land_without_a_sort(spark, scratch):
+    events = made_up_events(spark)
+    assert landing_memory(spark, 60, lambda: shards.land_daily_shards(events, f"{scratch}/out")) == [0]
+
+
+def test_more_shards_than_open_files_land_whole(spark, scratch, monkeypatch):
+    monkeypatch.setattr(shards, "OPEN_SHARDS", 2)
+    events = made_up_events(spark, 9)
+    landed = shards.land_daily_shards(events, f"{scratch}/out").drop("shard_date")
+    assert landed.exceptAll(events).count() == 0 and events.exceptAll(landed).count() == 0
