@@ -1,6 +1,7 @@
 """Landing jobs write each event to its shard as it comes, without sorting whole events in memory."""
 
 from builders import event_row
+from playpulse.operators import activity
 from playpulse.schema import RAW_EVENT
 from playpulse.sources import shards
 from playpulse.streaming import ingest
@@ -46,3 +47,8 @@ def test_more_shards_than_open_files_land_whole(spark, scratch, monkeypatch):
     events = made_up_events(spark, 9)
     landed = shards.land_daily_shards(events, f"{scratch}/out").drop("shard_date")
     assert landed.exceptAll(events).count() == 0 and events.exceptAll(landed).count() == 0
+
+
+def test_kept_masks_land_their_shards_without_a_sort(spark, scratch):
+    events = made_up_events(spark)
+    assert landing_memory(spark, 60, lambda: activity.refresh_masks(events, f"{scratch}/kept")) == [0]
