@@ -1,7 +1,8 @@
 """Landing jobs write each event to its shard as it comes, without sorting whole events in memory."""
 
-from builders import event_row
-from playpulse.operators import activity
+from builders import REGISTRY, event_row
+from playpulse.functions.params import ParamRegistry
+from playpulse.operators import activity, refresh
 from playpulse.schema import RAW_EVENT
 from playpulse.sources import shards
 from playpulse.streaming import ingest
@@ -52,3 +53,8 @@ def test_more_shards_than_open_files_land_whole(spark, scratch, monkeypatch):
 def test_kept_masks_land_their_shards_without_a_sort(spark, scratch):
     events = made_up_events(spark)
     assert landing_memory(spark, 60, lambda: activity.refresh_masks(events, f"{scratch}/kept")) == [0]
+
+
+def test_kept_sessions_land_their_shards_without_a_sort(spark, scratch):
+    events, registry = made_up_events(spark), ParamRegistry({(scope, key): kind for scope, key, kind in REGISTRY})
+    assert landing_memory(spark, 60, lambda: refresh.refresh_sessions(events, registry, f"{scratch}/kept")) == [0]
