@@ -49,17 +49,6 @@ def _n(cond: Column) -> Column:
     return F.count_if(F.coalesce(cond, F.lit(False)))
 
 
-def profile_aggregates(vocab: Vocabulary) -> list[Column]:
-    char_label = vocab.label(F.col("character_name"), "character_name")
-    return [
-        F.min("utc_date").alias("first_event_date"),
-        F.count_distinct("ga_session_id").alias("total_sessions"),
-        F.count_distinct(char_label).alias("total_characters_opened"),
-        *[F.min(_placed(F.col(c), F.col(c).isNotNull()))["value"].alias(name) for name, c in FIRST_KNOWN.items()],
-        *[F.max(_placed(F.col(c), F.col(c).isNotNull()))["value"].alias(name) for name, c in LAST_KNOWN.items()],
-    ]
-
-
 PROFILE_COLUMNS = (
     "first_event_date",
     "total_sessions",
@@ -75,8 +64,9 @@ PROFILE_COLUMNS = (
 )
 
 
-def user_profile(ev: DataFrame, vocab: Vocabulary) -> DataFrame:
-    return user_rows(ev).groupBy(USER).agg(*profile_aggregates(vocab)).select(USER, *PROFILE_COLUMNS)
+def user_profile(ev: DataFrame, vocab: Vocabulary, config: GameConfig = DEFAULT) -> DataFrame:
+    """The profile columns of :func:`user_measures`. Distinct counts beside them would have every event sorted three times over."""
+    return user_measures(ev, vocab, config).select(USER, *PROFILE_COLUMNS)
 
 
 def _playtime_us() -> Column:

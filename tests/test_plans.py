@@ -57,3 +57,8 @@ def test_kpi_summary_reads_its_input_once(spark):
     text = plan(rq.kpi_summary(spark, data_dir("sf0.001")))
     assert text.count("FileScan parquet") == 1
     assert "Expand" in text
+
+
+def test_user_profile_takes_each_event_once(spark):
+    """Distinct counts beside other measures would repeat every event, and sort the repeats."""
+    assert "Expand" not in plan(mq.user_profile(spark, data_dir("sf0.001")))
