@@ -2,9 +2,11 @@
 
 import os
 
+from playpulse.functions.params import typed_columns_from_bags
 from playpulse.plans import event_queries as ev
 from playpulse.plans import mart_queries as mq
 from playpulse.plans import report_queries as rq
+from playpulse.plans.context import Inputs
 from reference import data_dir
 
 
@@ -43,7 +45,6 @@ def test_session_marts_shuffle_rows_once(spark):
 def test_results_do_not_depend_on_partitioning(spark):
     base = data_dir("sf0.001")
     from playpulse.operators import sessions
-    from playpulse.plans.context import Inputs
 
     i = Inputs(spark, base)
     one = sessions.sessions_mart(i.events.coalesce(1), i.vocab, i.config)
@@ -62,3 +63,11 @@ def test_kpi_summary_reads_its_input_once(spark):
 def test_user_profile_takes_each_event_once(spark):
     """Distinct counts beside other measures would repeat every event, and sort the repeats."""
     assert "Expand" not in plan(mq.user_profile(spark, data_dir("sf0.001")))
+
+
+def test_parameters_are_found_without_sorting_each_row(spark):
+    """The event table looks up dozens of parameters in each row; each row's bag was sorted for that."""
+    bag = Inputs(spark, data_dir("sf0.001")).raw.select("event_params")
+    text = plan(typed_columns_from_bags(bag, [("event_params", "gold", "double", "gold")]))
+    assert "array_position" in text
+    assert "sort_array" not in text and "map_from_entries" not in text
