@@ -2,7 +2,9 @@
 
 import os
 
+from builders import event_row, write_tables
 from playpulse.functions.params import typed_columns_from_bags
+from playpulse.operators import enrich
 from playpulse.plans import event_queries as ev
 from playpulse.plans import mart_queries as mq
 from playpulse.plans import report_queries as rq
@@ -71,3 +73,15 @@ def test_parameters_are_found_without_sorting_each_row(spark):
     text = plan(typed_columns_from_bags(bag, [("event_params", "gold", "double", "gold")]))
     assert "array_position" in text
     assert "sort_array" not in text and "map_from_entries" not in text
+
+
+def test_ads_mart_orders_only_ads_and_progress(spark, scratch, monkeypatch):
+    """Events that are no ads and tell no progress were shuffled and sorted with the others."""
+    # Made-up events of one session.
+    names = [("question_started", {"character_name": "t", "current_tier": 1, "current_qi": 3}), ("ad_rewarded", {}), *[("screen_view", {})] * 5]
+    rows = [event_row(n, "u", 1, f"2025-11-20 10:00:0{n}", name, params) for n, (name, params) in enumerate(names)]
+    i, ordered, fill = Inputs(spark, write_tables(spark, f"{scratch}/in", rows)), [], enrich.with_filled_progress
+    monkeypatch.setattr(enrich, "with_filled_progress", lambda df: ordered.append(df) or fill(df))
+    ads = enrich.ads_mart(i.events, i.vocab, i.config).collect()
+    assert [(a.event_name, a.character_name, a.current_tier) for a in ads] == [("Ad Rewarded", "T", 1)]
+    assert ordered[0].count() == 2
