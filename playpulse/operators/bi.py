@@ -26,6 +26,11 @@ PRIVATE_PREFIX = "privacy_info__"
 LABEL = "_label"
 
 
+def is_shown(column: str) -> bool:
+    """Whether analysts see this enriched column, if only by its label."""
+    return column not in EXPORT_ONLY and not column.startswith(PRIVATE_PREFIX)
+
+
 def display_names(columns: list[str]) -> dict[str, str]:
     """Display name -> enriched column, in the order of the enriched table."""
     labels = {}
@@ -35,7 +40,7 @@ def display_names(columns: list[str]) -> dict[str, str]:
             labels[code if code in columns else f"{code}_name"] = c
     shown = {}
     for c in columns:
-        if c in EXPORT_ONLY or c.startswith(PRIVATE_PREFIX) or c in labels.values() and c not in labels:
+        if not is_shown(c) or c in labels.values() and c not in labels:
             continue
         shown[c.replace("__", "_")] = labels.get(c, c)
     return shown | {name: c for name, c in labels.items() if name not in columns}
@@ -67,6 +72,15 @@ SUBJECTS = {
 }
 
 
+#: The columns that the views take, in their rules or to show them.
+IN_VIEWS = {c for _, more in SUBJECTS.values() for c in (*EVENT, *more)}
+
+
+def is_in_a_view(column: str) -> bool:
+    """Whether a subject view takes this column, given by its name in the enriched or the BI table."""
+    return column.replace("__", "_") in IN_VIEWS
+
+
 def subject_views(bi: DataFrame, lifecycle: DataFrame) -> dict[str, DataFrame]:
     """The view of each subject; that of the players adds each user's lifecycle to their events.
 
@@ -74,8 +88,7 @@ def subject_views(bi: DataFrame, lifecycle: DataFrame) -> dict[str, DataFrame]:
     rows are split by adaptive skew-join handling rather than sent to one task. Parameters
     that the export never held are null.
     """
-    needed = {c for _, more in SUBJECTS.values() for c in (*EVENT, *more)}
-    bi = bi.withColumns({c: F.lit(None).cast("string") for c in sorted(needed.difference(bi.columns))})
+    bi = bi.withColumns({c: F.lit(None).cast("string") for c in sorted(IN_VIEWS.difference(bi.columns))})
     views = {name: bi.where(rows).select(*EVENT, *more) for name, (rows, more) in SUBJECTS.items()}
     added = lifecycle.drop(*[c for c in views["players"].columns if c != "user_pseudo_id"])
     views["players"] = views["players"].join(added, "user_pseudo_id", "left")
