@@ -36,6 +36,7 @@ def test_inferred_sessions_of_the_enriched_events(spark, scratch):
     ("job", "not_needed"),
     [
         (jobs.subject_views, {"event_time", "local_datetime", "event_label", "traffic_source__name", "user_id", "ad_placement"}),
+        (jobs.event_table_export, {"event_time", "local_datetime", "event_label", "traffic_source__name", "user_id", "ad_placement"}),
     ],
 )
 def test_ordered_rows_hold_only_what_is_needed(spark, monkeypatch, job, not_needed):
