@@ -38,6 +38,7 @@ def test_inferred_sessions_of_the_enriched_events(spark, scratch):
         (jobs.subject_views, {"event_time", "local_datetime", "event_label", "traffic_source__name", "user_id", "ad_placement"}),
         (jobs.event_table_export, {"event_time", "local_datetime", "event_label", "traffic_source__name", "user_id", "ad_placement"}),
         (jobs.complete_event_table, {"event_time", "local_datetime", "event_label", "traffic_source__name", "user_id"}),
+        (jobs.bi_projection, {"event_time", "local_datetime", "event_label", "user_id", "privacy_info__ads_storage"}),
     ],
 )
 def test_ordered_rows_hold_only_what_is_needed(spark, monkeypatch, job, not_needed):
