@@ -47,3 +47,13 @@ def test_ordered_rows_hold_only_what_is_needed(spark, monkeypatch, job, not_need
     monkeypatch.setattr(ordered, "stored", lambda df, purpose: seen.append(df.columns) or store(df, purpose))
     assert job(spark, data_dir("sf0.001")).columns
     assert "ga_session_id" in seen[0] and not not_needed.intersection(seen[0])
+
+
+@pytest.mark.parametrize("job", [jobs.build_marts])
+def test_event_table_of_the_marts_holds_only_what_they_take(spark, monkeypatch, job):
+    """Every parameter and field of the events was typed and written, though a third of them is in no mart or report."""
+    seen, keep = [], jobs.kept
+    monkeypatch.setattr(jobs, "kept", lambda df, path: seen.append(df.columns) or keep(df, path))
+    job(spark, data_dir("sf0.001"))
+    assert "ga_session_id" in seen[0]
+    assert not {"traffic_source", "privacy_info", "user_id", "engagement_time_msec", "firebase_event_origin"}.intersection(seen[0])
