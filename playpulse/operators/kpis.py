@@ -129,8 +129,9 @@ KPI_SUMMARY_COLUMNS = (
 def kpi_summary(ev: DataFrame, config: GameConfig = DEFAULT) -> DataFrame:
     """All twenty headline KPIs as one row, from a single scan.
 
-    One grouping-sets aggregate produces three grains at once — the global row, one row
-    per (user, session) and one row per user — and a final global aggregate over those rows
+    The events are first added up by session and date, which leaves few rows. One grouping-sets
+    aggregate of these produces three grains at once — the global row, one row per (user, session)
+    and one row per user — and a final global aggregate over those rows
     derives every KPI. Distinct users are counted as per-user rows, so the plan has no
     distinct aggregates; the only sets it keeps are sets of calendar dates.
     """
@@ -138,21 +139,25 @@ def kpi_summary(ev: DataFrame, config: GameConfig = DEFAULT) -> DataFrame:
     ts = F.col("event_timestamp")
     user, sid = F.col("user_pseudo_id"), F.col("ga_session_id")
     tutorial = F.coalesce(F.col("tutorial_video") == F.lit(config.tutorial_video_value), F.lit(False))
-    grains = ev.groupingSets([[], [user, sid], [user]], user, sid).agg(
-        F.grouping_id().alias("gid"),
-        F.min("utc_date").alias("first_date"),
-        F.max("utc_date").alias("last_date"),
-        F.collect_set("utc_date").alias("dates"),
+    by_date = ev.groupBy(user, sid, "utc_date").agg(
         F.count_if(name == F.lit("ad_rewarded")).alias("ads"),
         F.count_if(name == F.lit("app_exception")).alias("exceptions"),
         F.count_if(name == F.lit("ad_load_failed")).alias("load_failures"),
         F.max(tutorial).alias("tutorial"),
-        (
-            F.max(F.when(~name.isin(*config.duration_excluded_events), ts))
-            - F.min(F.when(name == F.lit(config.session_start_event), ts))
-        ).alias("duration_us"),
+        F.max(F.when(~name.isin(*config.duration_excluded_events), ts)).alias("end_us"),
+        F.min(F.when(name == F.lit(config.session_start_event), ts)).alias("start_us"),
         F.min(ts).alias("first_us"),
     )
+    grains = by_date.groupingSets([[], [user, sid], [user]], user, sid).agg(
+        F.grouping_id().alias("gid"),
+        F.min("utc_date").alias("first_date"),
+        F.max("utc_date").alias("last_date"),
+        F.collect_set("utc_date").alias("dates"),
+        *[F.sum(c).alias(c) for c in ("ads", "exceptions", "load_failures")],
+        F.max("tutorial").alias("tutorial"),
+        (F.max("end_us") - F.min("start_us")).alias("duration_us"),
+        F.min("first_us").alias("first_us"),
+    )
     # grouping_id bits: user_pseudo_id is the high bit, ga_session_id the low bit.
     is_global = F.col("gid") == F.lit(3)
     is_session = (F.col("gid") == F.lit(0)) & user.isNotNull() & sid.isNotNull()

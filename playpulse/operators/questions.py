@@ -15,7 +15,7 @@ from playpulse.functions.codes import question_index
 from playpulse.functions.rounding import rnd, safe_ratio
 from playpulse.functions.vocab import Vocabulary
 from playpulse.operators.base import session_rows
-from playpulse.operators.enrich import question_columns, with_filled_progress
+from playpulse.operators.enrich import question_columns, tells_progress, with_filled_progress
 from playpulse.operators.sessions import fill_progress, item_counts, n
 
 QUESTION_KEYS = ("user_pseudo_id", "ga_session_id", "character_name", "current_tier", "current_question_index")
@@ -50,9 +50,18 @@ RATIO_COLUMNS = (
 )
 
 
+#: Events that are counted by question.
+COUNTED_EVENTS = ("question_started", "question_completed", "spend_virtual_currency", "menu_opened", "ad_rewarded")
+
+
 def question_counts(ev: DataFrame, vocab: Vocabulary, config: GameConfig = DEFAULT) -> DataFrame:
-    """Counts per (user, session, character label, tier, question index), NULL keys dropped."""
-    s = fill_progress(session_rows(ev), ("menu_name", "answered_wrong", "spent_to", "where_its_spent"))
+    """Counts per (user, session, character label, tier, question index), NULL keys dropped.
+
+    A question begins with an event that tells the player's progress. So all events but these and
+    the counted ones are left out before the rows are ordered.
+    """
+    needed = session_rows(ev).where(tells_progress() | F.col("event_name").isin(*COUNTED_EVENTS))
+    s = fill_progress(needed, ("menu_name", "answered_wrong", "spent_to", "where_its_spent"))
     keyed = s.select(
         "*",
         vocab.label(F.col("ff_character_name"), "character_name").alias("q_character"),

@@ -5,6 +5,8 @@ from builders import event_row, write_tables
 from playpulse.operators import ordered
 from playpulse.plans import event_queries as ev
 from playpulse.plans import jobs
+from playpulse.plans import mart_queries as mq
+from playpulse.plans import report_queries as rq
 from reference import data_dir
 
 
@@ -67,3 +69,27 @@ def test_event_table_of_the_marts_holds_only_what_they_take(spark, monkeypatch,
     columns = first_written(monkeypatch, jobs, "kept", job, spark)
     assert "ga_session_id" in columns
     assert not {"traffic_source", "privacy_info", "user_id", "engagement_time_msec", "firebase_event_origin"}.intersection(columns)
+
+
+def test_kpi_summary_adds_events_up_before_it_repeats_rows(spark):
+    """Each event was repeated for the totals of all events, of its user and of its session."""
+    text = rq.kpi_summary(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "Aggregate" in text.split("Expand", 1)[1]
+
+
+def test_question_counts_order_only_events_that_matter(spark, monkeypatch, scratch):
+    """All events of a session were ordered, though most neither tell the player's progress nor are counted."""
+    # Made-up events: a question that begins with a menu, its start and an ad, and events that don't matter.
+    names = ["session_start", "screen_view", "menu_opened", "question_started", "screen_view", "ad_rewarded", "user_engagement"]
+    told = {"character_name": "t", "current_tier": 1, "current_qi": 2}
+    rows = [event_row(n, "u", 7, f"2025-11-20 10:00:0{n}", name, told if n == 2 else None) for n, name in enumerate(names)]
+    ordered_events, stored = [], ordered.stored
+
+    def seen(df, purpose):
+        ordered_events.extend(r.event_name for r in df.select("event_name").collect())
+        return stored(df, purpose)
+
+    monkeypatch.setattr(ordered, "stored", seen)
+    (row,) = mq.question_counts(spark, write_tables(spark, f"{scratch}/in", rows)).collect()
+    assert (row.character_name, row.question_started, row.ads_watched, row.answered_correct) == ("T", 1, 1, 0)
+    assert sorted(ordered_events) == ["ad_rewarded", "menu_opened", "question_started"]
