@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from playpulse.functions.params import ParamRegistry
 from playpulse.plans import io_queries
 from playpulse.sources import shards
-from playpulse.sources.tables import daily_events, read_raw_events
+from playpulse.sources.tables import daily_events, read_raw_events, shard_date
 from playpulse.streaming import daily as live
 from playpulse.streaming import ingest
 from reference import data_dir
@@ -141,3 +141,11 @@ def test_live_daily_table_survives_restarts_and_late_files(spark, scratch):
     expected = daily_activity(event_frame(events, registry))
     assert final.exceptAll(expected.select(*final.columns)).count() == 0
     assert expected.select(*final.columns).exceptAll(final).count() == 0
+
+
+def test_shard_dates_are_read_without_a_pattern(spark):
+    """Parsing and formatting each row's date by a pattern took a third of the time of landing."""
+    names = ["events_20260316", "events_20240229", "events_20230229", "events_20261301", "events_intraday_20260316", "events_2026031", None]
+    df = spark.createDataFrame([(n, name) for n, name in enumerate(names)], "n int, source_table string").withColumn("d", shard_date())
+    assert [str(r.d) for r in df.orderBy("n").collect()] == ["2026-03-16", "2024-02-29", *["None"] * 5]
+    assert "yyyyMMdd" not in df._jdf.queryExecution().optimizedPlan().toString()
