@@ -2,7 +2,7 @@
 
 import pytest
 from builders import event_row, write_tables
-from playpulse.operators import ordered
+from playpulse.operators import enrich, ordered
 from playpulse.plans import event_queries as ev
 from playpulse.plans import jobs
 from playpulse.plans import mart_queries as mq
@@ -71,6 +71,25 @@ def test_event_table_of_the_marts_holds_only_what_they_take(spark, monkeypatch,
     assert not {"traffic_source", "privacy_info", "user_id", "engagement_time_msec", "firebase_event_origin"}.intersection(columns)
 
 
+def test_event_table_of_the_marts_holds_the_fields_that_they_take(spark, monkeypatch, scratch):
+    """The device, place and app of each event were written with all their fields."""
+    found = {}
+    monkeypatch.setattr(jobs, "kept", lambda df, path: found.update({path: df.schema}))
+    jobs.materialise_events(jobs.Inputs(spark, data_dir("sf0.001")), scratch)
+    assert found[scratch]["geo"].dataType.names == ["country"]
+    assert "mobile_brand_name" not in found[scratch]["device"].dataType.names
+
+
+def test_technical_events_of_a_written_table_are_not_written_again(spark, monkeypatch):
+    def written_again(*_):
+        raise AssertionError("the events were copied")
+
+    inputs = jobs.Inputs(spark, data_dir("sf0.001"))
+    expected = enrich.technical_events(inputs.events, inputs.vocab).count()
+    monkeypatch.setattr(enrich, "stored", written_again)
+    assert jobs.mart(inputs, "technical", inputs.events, written=True).count() == expected > 0
+
+
 def test_kpi_summary_adds_events_up_before_it_repeats_rows(spark):
     """Each event was repeated for the totals of all events, of its user and of its session."""
     text = rq.kpi_summary(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
